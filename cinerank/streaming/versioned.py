@@ -1,0 +1,65 @@
+"""Versioned Parquet tables for exactly-once stream sinks.
+
+A stream batch with id ``b`` reads the newest committed version written by an
+earlier batch (version <= b) and writes version ``b + 1`` with ``overwrite``.
+A batch replayed after a failure therefore starts from the same state and
+rewrites the same version, so no row is lost or applied twice. A version
+counts as committed once Spark's ``_SUCCESS`` marker is present.
+
+Paths go through the Hadoop file system API, so the same code serves local
+folders and cluster storage.
+"""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+
+_VERSION = re.compile(r"^v=(\d+)$")
+
+
+class VersionedTable:
+    """A folder of ``v=<n>`` Parquet snapshots of one logical table."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        return path.getFileSystem(conf), jvm
+
+    def versions(self) -> list[int]:
+        """Committed versions, ascending."""
+        fs, jvm = self._fs()
+        root = jvm.org.apache.hadoop.fs.Path(self.root)
+        if not fs.exists(root):
+            return []
+        found = []
+        for status in fs.listStatus(root):
+            m = _VERSION.match(status.getPath().getName())
+            if m and status.isDirectory() and fs.exists(
+                    jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.append(int(m.group(1)))
+        return sorted(found)
+
+    def latest_version(self, at_most: int | None = None) -> int | None:
+        usable = [v for v in self.versions() if at_most is None or v <= at_most]
+        return usable[-1] if usable else None
+
+    def path(self, version: int) -> str:
+        return f"{self.root}/v={version:010d}"
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        v = self.latest_version() if version is None else version
+        return None if v is None else self.spark.read.parquet(self.path(v))
+
+    def read_before_batch(self, batch_id: int) -> DataFrame | None:
+        v = self.latest_version(at_most=batch_id)
+        return None if v is None else self.spark.read.parquet(self.path(v))
+
+    def write_for_batch(self, df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(self.path(batch_id + 1))
