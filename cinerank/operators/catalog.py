@@ -113,12 +113,17 @@ def impute_runtime(joined: DataFrame) -> DataFrame:
     """Fill unparsable running times with the exact median and truncate to int.
 
     The median is an uncorrelated scalar subquery: Spark computes it once and
-    inlines the value, with no join. ``runtime_text`` keeps the raw value.
+    inlines the value, with no join. A row needing the median when nothing
+    parses fails the job. ``runtime_text`` keeps the raw value.
     """
-    median = runtime_median(joined).select("median_runtime").scalar()
+    values = joined.select(parse_number("runtimeMinutes").alias("v"))
+    median = values.agg(F.median("v")).scalar()
     value = parse_number("runtimeMinutes")
+    filled = (F.when(value.isNotNull(), value)
+              .when(median.isNotNull(), median)
+              .otherwise(F.raise_error(F.lit("no running time parses as a number"))))
     return (joined.withColumn("runtime_text", F.col("runtimeMinutes"))
-            .withColumn("runtimeMinutes", F.coalesce(value, median).try_cast("int")))
+            .withColumn("runtimeMinutes", filled.try_cast("int")))
 
 
 def split_genres(movies: DataFrame) -> DataFrame:
