@@ -386,6 +386,17 @@ def read_csv_inputs_all(spark, csv_folder, multiline: bool = True) -> dict[str,
 
 # ---------------------------------------------------------------- streams
 
+def _no_rows(spark, name: str) -> DataFrame:
+    """An empty input table, for a stream job whose stream has written nothing yet."""
+    from cinerank.sources.tables import ddl
+
+    return spark.createDataFrame([], ddl(name))
+
+
+def _or_empty(table: DataFrame | None, empty) -> DataFrame:
+    return table if table is not None else empty()
+
+
 def _stream_source(folder: str, name: str) -> str:
     """A stream source for one input: its folder, or a glob matching its file."""
     return f"{folder.rstrip('/')}/{name}.parque[t]"
@@ -394,14 +405,16 @@ def _stream_source(folder: str, name: str) -> str:
 def _stream_paths(spark, folder: str, job: str) -> tuple[str, str]:
     """(table root, checkpoint folder) of a stream job over one input folder.
 
-    Keyed by the input folder, so progress saved for one input never applies
-    to another; a rerun over the same input resumes from saved progress.
+    Keyed by the input folder and the output folder together, so progress
+    saved for one input never applies to another, and progress is never kept
+    for a table that lives elsewhere; a rerun over the same input into the
+    same output resumes from saved progress.
     """
     import hashlib
 
-    from cinerank.session import checkpoint_dir
+    from cinerank.session import checkpoint_dir, output_root
 
-    key = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+    key = hashlib.sha1(f"{folder.rstrip('/')}|{output_root(spark)}".encode()).hexdigest()[:12]
     return (table_path(spark, f"{job}-{key}"),
             f"{checkpoint_dir(spark).rstrip('/')}/streams/{job}-{key}")
 
@@ -412,16 +425,18 @@ def stream_profile_upsert(spark, folder):
 
     root, ckpt = _stream_paths(spark, folder, "stream_profile_upsert")
     upsert_profiles(spark, _stream_source(folder, "profiles"), root, ckpt)
-    return VersionedTable(spark, root).read()
+    return _or_empty(VersionedTable(spark, root).read(), lambda: prof.profile_latest(
+        _no_rows(spark, "profiles")).select(*prof.PROFILE_COLUMNS))
 
 
 def stream_profile_updates_per_day(spark, folder):
-    from cinerank.streaming.profiles import daily_profile_updates
+    from cinerank.streaming.profiles import daily_facts, daily_profile_updates
     from cinerank.streaming.versioned import VersionedTable
 
     root, ckpt = _stream_paths(spark, folder, "stream_profile_updates_per_day")
     daily_profile_updates(spark, _stream_source(folder, "profiles"), root, ckpt)
-    return VersionedTable(spark, root).read()
+    return _or_empty(VersionedTable(spark, root).read(),
+                     lambda: daily_facts(_no_rows(spark, "profiles")))
 
 
 def stream_recommend_refresh(spark, folder):
@@ -432,7 +447,9 @@ def stream_recommend_refresh(spark, folder):
     catalog = materialize(_catalog(spark, folder))
     refresh_recommendations(spark, catalog, _stream_source(folder, "profiles"),
                             f"{root}/profiles", f"{root}/recommendations", ckpt)
-    return VersionedTable(spark, f"{root}/recommendations").read()
+    return _or_empty(VersionedTable(spark, f"{root}/recommendations").read(), lambda: rec.recommend(
+        prof.profile_latest(_no_rows(spark, "profiles")), catalog, rec.BATCH_SETTINGS)
+        .select(*rec.RESULT_COLUMNS))
 
 
 def stream_catalog_refresh(spark, folder):
@@ -441,4 +458,4 @@ def stream_catalog_refresh(spark, folder):
     root, ckpt = _stream_paths(spark, folder, "stream_catalog_refresh")
     sources = {n: _stream_source(folder, n) for n in ("movies", "akas", "ratings")}
     landing, _ = refresh_catalog(spark, sources, root, ckpt)
-    return landing.catalog.read()
+    return _or_empty(landing.catalog.read(), landing.rebuild)
