@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from cinerank.functions.scoring import cosine_from_counts
 from cinerank.operators.features import item_signature
-from cinerank.operators.joins import salted_join
+from cinerank.operators.joins import DEFAULT_ROWS_PER_BUCKET, hot_key_join
 
 DEFAULT_K = 200
 # Largest k a pool may ask for: the zero-similarity fill inlines k rows.
@@ -100,20 +100,22 @@ def signature_pool(user_sigs: DataFrame, items: DataFrame, k: int = DEFAULT_K) -
             .where(F.col("pool_rank") <= k))
 
 
-def viewer_pool(viewers: DataFrame, pool: DataFrame, salt_buckets: int = 8) -> DataFrame:
+def viewer_pool(viewers: DataFrame, pool: DataFrame,
+                rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Attach each viewer's signature pool: the viewers x k rows of the result.
 
-    ``viewers`` has user_id and U. The join is salted on user_id so one very
-    common signature does not land in one task.
+    ``viewers`` has user_id and U. A signature shared by more than
+    ``rows_per_bucket`` viewers is split over several tasks by user_id, so one
+    very common signature does not land in one task.
     """
-    return salted_join(viewers, pool, ["U"], "user_id", salt_buckets)
+    return hot_key_join(viewers, pool, ["U"], "user_id", rows_per_bucket)
 
 
 def knn_pool(viewers: DataFrame, items: DataFrame, k: int = DEFAULT_K,
-             salt_buckets: int = 8) -> DataFrame:
+             rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Each viewer's k nearest catalog rows, before favourites or ratings."""
     pool = signature_pool(viewers, items, k)
-    return viewer_pool(viewers, pool, salt_buckets)
+    return viewer_pool(viewers, pool, rows_per_bucket)
 
 
 def approx_signature_pool(user_sigs: DataFrame, items: DataFrame, k: int = DEFAULT_K) -> DataFrame:

@@ -6,7 +6,8 @@ distinct (U, w) *group*, and each viewer then reads the head of its group's
 list: the first ``quota + f`` places suffice, where f is the viewer's number
 of favourites, because removing favourites can push the cut back by at most
 f places. Viewers expand to exactly those place numbers and join their
-group's list on (U, w, place) — a linear equi-join, salted on user_id.
+group's list on (U, w, place) — a linear equi-join in which only hot groups
+are split over several tasks by user_id.
 
 Tailored arm: the signature pool (k nearest rows), minus rows rated below
 the threshold, scored with similarity.
@@ -15,9 +16,10 @@ Diverse arm: rows sharing no label with U, rated at least the threshold,
 scored with similarity 0. Its order depends on w only, so each distinct w gets
 one ranked list of eligible rows, and a group takes the rows of it that are
 label-disjoint from U. Only a prefix of each w list is ranked: groups finding
-enough disjoint rows in the first ``PREFIXES[0]`` places are done; the rest
+enough disjoint rows in the first ``prefix_lengths(quota)[0]`` places are done; the rest
 retry with the longer prefix, and any still short read the complete list. Each
-step is exact for the groups it settles.
+step is exact for the groups it settles. A group needs only ``quota +
+favourites`` rows, so a short first prefix settles most groups with few rows.
 
 Watch time is carried as two non-null key columns (missing flag and value) so
 that viewers without one group and join like everyone else; their scores are
@@ -30,13 +32,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinerank.functions.scoring import rating_score, rating_value, runtime_score, total_score
-from cinerank.operators.joins import salted_join
+from cinerank.operators.joins import DEFAULT_ROWS_PER_BUCKET, ROWS, hot_key_join
 from cinerank.operators.neighbours import ITEM_COLUMNS
+from cinerank.session import materialize
 
 GROUP_KEYS = ["U", "w_missing", "w_value"]
 WATCH_KEYS = ["w_missing", "w_value"]
-# Prefix lengths of the diverse lists tried before reading a whole list.
-PREFIXES = (100, 1000)
+# Prefix lengths of the diverse lists tried before reading a whole list, as
+# multiples of (quota + PREFIX_SLACK): short enough that the first step reads
+# few rows, long enough that most groups find their rows in it.
+PREFIX_FACTORS = (2, 20)
+PREFIX_SLACK = 12
+
+
+def prefix_lengths(quota: int) -> tuple[int, ...]:
+    return tuple(f * (quota + PREFIX_SLACK) for f in PREFIX_FACTORS)
 # Most distinct watch times scored against the catalog in one broadcast.
 MAX_WATCH_TIMES = 100_000
 
@@ -51,8 +61,14 @@ def watch_time_of_keys() -> Column:
 
 
 def viewer_groups(viewers: DataFrame) -> DataFrame:
-    """Distinct (U, w) groups with the longest favourite list among their viewers."""
-    return viewers.groupBy(*GROUP_KEYS).agg(F.max("n_favorites").alias("max_favorites"))
+    """Distinct (U, w) groups: the longest favourite list and the number of viewers."""
+    return viewers.groupBy(*GROUP_KEYS).agg(F.max("n_favorites").alias("max_favorites"),
+                                            F.count(F.lit(1)).alias("viewers"))
+
+
+def group_sizes(groups: DataFrame) -> DataFrame:
+    """Viewers per group, as row counts for splitting hot groups in joins."""
+    return groups.select(*GROUP_KEYS, F.col("viewers").alias(ROWS))
 
 
 def arm_order(score: str = "total_score") -> list[Column]:
@@ -71,7 +87,7 @@ def tailored_lists(groups: DataFrame, pool: DataFrame, min_rating: float, quota:
     order = Window.partitionBy(*GROUP_KEYS).orderBy(*arm_order(), F.col("pool_rank").asc())
     return (scored.withColumn("place", F.row_number().over(order))
             .where(F.col("place") <= F.lit(quota) + F.col("max_favorites"))
-            .drop("max_favorites"))
+            .drop("max_favorites", "viewers"))
 
 
 def _scored_for_watch_times(eligible: DataFrame, watch: DataFrame) -> DataFrame:
@@ -101,7 +117,7 @@ def _disjoint_lists(groups: DataFrame, ranked: DataFrame, quota: int) -> DataFra
 
 
 def diverse_lists(groups: DataFrame, items: DataFrame, min_rating: float, quota: int,
-                  prefixes: tuple[int, ...] = PREFIXES) -> DataFrame:
+                  prefixes: tuple[int, ...] | None = None) -> DataFrame:
     """Per group, the first ``quota + max_favorites`` label-disjoint eligible rows."""
     eligible = (items.withColumn("rating", rating_value(F.col("averageRating")))
                 .where(F.col("rating") >= F.lit(float(min_rating))))
@@ -110,37 +126,45 @@ def diverse_lists(groups: DataFrame, items: DataFrame, min_rating: float, quota:
     if n_watch > MAX_WATCH_TIMES:
         raise ValueError(f"{n_watch} distinct watch times exceed the broadcast bound {MAX_WATCH_TIMES}")
     eligible_rows = eligible.agg(F.count(F.lit(1))).scalar()
+    prefixes = prefix_lengths(quota) if prefixes is None else prefixes
 
     settled = []
     pending = groups
     for limit in prefixes:
         ranked = _ranked_per_watch_time(_scored_for_watch_times(eligible, watch), limit)
-        lists = _disjoint_lists(pending, ranked, quota)
+        # Cut each step's lineage: the next step reads only what is pending.
+        lists = materialize(_disjoint_lists(pending, ranked, quota))
         found = lists.groupBy(*GROUP_KEYS).agg(F.count(F.lit(1)).alias("found"))
         done = (pending.join(found, GROUP_KEYS, "left")
                 .where((F.coalesce(F.col("found"), F.lit(0)) >= F.lit(quota) + F.col("max_favorites"))
                        | (eligible_rows <= F.lit(limit)))
                 .select(*GROUP_KEYS))
         settled.append(lists.join(done, GROUP_KEYS, "left_semi"))
-        pending = pending.join(done, GROUP_KEYS, "left_anti")
+        pending = materialize(pending.join(done, GROUP_KEYS, "left_anti"))
     remaining_watch = pending.select(*WATCH_KEYS).distinct()
     ranked = _ranked_per_watch_time(_scored_for_watch_times(eligible, remaining_watch), None)
     settled.append(_disjoint_lists(pending, ranked, quota))
     out = settled[0]
     for part in settled[1:]:
         out = out.unionByName(part)
-    return out.drop("max_favorites")
+    return out.drop("max_favorites", "viewers")
 
 
 def read_lists(viewers: DataFrame, lists: DataFrame, quota: int, arm: str,
-               salt_buckets: int) -> DataFrame:
-    """Each viewer's first ``quota`` non-favourite rows of its group's list."""
+               groups: DataFrame | None = None,
+               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Each viewer's first ``quota`` non-favourite rows of its group's list.
+
+    Groups with more than ``rows_per_bucket`` viewers are split over several
+    tasks; ``groups`` (from ``viewer_groups``) supplies their sizes.
+    """
     if quota <= 0:
         return None
     slots = viewers.select(
         "user_id", *GROUP_KEYS, "favorites",
         F.explode(F.sequence(F.lit(1), F.lit(quota) + F.col("n_favorites"))).alias("place"))
-    rows = salted_join(slots, lists, GROUP_KEYS + ["place"], "user_id", salt_buckets)
+    counts = group_sizes(groups if groups is not None else viewer_groups(viewers))
+    rows = hot_key_join(slots, lists, GROUP_KEYS + ["place"], "user_id", rows_per_bucket, counts)
     kept = rows.where(~F.array_contains(F.col("favorites"), F.col("tconst")))
     order = Window.partitionBy("user_id").orderBy("place")
     return (kept.withColumn("rank", F.row_number().over(order))

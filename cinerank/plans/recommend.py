@@ -24,7 +24,8 @@ from cinerank.operators.profiles import select_profiles, viewer_features
 from cinerank.operators.ranking import (
     diverse_lists, read_lists, tailored_lists, viewer_groups, watch_keys, watch_time_of_keys,
 )
-from cinerank.operators.joins import salted_join
+from cinerank.operators.joins import DEFAULT_ROWS_PER_BUCKET, hot_key_join
+from cinerank.session import materialize
 
 RESULT_COLUMNS = ["user_id", "position", "arm", "tconst", "primaryTitle", "genres",
                   "runtimeMinutes", "averageRating", "total_score"]
@@ -39,7 +40,8 @@ class Settings:
     ratio: float = 0.5
     min_rating: float = 7.0
     k: int = DEFAULT_K
-    salt_buckets: int = 8
+    # Viewers per task beyond which one (signature, watch time) group is split.
+    hot_group_rows: int = DEFAULT_ROWS_PER_BUCKET
 
 
 # The batch export scores with a stricter rating threshold.
@@ -66,18 +68,26 @@ def viewers_of(latest: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def arm_rows(viewers: DataFrame, catalog: DataFrame, settings: Settings,
              tailored_quota: int, diverse_quota: int) -> list[DataFrame]:
-    """Each viewer's ranked rows of both arms, favourites removed, quotas applied."""
+    """Each viewer's ranked rows of both arms, favourites removed, quotas applied.
+
+    ``viewers`` should be materialised: it feeds the groups and both arms.
+    The groups and each arm's group lists are materialised here; they are
+    bounded by the distinct (signature, watch time) pairs, not by viewers,
+    and cutting their lineage keeps the final plan to the per-viewer joins.
+    """
     check_k(settings.k)
     items = catalog_items(catalog)
-    groups = viewer_groups(viewers)
+    groups = materialize(viewer_groups(viewers))
     parts = []
     if tailored_quota > 0:
-        pool = signature_pool(viewers, items, settings.k)
-        t_lists = tailored_lists(groups, pool, settings.min_rating, tailored_quota)
-        parts.append(read_lists(viewers, t_lists, tailored_quota, TAILORED, settings.salt_buckets))
+        pool = signature_pool(groups, items, settings.k)
+        t_lists = materialize(tailored_lists(groups, pool, settings.min_rating, tailored_quota))
+        parts.append(read_lists(viewers, t_lists, tailored_quota, TAILORED, groups,
+                                settings.hot_group_rows))
     if diverse_quota > 0:
-        d_lists = diverse_lists(groups, items, settings.min_rating, diverse_quota)
-        parts.append(read_lists(viewers, d_lists, diverse_quota, DIVERSE, settings.salt_buckets))
+        d_lists = materialize(diverse_lists(groups, items, settings.min_rating, diverse_quota))
+        parts.append(read_lists(viewers, d_lists, diverse_quota, DIVERSE, groups,
+                                settings.hot_group_rows))
     return parts
 
 
@@ -107,7 +117,7 @@ def recommend(latest: DataFrame, catalog: DataFrame, settings: Settings = Settin
     t_quota, d_quota = quotas(settings.n, settings.ratio)
     if t_quota + d_quota == 0:
         return empty_result(latest)
-    viewers = viewers_of(latest, catalog)
+    viewers = materialize(viewers_of(latest, catalog))
     return blend(arm_rows(viewers, catalog, settings, t_quota, d_quota))
 
 
@@ -128,14 +138,15 @@ def empty_result(like: DataFrame) -> DataFrame:
 
 
 def tailored_candidates(latest: DataFrame, catalog: DataFrame, min_rating: float = 7.0,
-                        k: int = DEFAULT_K, salt_buckets: int = 8) -> DataFrame:
+                        k: int = DEFAULT_K,
+                        hot_group_rows: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Each viewer's pool minus favourites and poorly rated rows, scored and ranked.
 
     The full per-viewer candidate table (at most k rows per viewer). Scoring
-    happens on the signature pool, and viewers join it on (U, w), salted.
+    happens on the signature pool, and viewers join it on (U, w), with hot groups split.
     """
-    viewers = viewers_of(latest, catalog)
-    pool = signature_pool(viewers, catalog_items(catalog), k)
+    viewers = materialize(viewers_of(latest, catalog))
+    pool = materialize(signature_pool(viewers, catalog_items(catalog), k))
     rated = (pool.withColumn("rating", rating_value(F.col("averageRating")))
              .where(F.col("rating") >= F.lit(float(min_rating))))
     groups = viewers.select(*["U", "w_missing", "w_value"]).distinct()
@@ -146,8 +157,8 @@ def tailored_candidates(latest: DataFrame, catalog: DataFrame, min_rating: float
                           F.lit(1.0) / (F.lit(1.0) + F.abs(F.col("runtimeMinutes") - w)))
               .withColumn("total_score", total_score(F.col("similarity"), F.col("rating"),
                                                      F.col("runtimeMinutes"), w)))
-    per_viewer = salted_join(viewers.select("user_id", "U", "w_missing", "w_value", "favorites"),
-                             scored, ["U", "w_missing", "w_value"], "user_id", salt_buckets)
+    per_viewer = hot_key_join(viewers.select("user_id", "U", "w_missing", "w_value", "favorites"),
+                              scored, ["U", "w_missing", "w_value"], "user_id", hot_group_rows)
     kept = per_viewer.where(~F.array_contains(F.col("favorites"), F.col("tconst")))
     order = Window.partitionBy("user_id").orderBy(
         F.col("total_score").desc_nulls_last(), F.col("tconst").asc(), F.col("rating").desc(),
@@ -157,11 +168,12 @@ def tailored_candidates(latest: DataFrame, catalog: DataFrame, min_rating: float
 
 
 def diverse_top_n(latest: DataFrame, catalog: DataFrame, d: int = 5,
-                  min_rating: float = 7.0, salt_buckets: int = 8) -> DataFrame:
+                  min_rating: float = 7.0,
+                  hot_group_rows: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Each viewer's first ``d`` well-rated films from genres they do not prefer."""
-    viewers = viewers_of(latest, catalog)
-    groups = viewer_groups(viewers)
-    lists = diverse_lists(groups, catalog_items(catalog), min_rating, d)
-    rows = read_lists(viewers, lists, d, DIVERSE, salt_buckets)
+    viewers = materialize(viewers_of(latest, catalog))
+    groups = materialize(viewer_groups(viewers))
+    lists = materialize(diverse_lists(groups, catalog_items(catalog), min_rating, d))
+    rows = read_lists(viewers, lists, d, DIVERSE, groups, hot_group_rows)
     return rows.select("user_id", F.col("rank").cast("int").alias("rank"), "tconst",
                        F.col("rating").alias("averageRating"), "total_score")

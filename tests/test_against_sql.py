@@ -2,7 +2,7 @@
 
 The statements are written as plain brute-force SQL over the raw input tables,
 so agreement checks the Spark plans (pruned neighbour search, grouped
-scoring, salted joins) against a direct statement of the result. They run on
+scoring, hot-key joins) against a direct statement of the result. They run on
 the smallest scale and on the small odd copy with nulls and repeated keys.
 """
 
