@@ -20,6 +20,9 @@ enough disjoint rows in the first ``prefix_lengths(quota)[0]`` places are done;
 retry with the longer prefix, and any still short read the complete list. Each
 step is exact for the groups it settles. A group needs only ``quota +
 favourites`` rows, so a short first prefix settles most groups with few rows.
+Before any of this, eligible rows are cut to the first few of each class of
+equal rating, running time and genre set (``class_heads``), so the rows
+scored against watch times grow with the classes in use, not with films.
 
 Watch time is carried as two non-null key columns (missing flag and value) so
 that viewers without one group and join like everyone else; their scores are
@@ -116,21 +119,42 @@ def _disjoint_lists(groups: DataFrame, ranked: DataFrame, quota: int) -> DataFra
             .where(F.col("place") <= F.lit(quota) + F.col("max_favorites")))
 
 
+def class_heads(eligible: DataFrame, per_class: int) -> DataFrame:
+    """The first ``per_class`` rows of each (rating, running time, genre set) class.
+
+    Rows of one class get the same diverse score for every watch time, tie on
+    it, and are label-disjoint from the same viewers, so they keep their
+    class order (tconst, then votes) in every list. A viewer takes at most
+    ``quota + favourites`` rows, so no row behind the first that many of its
+    class can be taken. Cutting here bounds the rows scored against watch
+    times by the number of classes, not films; the literal bound lets Spark
+    apply the cut per partition before the shuffle.
+    """
+    order = Window.partitionBy("rating", "runtimeMinutes", "G").orderBy(
+        F.col("tconst").asc(), F.col("numVotes").desc_nulls_last())
+    return (eligible.withColumn("class_rank", F.row_number().over(order))
+            .where(F.col("class_rank") <= F.lit(per_class)).drop("class_rank"))
+
+
 def diverse_lists(groups: DataFrame, items: DataFrame, min_rating: float, quota: int,
                   prefixes: tuple[int, ...] | None = None) -> DataFrame:
     """Per group, the first ``quota + max_favorites`` label-disjoint eligible rows."""
-    eligible = (items.withColumn("rating", rating_value(F.col("averageRating")))
-                .where(F.col("rating") >= F.lit(float(min_rating))))
     watch = groups.select(*WATCH_KEYS).distinct()
     n_watch = watch.count()
     if n_watch > MAX_WATCH_TIMES:
         raise ValueError(f"{n_watch} distinct watch times exceed the broadcast bound {MAX_WATCH_TIMES}")
+    most_favorites = groups.agg(F.max("max_favorites")).first()[0] or 0
+    eligible = class_heads(
+        items.withColumn("rating", rating_value(F.col("averageRating")))
+        .where(F.col("rating") >= F.lit(float(min_rating))),
+        quota + int(most_favorites))
     eligible_rows = eligible.agg(F.count(F.lit(1))).scalar()
     prefixes = prefix_lengths(quota) if prefixes is None else prefixes
 
     settled = []
     pending = groups
     for limit in prefixes:
+        watch = pending.select(*WATCH_KEYS).distinct()
         ranked = _ranked_per_watch_time(_scored_for_watch_times(eligible, watch), limit)
         # Cut each step's lineage: the next step reads only what is pending.
         lists = materialize(_disjoint_lists(pending, ranked, quota))
