@@ -363,6 +363,26 @@ def input_quality_report(spark, folder):
     return spark.read.parquet(path)
 
 
+# ---------------------------------------------------------------- sampled profiles
+
+SAMPLE_SEED = 7
+
+
+def sample_profiles(spark, folder, seed: int = SAMPLE_SEED):
+    """As many sampled profiles as the profile table has viewers.
+
+    Favourites are drawn from the film and person tables, genres from the
+    catalog vocabulary; all carry the latest profile timestamp of the input.
+    """
+    from cinerank.sources.sampled_profiles import sample_profiles as sample
+
+    profiles = _t(spark, folder, "profiles")
+    n = profiles.select("user_id").distinct().count()
+    stamp = profiles.agg(F.max("updated_at")).scalar()
+    return sample(spark, _t(spark, folder, "movies"), _t(spark, folder, "actors"),
+                  feat.vocabulary_array(_catalog(spark, folder)), n, seed, stamp)
+
+
 # ---------------------------------------------------------------- files
 
 def write_csv_output(spark, folder):
