@@ -68,7 +68,8 @@ def signature_pool(user_sigs: DataFrame, items: DataFrame, k: int = DEFAULT_K) -
 
     in_signature = Window.partitionBy("G").orderBy(*tie_order())
     heads = items.withColumn("g_rank", F.row_number().over(in_signature)).where(F.col("g_rank") <= k)
-    sizes = items.groupBy("G").agg(F.least(F.count(F.lit(1)), F.lit(k)).alias("g_rows"))
+    # Rows a signature can contribute: min(its rows, k), which is its head count.
+    sizes = heads.groupBy("G").agg(F.count(F.lit(1)).alias("g_rows"))
 
     u_labels = sigs.select("U", F.explode("U").alias("label"))
     g_labels = sizes.select("G", "g_rows", F.explode("G").alias("label"))

@@ -144,10 +144,11 @@ def diverse_lists(groups: DataFrame, items: DataFrame, min_rating: float, quota:
     if n_watch > MAX_WATCH_TIMES:
         raise ValueError(f"{n_watch} distinct watch times exceed the broadcast bound {MAX_WATCH_TIMES}")
     most_favorites = groups.agg(F.max("max_favorites")).first()[0] or 0
-    eligible = class_heads(
+    # Bounded by the classes in use; every step below reads it.
+    eligible = materialize(class_heads(
         items.withColumn("rating", rating_value(F.col("averageRating")))
         .where(F.col("rating") >= F.lit(float(min_rating))),
-        quota + int(most_favorites))
+        quota + int(most_favorites)))
     eligible_rows = eligible.agg(F.count(F.lit(1))).scalar()
     prefixes = prefix_lengths(quota) if prefixes is None else prefixes
 
