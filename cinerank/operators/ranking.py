@@ -52,6 +52,8 @@ def prefix_lengths(quota: int) -> tuple[int, ...]:
     return tuple(f * (quota + PREFIX_SLACK) for f in PREFIX_FACTORS)
 # Most distinct watch times scored against the catalog in one broadcast.
 MAX_WATCH_TIMES = 100_000
+# Most ranked list rows (watch times x places) sent to every task.
+MAX_BROADCAST_LIST_ROWS = 200_000
 
 
 def watch_keys(watch_time: Column) -> list[Column]:
@@ -112,8 +114,15 @@ def _ranked_per_watch_time(scored: DataFrame, limit: int | None) -> DataFrame:
     return ranked if limit is None else ranked.where(F.col("d_pos") <= limit)
 
 
-def _disjoint_lists(groups: DataFrame, ranked: DataFrame, quota: int) -> DataFrame:
-    joined = groups.join(ranked, WATCH_KEYS).where(~F.arrays_overlap(F.col("G"), F.col("U")))
+def _disjoint_lists(groups: DataFrame, ranked: DataFrame, quota: int, ranked_rows: int) -> DataFrame:
+    """Per group, the first places of its watch time's list that share no label.
+
+    ``ranked_rows`` is an upper bound on the rows of ``ranked``; the lists are
+    broadcast only when it is within ``MAX_BROADCAST_LIST_ROWS``, otherwise
+    both sides are shuffled on the watch-time keys.
+    """
+    lists = F.broadcast(ranked) if ranked_rows <= MAX_BROADCAST_LIST_ROWS else ranked
+    joined = groups.join(lists, WATCH_KEYS).where(~F.arrays_overlap(F.col("G"), F.col("U")))
     order = Window.partitionBy(*GROUP_KEYS).orderBy("d_pos")
     return (joined.withColumn("place", F.row_number().over(order))
             .where(F.col("place") <= F.lit(quota) + F.col("max_favorites")))
@@ -149,26 +158,28 @@ def diverse_lists(groups: DataFrame, items: DataFrame, min_rating: float, quota:
         items.withColumn("rating", rating_value(F.col("averageRating")))
         .where(F.col("rating") >= F.lit(float(min_rating))),
         quota + int(most_favorites)))
-    eligible_rows = eligible.agg(F.count(F.lit(1))).scalar()
+    eligible_rows = eligible.count()
     prefixes = prefix_lengths(quota) if prefixes is None else prefixes
 
     settled = []
     pending = groups
     for limit in prefixes:
         watch = pending.select(*WATCH_KEYS).distinct()
-        ranked = _ranked_per_watch_time(_scored_for_watch_times(eligible, watch), limit)
+        # At most (watch times x limit) rows; materialised so its size is known.
+        ranked = materialize(_ranked_per_watch_time(_scored_for_watch_times(eligible, watch), limit))
         # Cut each step's lineage: the next step reads only what is pending.
-        lists = materialize(_disjoint_lists(pending, ranked, quota))
+        lists = materialize(_disjoint_lists(pending, ranked, quota,
+                                            n_watch * min(limit, eligible_rows)))
         found = lists.groupBy(*GROUP_KEYS).agg(F.count(F.lit(1)).alias("found"))
         done = (pending.join(found, GROUP_KEYS, "left")
                 .where((F.coalesce(F.col("found"), F.lit(0)) >= F.lit(quota) + F.col("max_favorites"))
-                       | (eligible_rows <= F.lit(limit)))
+                       | F.lit(eligible_rows <= limit))
                 .select(*GROUP_KEYS))
         settled.append(lists.join(done, GROUP_KEYS, "left_semi"))
         pending = materialize(pending.join(done, GROUP_KEYS, "left_anti"))
     remaining_watch = pending.select(*WATCH_KEYS).distinct()
     ranked = _ranked_per_watch_time(_scored_for_watch_times(eligible, remaining_watch), None)
-    settled.append(_disjoint_lists(pending, ranked, quota))
+    settled.append(_disjoint_lists(pending, ranked, quota, n_watch * eligible_rows))
     out = settled[0]
     for part in settled[1:]:
         out = out.unionByName(part)
