@@ -195,7 +195,9 @@ def profile_merge(spark, folder):
 # ---------------------------------------------------------------- neighbours
 
 def _viewers(catalog, latest):
-    return rec.viewers_of(latest, catalog)
+    """Viewer scoring inputs, computed once: the pool search, the hot-key
+    count and the per-viewer join all read them."""
+    return materialize(rec.viewers_of(latest, catalog))
 
 
 def knn_pool(spark, folder, k: int = DEFAULT_K):
