@@ -188,17 +188,23 @@ def diverse_lists(groups: DataFrame, items: DataFrame, min_rating: float, quota:
 
 def read_lists(viewers: DataFrame, lists: DataFrame, quota: int, arm: str,
                groups: DataFrame | None = None,
-               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+               max_places: int | None = None) -> DataFrame:
     """Each viewer's first ``quota`` non-favourite rows of its group's list.
 
     Groups with more than ``rows_per_bucket`` viewers are split over several
-    tasks; ``groups`` (from ``viewer_groups``) supplies their sizes.
+    tasks; ``groups`` (from ``viewer_groups``) supplies their sizes. When the
+    lists have at most ``max_places`` rows per group, a viewer never reads
+    further, however long its favourites list.
     """
     if quota <= 0:
         return None
+    last_place = F.lit(quota) + F.col("n_favorites")
+    if max_places is not None:
+        last_place = F.least(last_place, F.lit(int(max_places)))
     slots = viewers.select(
         "user_id", *GROUP_KEYS, "favorites",
-        F.explode(F.sequence(F.lit(1), F.lit(quota) + F.col("n_favorites"))).alias("place"))
+        F.explode(F.sequence(F.lit(1), last_place)).alias("place"))
     counts = group_sizes(groups if groups is not None else viewer_groups(viewers))
     rows = hot_key_join(slots, lists, GROUP_KEYS + ["place"], "user_id", rows_per_bucket, counts)
     kept = rows.where(~F.array_contains(F.col("favorites"), F.col("tconst")))

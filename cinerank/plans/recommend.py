@@ -82,8 +82,9 @@ def arm_rows(viewers: DataFrame, catalog: DataFrame, settings: Settings,
     if tailored_quota > 0:
         pool = signature_pool(groups, items, settings.k)
         t_lists = materialize(tailored_lists(groups, pool, settings.min_rating, tailored_quota))
+        # A group's tailored list holds at most k pool rows.
         parts.append(read_lists(viewers, t_lists, tailored_quota, TAILORED, groups,
-                                settings.hot_group_rows))
+                                settings.hot_group_rows, max_places=settings.k))
     if diverse_quota > 0:
         d_lists = materialize(diverse_lists(groups, items, settings.min_rating, diverse_quota))
         parts.append(read_lists(viewers, d_lists, diverse_quota, DIVERSE, groups,
