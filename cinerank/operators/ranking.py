@@ -17,7 +17,8 @@ scored with similarity 0. Its order depends on w only, so each distinct w gets
 one ranked list of eligible rows, and a group takes the rows of it that are
 label-disjoint from U. Only a prefix of each w list is ranked: groups finding
 enough disjoint rows in the first ``prefix_lengths(quota)[0]`` places are done; the rest
-retry with the longer prefix, and any still short read the complete list. Each
+retry with the longer prefix, and any still short rank their own disjoint
+candidates, group by group, with no whole-list sort. Each
 step is exact for the groups it settles. A group needs only ``quota +
 favourites`` rows, so a short first prefix settles most groups with few rows.
 Before any of this, eligible rows are cut to the first few of each class of
@@ -108,10 +109,10 @@ def _scored_for_watch_times(eligible: DataFrame, watch: DataFrame) -> DataFrame:
                              total_score(F.lit(0.0), F.col("rating"), F.col("runtimeMinutes"), w))
 
 
-def _ranked_per_watch_time(scored: DataFrame, limit: int | None) -> DataFrame:
+def _ranked_per_watch_time(scored: DataFrame, limit: int) -> DataFrame:
+    """The first ``limit`` places of each watch time's list (a partial top-k)."""
     order = Window.partitionBy(*WATCH_KEYS).orderBy(*arm_order(), F.col("numVotes").desc_nulls_last())
-    ranked = scored.withColumn("d_pos", F.row_number().over(order))
-    return ranked if limit is None else ranked.where(F.col("d_pos") <= limit)
+    return scored.withColumn("d_pos", F.row_number().over(order)).where(F.col("d_pos") <= limit)
 
 
 def _disjoint_lists(groups: DataFrame, ranked: DataFrame, quota: int, ranked_rows: int) -> DataFrame:
@@ -128,6 +129,26 @@ def _disjoint_lists(groups: DataFrame, ranked: DataFrame, quota: int, ranked_row
             .where(F.col("place") <= F.lit(quota) + F.col("max_favorites")))
 
 
+def _deep_lists(pending: DataFrame, eligible: DataFrame, quota: int,
+                most_places: int) -> DataFrame:
+    """Lists of the groups no prefix settled, ranked per group, not per watch time.
+
+    Each group's label-disjoint candidates are scored for its watch time and
+    ranked within the group with a literal bound, so Spark keeps at most
+    ``most_places`` rows per group in each task before the shuffle; no task
+    ever orders a whole watch time's list. Only groups whose disjoint films lie
+    deep in their list get here, and they are few.
+    """
+    watch = pending.select(*WATCH_KEYS).distinct()
+    scored = _scored_for_watch_times(eligible, watch)
+    joined = pending.join(scored, WATCH_KEYS).where(~F.arrays_overlap(F.col("G"), F.col("U")))
+    order = Window.partitionBy(*GROUP_KEYS).orderBy(*arm_order(), F.col("numVotes").desc_nulls_last())
+    return (joined.withColumn("place", F.row_number().over(order))
+            .where(F.col("place") <= F.lit(most_places))
+            .where(F.col("place") <= F.lit(quota) + F.col("max_favorites"))
+            .withColumn("d_pos", F.lit(None).cast("int")))
+
+
 def class_heads(eligible: DataFrame, per_class: int) -> DataFrame:
     """The first ``per_class`` rows of each (rating, running time, genre set) class.
 
@@ -177,9 +198,7 @@ def diverse_lists(groups: DataFrame, items: DataFrame, min_rating: float, quota:
                 .select(*GROUP_KEYS))
         settled.append(lists.join(done, GROUP_KEYS, "left_semi"))
         pending = materialize(pending.join(done, GROUP_KEYS, "left_anti"))
-    remaining_watch = pending.select(*WATCH_KEYS).distinct()
-    ranked = _ranked_per_watch_time(_scored_for_watch_times(eligible, remaining_watch), None)
-    settled.append(_disjoint_lists(pending, ranked, quota, n_watch * eligible_rows))
+    settled.append(_deep_lists(pending, eligible, quota, quota + int(most_favorites)))
     out = settled[0]
     for part in settled[1:]:
         out = out.unionByName(part)
