@@ -186,8 +186,8 @@ def diverse_lists(groups: DataFrame, items: DataFrame, min_rating: float, quota:
     pending = groups
     for limit in prefixes:
         watch = pending.select(*WATCH_KEYS).distinct()
-        # At most (watch times x limit) rows; materialised so its size is known.
-        ranked = materialize(_ranked_per_watch_time(_scored_for_watch_times(eligible, watch), limit))
+        # At most (watch times x limit) rows, so it may be broadcast under that bound.
+        ranked = _ranked_per_watch_time(_scored_for_watch_times(eligible, watch), limit)
         # Cut each step's lineage: the next step reads only what is pending.
         lists = materialize(_disjoint_lists(pending, ranked, quota,
                                             n_watch * min(limit, eligible_rows)))
