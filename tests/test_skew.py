@@ -61,3 +61,13 @@ def test_diverse_lists_do_not_depend_on_prefixes(small_inputs):
     stepped = diverse_lists(groups, items, 7.0, 3, prefixes=(1, 4, 9)).select(*cols)
     assert rows(stepped.withColumn("U", F.array_join("U", "|")).toPandas()) == \
         rows(whole.withColumn("U", F.array_join("U", "|")).toPandas())
+
+
+def test_hot_key_join_without_broadcast_when_hot_keys_are_many(spark, monkeypatch):
+    from cinerank.operators import joins
+
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 0)
+    large = spark.createDataFrame([(i, f"k{i % 3}") for i in range(60)], "id long, k string")
+    small = spark.createDataFrame([("k0", 1), ("k1", 2), ("k2", 3), ("k2", 4)], "k string, v int")
+    split = hot_key_join(large, small, ["k"], "id", rows_per_bucket=4)
+    assert _same(split.select("k", "id", "v"), large.join(small, ["k"]).select("k", "id", "v"))
