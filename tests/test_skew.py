@@ -71,3 +71,20 @@ def test_hot_key_join_without_broadcast_when_hot_keys_are_many(spark, monkeypatc
     small = spark.createDataFrame([("k0", 1), ("k1", 2), ("k2", 3), ("k2", 4)], "k string, v int")
     split = hot_key_join(large, small, ["k"], "id", rows_per_bucket=4)
     assert _same(split.select("k", "id", "v"), large.join(small, ["k"]).select("k", "id", "v"))
+
+
+def test_class_heads_keep_the_first_rows_of_each_class(spark):
+    from cinerank.operators.ranking import class_heads
+
+    rows_in = [
+        # (tconst, rating, runtime, G, votes): four rows of one class, two of another,
+        # one with a null running time (a class of its own).
+        ("t4", 8.0, 90, ["A"], 10), ("t1", 8.0, 90, ["A"], 5), ("t3", 8.0, 90, ["A"], 7),
+        ("t1", 8.0, 90, ["A"], 9), ("t2", 8.0, 90, ["B"], 1), ("t9", 8.0, 90, ["B"], 1),
+        ("t5", 8.0, None, ["A"], 1),
+    ]
+    df = spark.createDataFrame(rows_in, "tconst string, rating double, runtimeMinutes int, "
+                                        "G array<string>, numVotes long")
+    got = sorted((r.tconst, r.numVotes) for r in class_heads(df, 2).collect())
+    # Class order is tconst, then votes descending: t1/9 and t1/5 lead the "A" class.
+    assert got == [("t1", 5), ("t1", 9), ("t2", 1), ("t5", 1), ("t9", 1)]
