@@ -15,12 +15,12 @@ IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[*range(9, 14), 32]] = True
 
 
-def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and start of every word; letters A-Z count as lower case."""
+def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, start and length of every word; letters A-Z count as lower case."""
     data = np.frombuffer(text.lower(), dtype=np.uint8)
     bounds = np.flatnonzero(np.diff(IS_SPACE[data], prepend=True, append=True))
     starts, ends = bounds[::2], bounds[1::2]
-    return mix(span_hashes(prefix_hashes(data), starts, ends)), starts
+    return mix(span_hashes(prefix_hashes(data), starts, ends)), starts, ends - starts
 
 
 def combine(words: np.ndarray, width: int) -> np.ndarray:
@@ -45,7 +45,7 @@ def shingle_sets(texts: Sequence[str]) -> Iterator[np.ndarray]:
         while end < len(encoded) and (end == at or size + len(encoded[end]) <= BUFFER_BYTES):
             size += len(encoded[end]) + 1
             end += 1
-        words, starts = word_hashes(b"\n".join(encoded[at:end]))
+        words, starts, _ = word_hashes(b"\n".join(encoded[at:end]))
         bounds = np.searchsorted(starts, np.cumsum([0] + [len(text) + 1 for text in encoded[at:end]]))
         every = combine(words, WORDS) if len(words) >= WORDS else words[:0]
         for first, last in zip(bounds[:-1], bounds[1:]):
