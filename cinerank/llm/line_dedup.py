@@ -8,6 +8,8 @@ costs one row per partition when counted.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from cinerank.llm.columns import WHITESPACE, ascii_lower, whole_text
@@ -20,18 +22,20 @@ def line_key(line: Column) -> Column:
 
 
 def drop_common_lines(docs: DataFrame, min_docs: int = 10, id_col: str = "doc_id",
-                      text_col: str = "text") -> DataFrame:
+                      text_col: str = "text", carry: Sequence[str] = ()) -> DataFrame:
     """Remove every line whose normalised text occurs in at least ``min_docs`` documents.
 
     Returns one row per document: the id, ``text`` (the lines that stay, in
-    order, joined by line feeds), ``n_lines`` before dropping and ``n_dropped``.
+    order, joined by line feeds), ``n_lines`` before dropping and ``n_dropped``,
+    then the columns named in ``carry``.
 
     Blank lines always stay. A missing or empty text is one blank line. A text
     that loses every line becomes empty. Ids must be unique: rows that repeat
     an id are treated as copies of one document whose lines drop by position.
     Other columns are ignored. An empty table gives an empty one.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.split(whole_text(text_col), "\n", -1).alias("lines"))
+    rest = F.struct(F.lit(None).alias("none"), *carry).alias("rest")
+    texts = docs.select(F.col(id_col).alias("id"), F.split(whole_text(text_col), "\n", -1).alias("lines"), rest)
     keys = texts.select("id", F.transform("lines", line_key).alias("keys"))
     common = (
         keys.select(F.explode(F.array_distinct(F.array_compact("keys"))).alias("key"))
@@ -51,6 +55,7 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, id_col: str = "doc_id
         F.array_join(kept, "\n").alias("text"),
         F.size("lines").cast("long").alias("n_lines"),
         F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
+        *[F.col("rest")[column].alias(column) for column in carry],
     )
 
 

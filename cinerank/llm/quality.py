@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from cinerank.llm.columns import whole_text
 
@@ -112,33 +112,42 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS)
         F.char_length("text").between(1, SAMPLE_TEXT)).select("id", "text", "quality")
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  label_col: str = "quality") -> DataFrame:
-    """Score every document; the rows of ``labels`` say what good and bad texts are.
-
-    Returns one row per input row: the id, ``score`` (0 to 1, the probability
-    of label 1) and ``predicted`` (1 from a score of 0.5).
+def quality_score(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                  label_col: str = "quality") -> Column:
+    """A column for ``docs``: the probability that a text is good, as ``labels`` marks it.
 
-    A missing text counts as empty; empty texts get the score of a text
-    without evidence. Labels other than 0 and 1 are ignored; a document with
-    both counts as 0. Without labelled text of both kinds every score is 0.5.
-    Repeated rows each get a row. Other columns are ignored.
+    The model is fitted when this is called. A missing text counts as empty;
+    empty texts get the score of a text without evidence. Labels other than 0
+    and 1 are ignored; a document with both counts as 0. Without labelled text
+    of both kinds every score is 0.5.
     """
     texts = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"))
     sample = labelled_sample(texts, labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("quality")))
     rows = sorted(sample.collect())
     model = fit_quality([row.text for row in rows], [row.quality for row in rows])
+    if model is None:
+        return F.lit(0.5)
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             yield pd.Series(model.score([text.encode() for text in batch]))
 
-    scored = texts.select(F.col("id").alias(id_col), (score("text") if model else F.lit(0.5)).alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    return score(whole_text(text_col))
+
+
+def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                  label_col: str = "quality") -> DataFrame:
+    """Score every document by ``quality_score``.
+
+    Returns one row per input row: the id, ``score`` (0 to 1) and
+    ``predicted`` (1 from a score of 0.5). Other columns are ignored.
+    """
+    score = quality_score(docs, labels, id_col, text_col, label_col)
+    return docs.select(id_col, score.alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def held_out(id_col: str = "doc_id"):
+def held_out(id_col: str = "doc_id") -> Column:
     """A third of all ids, kept from training to measure the classifier."""
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % 3 == 1
 
