@@ -12,6 +12,8 @@ reports).
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from cinerank.operators import profiles as prof
 from cinerank.operators.neighbours import (
     DEFAULT_K, approx_signature_pool, catalog_items, signature_pool, viewer_pool,
 )
-from cinerank.plans import quality, reports
+from cinerank.plans import quality, reports, viewing
 from cinerank.plans import recommend as rec
 from cinerank.plans.batch import run_batch
 from cinerank.session import materialize, table_path
@@ -98,6 +100,7 @@ def exclude_genres(spark, folder):
 def build_catalog(spark, folder):
     """The catalog, written as a table (replacing earlier output) and returned."""
     path = table_path(spark, "catalog")
+    cat.check_runtimes(_t(spark, folder, "movies"), _t(spark, folder, "akas"))
     _catalog(spark, folder).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -168,7 +171,7 @@ def profile_quarantine(spark, folder):
     return spark.read.parquet(path)
 
 
-PROFILE_MERGE_CUTOFF = "2025-01-01 00:00:00"
+PROFILE_MERGE_CUTOFF = "2025-01-01T00:00:00Z"
 
 
 def profile_merge(spark, folder):
@@ -178,7 +181,7 @@ def profile_merge(spark, folder):
     the returned table is the result of the repeated merge.
     """
     profiles = _t(spark, folder, "profiles")
-    cutoff = F.to_timestamp(F.lit(PROFILE_MERGE_CUTOFF))
+    cutoff = F.lit(PROFILE_MERGE_CUTOFF).cast("timestamp")
     base_path = table_path(spark, "profile_base")
     prof.profile_latest(profiles.where(F.col("updated_at") < cutoff)) \
         .write.mode("overwrite").parquet(base_path)
@@ -291,6 +294,39 @@ def list_genre_coverage(spark, folder):
     return reports.list_genre_coverage(recs, latest)
 
 
+def recommendation_changes(spark, folder, old=rec.BATCH_SETTINGS, new=replace(rec.BATCH_SETTINGS, min_rating=7.0)):
+    """What a lower rating threshold would change in every viewer's list; no table is written."""
+    catalog, latest = _materialized(spark, folder)
+    runs = [materialize(rec.recommend(latest, catalog, settings)) for settings in (old, new)]
+    return viewing.recommendation_changes(*runs)
+
+
+def recommend_from_csv(spark, csv_folder):
+    """The batch export from comma-separated inputs to comma-separated recommendations."""
+    return run_batch(spark, csv_folder, table_path(spark, "recommendations_from_csv"),
+                     csv_path=table_path(spark, "recommendations_csv"), csv_input=True)
+
+
+def catalog_by_title_type(spark, folder):
+    return viewing.catalog_by_title_type(_catalog(spark, folder), _t(spark, folder, "movies"))
+
+
+def favorite_genre_agreement(spark, folder):
+    return viewing.favorite_genre_agreement(_latest(spark, folder), _catalog(spark, folder))
+
+
+def profiles_from_views(spark, folder):
+    """Profiles drawn from viewing history, written as a table the recommender can read."""
+    path = table_path(spark, "profiles_from_views")
+    viewing.profiles_from_views(_t(spark, folder, "views"), _t(spark, folder, "movies")) \
+        .write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def also_viewed(spark, folder):
+    return viewing.also_viewed(_catalog(spark, folder), _t(spark, folder, "views"))
+
+
 # ---------------------------------------------------------------- reports
 
 def catalog_genre_counts(spark, folder):
@@ -434,11 +470,11 @@ def _stream_paths(spark, folder: str, job: str) -> tuple[str, str]:
     """
     import hashlib
 
-    from cinerank.session import checkpoint_dir, output_root
+    from cinerank.session import output_root
 
     key = hashlib.sha1(f"{folder.rstrip('/')}|{output_root(spark)}".encode()).hexdigest()[:12]
     return (table_path(spark, f"{job}-{key}"),
-            f"{checkpoint_dir(spark).rstrip('/')}/streams/{job}-{key}")
+            table_path(spark, f"progress/{job}-{key}"))
 
 
 def stream_profile_upsert(spark, folder):

@@ -126,6 +126,17 @@ def impute_runtime(joined: DataFrame) -> DataFrame:
             .withColumn("runtimeMinutes", filled.try_cast("int")))
 
 
+def check_runtimes(movies: DataFrame, akas: DataFrame, region: str = DEFAULT_REGION) -> None:
+    """Fail when no localised film has a running time that parses.
+
+    Jobs call this before they replace an earlier catalog, which an empty or
+    unreadable input would otherwise wipe out.
+    """
+    localized = localized_titles(movies, regional_titles(akas, region))
+    if localized.where(parse_number("runtimeMinutes").isNotNull()).isEmpty():
+        raise ValueError("no running time parses as a number")
+
+
 def split_genres(movies: DataFrame) -> DataFrame:
     """Each film's genre text parsed to a list of stripped labels."""
     return movies.select("tconst", split_tokens("genres").alias("genres_list"))

@@ -35,9 +35,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinerank.functions.scoring import rating_score, rating_value, runtime_score, total_score
+from cinerank.functions.scoring import rating_value, total_score
 from cinerank.operators.joins import DEFAULT_ROWS_PER_BUCKET, ROWS, hot_key_join
-from cinerank.operators.neighbours import ITEM_COLUMNS
 from cinerank.session import materialize
 
 GROUP_KEYS = ["U", "w_missing", "w_value"]
@@ -49,9 +48,15 @@ PREFIX_FACTORS = (2, 20)
 PREFIX_SLACK = 12
 
 
+# Spark keeps a partial top-k before the shuffle only up to this many places.
+MAX_PARTIAL_TOP = 1000
+
+
 def prefix_lengths(quota: int) -> tuple[int, ...]:
-    return tuple(f * (quota + PREFIX_SLACK) for f in PREFIX_FACTORS)
-# Most distinct watch times scored against the catalog in one broadcast.
+    return tuple(min(f * (quota + PREFIX_SLACK), MAX_PARTIAL_TOP) for f in PREFIX_FACTORS)
+
+
+# Most distinct watch times sent to every task; more of them are shuffled.
 MAX_WATCH_TIMES = 100_000
 # Most ranked list rows (watch times x places) sent to every task.
 MAX_BROADCAST_LIST_ROWS = 200_000
@@ -96,15 +101,20 @@ def tailored_lists(groups: DataFrame, pool: DataFrame, min_rating: float, quota:
             .drop("max_favorites", "viewers"))
 
 
+def distinct_watch_times(groups: DataFrame) -> DataFrame:
+    """The watch times in use, marked for broadcast where few enough."""
+    watch = groups.select(*WATCH_KEYS).distinct()
+    return F.broadcast(watch) if watch.count() <= MAX_WATCH_TIMES else watch
+
+
 def _scored_for_watch_times(eligible: DataFrame, watch: DataFrame) -> DataFrame:
     """Eligible rows scored against each distinct watch time.
 
-    ``watch`` holds distinct watch times only, a set bounded by the minute
-    values in use; it is size-checked by the caller and broadcast, so the
-    catalog side is never shuffled for this step.
+    ``watch`` holds distinct watch times only. The caller broadcasts it when it
+    is small, so the catalog side is not shuffled for this step then.
     """
     w = watch_time_of_keys()
-    scored = eligible.crossJoin(F.broadcast(watch))
+    scored = eligible.crossJoin(watch)
     return scored.withColumn("total_score",
                              total_score(F.lit(0.0), F.col("rating"), F.col("runtimeMinutes"), w))
 
@@ -139,8 +149,7 @@ def _deep_lists(pending: DataFrame, eligible: DataFrame, quota: int,
     ever orders a whole watch time's list. Only groups whose disjoint films lie
     deep in their list get here, and they are few.
     """
-    watch = pending.select(*WATCH_KEYS).distinct()
-    scored = _scored_for_watch_times(eligible, watch)
+    scored = _scored_for_watch_times(eligible, distinct_watch_times(pending))
     joined = pending.join(scored, WATCH_KEYS).where(~F.arrays_overlap(F.col("G"), F.col("U")))
     order = Window.partitionBy(*GROUP_KEYS).orderBy(*arm_order(), F.col("numVotes").desc_nulls_last())
     return (joined.withColumn("place", F.row_number().over(order))
@@ -171,8 +180,6 @@ def diverse_lists(groups: DataFrame, items: DataFrame, min_rating: float, quota:
     """Per group, the first ``quota + max_favorites`` label-disjoint eligible rows."""
     watch = groups.select(*WATCH_KEYS).distinct()
     n_watch = watch.count()
-    if n_watch > MAX_WATCH_TIMES:
-        raise ValueError(f"{n_watch} distinct watch times exceed the broadcast bound {MAX_WATCH_TIMES}")
     most_favorites = groups.agg(F.max("max_favorites")).first()[0] or 0
     # Bounded by the classes in use; every step below reads it.
     eligible = materialize(class_heads(
@@ -185,9 +192,9 @@ def diverse_lists(groups: DataFrame, items: DataFrame, min_rating: float, quota:
     settled = []
     pending = groups
     for limit in prefixes:
-        watch = pending.select(*WATCH_KEYS).distinct()
         # At most (watch times x limit) rows, so it may be broadcast under that bound.
-        ranked = _ranked_per_watch_time(_scored_for_watch_times(eligible, watch), limit)
+        ranked = _ranked_per_watch_time(
+            _scored_for_watch_times(eligible, distinct_watch_times(pending)), limit)
         # Cut each step's lineage: the next step reads only what is pending.
         lists = materialize(_disjoint_lists(pending, ranked, quota,
                                             n_watch * min(limit, eligible_rows)))
@@ -232,12 +239,3 @@ def read_lists(viewers: DataFrame, lists: DataFrame, quota: int, arm: str,
             .where(F.col("rank") <= quota)
             .withColumn("arm", F.lit(arm)))
 
-
-def scored_columns(df: DataFrame) -> DataFrame:
-    """Add the component scores of a scored list row (for candidate reports)."""
-    w = watch_time_of_keys()
-    return (df.withColumn("rating_score", rating_score(F.col("rating")))
-            .withColumn("runtime_score", runtime_score(F.col("runtimeMinutes"), w)))
-
-
-OUTPUT_ITEM_COLUMNS = [c for c in ITEM_COLUMNS if c != "numVotes"]

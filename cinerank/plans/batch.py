@@ -5,41 +5,53 @@ and cut its lineage so both arms reuse it; take the profile snapshot;
 recommend with n=10, ratio=0.5, min_rating=8.0, k=200; write the table,
 replacing earlier output; show the first 20 rows by user_id and position.
 
-Writes go through Spark's commit protocol with ``overwrite``: the previous
-output is replaced only by a complete new copy, and a run stopped part way
-leaves no committed partial copy, so rerunning on the same inputs yields one
-complete table.
+The inputs are Parquet tables or folders of comma-separated files.
+
+The table is written with ``overwrite``, which removes the earlier output
+first. A run stopped while writing leaves a folder without the ``_SUCCESS``
+marker; rerunning on the same inputs yields the complete table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cinerank.operators.catalog import build_catalog
+from cinerank.operators.catalog import build_catalog, check_runtimes
 from cinerank.operators.profiles import profile_latest
 from cinerank.plans.recommend import BATCH_SETTINGS, Settings, recommend
 from cinerank.session import materialize
+from cinerank.sources.csv import read_csv_table, write_csv
 from cinerank.sources.tables import read_table
 
 PREVIEW_ROWS = 20
+CSV_COLUMNS = ["user_id", "tconst", "primaryTitle", "genres", "runtimeMinutes", "averageRating", "total_score"]
 
 
 def run_batch(spark: SparkSession, input_folder: str, output_path: str,
               settings: Settings = BATCH_SETTINGS, csv_path: str | None = None,
-              show: bool = False) -> DataFrame:
-    """Run the export and return the written recommendations table."""
-    movies = read_table(spark, input_folder, "movies")
-    akas = read_table(spark, input_folder, "akas")
-    ratings = read_table(spark, input_folder, "ratings")
-    profiles = read_table(spark, input_folder, "profiles")
+              show: bool = False, csv_input: bool = False) -> DataFrame:
+    """Run the export and return the written recommendations table.
+
+    With ``csv_input`` each table is read from comma-separated files in the
+    subfolder of its name. ``csv_path`` also writes the recommendations as
+    comma-separated files, without the place in the list and the arm.
+    """
+    def read(name: str) -> DataFrame:
+        if csv_input:
+            return read_csv_table(spark, f"{input_folder.rstrip('/')}/{name}", name, multiline=True)
+        return read_table(spark, input_folder, name)
+
+    movies, akas, ratings = read("movies"), read("akas"), read("ratings")
+    profiles = read("profiles").where(F.col("user_id").isNotNull())
+    check_runtimes(movies, akas)
     catalog = materialize(build_catalog(movies, akas, ratings))
     latest = materialize(profile_latest(profiles))
     recs = recommend(latest, catalog, settings)
     recs.write.mode("overwrite").parquet(output_path)
     written = spark.read.parquet(output_path)
     if csv_path:
-        from cinerank.sources.csv import write_csv
-        write_csv(written.orderBy("user_id", "position"), csv_path)
+        write_csv(written.orderBy("user_id", "position").select(*CSV_COLUMNS), csv_path)
     if show:
         written.orderBy("user_id", "position").show(PREVIEW_ROWS, truncate=False)
     return written

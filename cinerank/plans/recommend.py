@@ -59,11 +59,20 @@ def quotas(n: int, ratio: float) -> tuple[int, int]:
 
 
 def viewers_of(latest: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Current profiles as scoring inputs: signature, favourites, watch-time keys."""
-    feats = with_user_signature(viewer_features(latest), catalog)
-    return feats.select(
+    """Current profiles as scoring inputs: signature, favourites, watch-time keys.
+
+    ``n_favorites`` counts the catalog rows that a viewer's favourites take: a
+    film with several ratings rows takes several places of a ranked list, and a
+    film outside the catalog takes none.
+    """
+    feats = materialize(with_user_signature(viewer_features(latest), catalog))
+    named = feats.select("user_id", F.explode("favorites").alias("tconst"))
+    rows = catalog.groupBy("tconst").agg(F.count(F.lit(1)).alias("catalog_rows"))
+    taken = (hot_key_join(named, rows, ["tconst"], "user_id").groupBy("user_id")
+             .agg(F.sum("catalog_rows").cast("int").alias("taken")))
+    return feats.join(taken, "user_id", "left").select(
         "user_id", F.col("signature").alias("U"), "favorites",
-        F.size("favorites").alias("n_favorites"), *watch_keys(F.col("watch_time")))
+        F.coalesce("taken", F.lit(0)).alias("n_favorites"), *watch_keys(F.col("watch_time")))
 
 
 def arm_rows(viewers: DataFrame, catalog: DataFrame, settings: Settings,

@@ -249,7 +249,3 @@ def list_genre_coverage(recs: DataFrame, latest: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("genres"),
         F.sum((~F.coalesce(F.array_contains("prefs", F.col("label")), F.lit(False))).cast("long"))
         .alias("new_genres"))
-
-
-def split_genre_tokens(movies: DataFrame) -> DataFrame:
-    return movies.select("tconst", split_tokens("genres").alias("genres_list"))

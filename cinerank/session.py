@@ -8,7 +8,6 @@ session without the setting gets a fresh temporary folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -65,14 +64,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def output_root(spark: SparkSession) -> str:
     """Folder under which jobs write their tables when no path is given.
 
-    ``spark.cinerank.output.dir`` when set, else a folder inside the shared
-    checkpoint folder.
+    ``spark.cinerank.output.dir`` when set, else a folder beside the session's
+    checkpoints. Spark keeps those in a subfolder with a new name in every
+    session; the folder above it stays, so a later session finds the tables.
     """
     configured = spark.conf.get(OUTPUT_CONF, None)
     if configured:
         return configured
-    base = checkpoint_dir(spark)
-    return base.rstrip("/") + "/cinerank-tables"
+    return checkpoint_dir(spark).rstrip("/").rpartition("/")[0] + "/cinerank-tables"
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:
@@ -94,11 +93,3 @@ def materialize(df: DataFrame) -> DataFrame:
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme, for paths handed to local file APIs."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path) if not path.startswith("/") else path

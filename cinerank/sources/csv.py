@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.sources.tables import SCHEMAS, bind_by_name
+from cinerank.sources.tables import bind_by_name
 
 # Whole-field texts read as missing values (in addition to the empty field).
 NULL_MARKERS = ("NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan",
@@ -33,7 +33,7 @@ _READ_OPTIONS = {
 _WRITE_OPTIONS = {
     "header": "true", "quote": '"', "escape": '"', "emptyValue": "", "nullValue": "",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-    "quoteAll": "false",
+    "quoteAll": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
 
@@ -57,18 +57,22 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
 
 
-def csv_lines(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """The data lines of a written folder, header lines excluded."""
-    header = ",".join(columns)
-    return spark.read.text(path).where(F.col("value") != F.lit(header)).select(
-        F.col("value").alias("line"))
+def csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The records of a written folder, each as its text in the file, header lines excluded.
+
+    A field may hold line breaks, so the files are read record by record and
+    each record is put together again by the writer's rules.
+    """
+    records = spark.read.options(**_READ_OPTIONS).option("multiLine", "true").csv(path)
+    fields = []
+    for name in records.columns:
+        text = F.coalesce(F.col(f"`{name}`"), F.lit(""))
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        fields.append(F.when(text.rlike('[,"\\r\\n]'), quoted).otherwise(text))
+    return records.select(F.concat_ws(",", *fields).alias("line"))
 
 
 def write_table_csv(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as CSV and return the data lines written."""
     write_csv(df, path)
-    return csv_lines(df.sparkSession, path, df.columns)
-
-
-def declared_tables() -> list[str]:
-    return list(SCHEMAS)
+    return csv_lines(df.sparkSession, path)

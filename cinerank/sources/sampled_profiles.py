@@ -28,7 +28,7 @@ FAVORITE_PEOPLE = (3, 6)
 WATCH_MINUTES = (60, 180)
 PREFERRED_GENRES = (2, 4)
 ID_BUCKETS = 1024
-USER_PREFIX = "user_random_"
+USER_PREFIX = "sampled_"
 
 
 def format_id_list(ids: Column, prefix: str = "") -> Column:

@@ -1,4 +1,4 @@
-"""Readers for the five input tables, bound by column name.
+"""Readers for the input tables, bound by column name.
 
 Each table is read from ``<folder>/<name>.parquet`` (a file or a folder of part
 files) and projected onto the columns the jobs use, cast to the declared type.
@@ -8,8 +8,6 @@ the Parquet scan.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +24,7 @@ SCHEMAS: dict[str, list[tuple[str, str]]] = {
                  ("updated_at", "timestamp")],
     "actors": [("nconst", "string"), ("primaryName", "string"), ("birthYear", "int"),
                ("deathYear", "int"), ("primaryProfession", "string"), ("knownForTitles", "string")],
+    "views": [("user_id", "string"), ("tconst", "string"), ("viewed_at", "timestamp"), ("minutes", "int")],
 }
 
 TABLE_NAMES = tuple(SCHEMAS)
@@ -55,19 +54,3 @@ def table_location(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one input table from a folder of Parquet tables."""
     return bind_by_name(spark.read.parquet(table_location(folder, name)), name)
-
-
-@dataclass(frozen=True)
-class Inputs:
-    """The raw input tables of the recommendation jobs."""
-
-    movies: DataFrame
-    akas: DataFrame
-    ratings: DataFrame
-    profiles: DataFrame
-    actors: DataFrame
-
-
-def read_inputs(spark: SparkSession, folder: str) -> Inputs:
-    """Read all five input tables from a folder of Parquet tables."""
-    return Inputs(*(read_table(spark, folder, n) for n in TABLE_NAMES))

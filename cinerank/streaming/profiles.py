@@ -61,9 +61,12 @@ def upsert_profiles(spark: SparkSession, source: str, table_root: str, checkpoin
 
 def daily_facts(stream: DataFrame) -> DataFrame:
     """Per-day counts of distinct profile rows and distinct viewers, as a stream."""
-    row_key = F.to_json(F.struct(*[F.col(c) for c in PROFILE_COLUMNS]))
+    # Microseconds since 1970 keep the exact instant and don't depend on the session's time zone.
+    instant = F.unix_micros("updated_at")
+    row_key = F.to_json(F.struct(
+        *[instant.alias(c) if c == "updated_at" else F.col(c) for c in PROFILE_COLUMNS]))
     facts = stream.select(
-        F.to_date("updated_at").alias("day"),
+        F.date_from_unix_date(F.floor(instant / 86_400_000_000).cast("int")).alias("day"),
         F.explode(F.array(
             F.struct(F.lit("version").alias("kind"), row_key.alias("key")),
             F.struct(F.lit("viewer").alias("kind"), F.col("user_id").alias("key")))).alias("f"))

@@ -55,8 +55,8 @@ RATINGS = [
 _T = dt.datetime(2025, 1, 1, 12, 0, 0)
 PROFILES = [
     # user_id, favorite_movies, favorite_actors, average_watch_time, preferred_genres, updated_at
-    ("u_drama", "m99", "n1", 120, "Drama, Romance", _T),
-    ("u_hero", "m01", "n1", 150, "Action, Adventure, Fantasy", _T),
+    ("u_laughs", "m06", "n1", 97, "Comedy, Thriller", _T),
+    ("u_stage", "m99", "n1", 135, "Musical, Romance, Drama", _T),
     ("u_oov", "m04, m05", "n1", 130, "Sci-Fi, Western", _T),
     ("u_zero", "m99", "n1", 90, "Documentary", _T),
 ]
@@ -67,15 +67,16 @@ EXPECTED_VOCABULARY = ["Action", "Adventure", "Comedy", "Drama", "Fantasy", "Mus
 
 # k=4, n=6, ratio=0.5, min_rating=8.0: (user_id, position, arm, tconst, total_score)
 EXPECTED_RECOMMENDATIONS = [
-    ("u_drama", 1, "tailored", "m04", 0.98),
-    ("u_drama", 2, "tailored", "m05", 0.65),
-    ("u_drama", 3, "tailored", "m01", 0.13),
-    ("u_drama", 4, "diverse", "m06", 0.14),
-    ("u_drama", 5, "diverse", "m07", 0.13),
-    ("u_hero", 1, "tailored", "m02", 0.84),
-    ("u_hero", 2, "diverse", "m05", 0.14),
-    ("u_hero", 3, "diverse", "m06", 0.14),
-    ("u_hero", 4, "diverse", "m04", 0.13),
+    ("u_laughs", 1, "tailored", "m07", 0.49),
+    ("u_laughs", 2, "tailored", "m01", 0.13),
+    ("u_laughs", 3, "diverse", "m05", 0.15),
+    ("u_laughs", 4, "diverse", "m04", 0.13),
+    ("u_stage", 1, "tailored", "m04", 0.71),
+    ("u_stage", 2, "tailored", "m05", 0.55),
+    ("u_stage", 3, "tailored", "m07", 0.41),
+    ("u_stage", 4, "diverse", "m06", 0.16),
+    ("u_stage", 5, "diverse", "m01", 0.14),
+    ("u_stage", 6, "diverse", "m02", 0.13),
     ("u_oov", 1, "tailored", "m06", 0.78),
     ("u_oov", 2, "tailored", "m01", 0.13),
     ("u_oov", 3, "tailored", "m02", 0.13),

@@ -20,7 +20,12 @@ def test_round_trip_of_odd_text(spark, scratch):
     df = spark.createDataFrame(ODD_MOVIES, ddl("movies"))
     path = os.path.join(scratch, "movies")
     lines = write_table_csv(df.coalesce(1), path)
-    assert lines.count() >= len(ODD_MOVIES)
+    assert sorted(r.line for r in lines.collect()) == [
+        't1,movie,"a ""quoted"" b", outer spaces ,1999,\\N,"Action,Drama"',
+        't2,short,"line\nbreak",,,NA,tab\there',
+        't3,movie,"日本, 語","""",2001,  ,"Comedy, "',
+        't4,video,,x,2020,95.5,',
+    ]
     back = read_csv_table(spark, path, "movies", multiline=True)
     got = sorted(back.collect(), key=lambda r: r.tconst)
     # Empty text and the NA marker read back as missing; everything else, outer
