@@ -36,7 +36,8 @@ from cinerank.session import materialize
 THRESHOLD = 0.75
 #: With 24 bands of 3 hashes, a pair at the threshold misses all buckets with probability 2e-6.
 BANDS, BAND_HASHES = 24, 3
-HASHES = BANDS * BAND_HASHES
+#: Hashes of a signature; those beyond the bands only sharpen the comparison.
+HASHES = 144
 #: Signature hashes compared at a time, and the probability at which a pair is given up.
 BATCH = 12
 MISS_PROBABILITY = 1e-3
@@ -58,7 +59,7 @@ def minhash(shingles: np.ndarray) -> np.ndarray:
 def band_keys(signature: np.ndarray) -> np.ndarray:
     """One hash per band of a signature."""
     keys = np.arange(BANDS, dtype=np.uint64)
-    for part in signature.reshape(BANDS, BAND_HASHES).T:
+    for part in signature[:BANDS * BAND_HASHES].reshape(BANDS, BAND_HASHES).T:
         keys = mix(keys * np.uint64(0xD6E8FEB86659FD93) + part)
     return keys.view(np.int64)
 
