@@ -195,6 +195,23 @@ def train(encoded: DataFrame, totals: np.ndarray, states: int = STATES, rounds:
     return model
 
 
+def most_used(counts: DataFrame, most: int) -> list:
+    """The most used words, at most ``most`` of them.
+
+    Words are first counted by how often they are used, in steps of about one
+    percent, to find a lower limit that few enough of them reach. Sorting for
+    the top would send that many words from every task.
+    """
+    grade = F.floor(F.log2("uses") * 64)
+    limit = None
+    for row in sorted(counts.groupBy(grade.alias("grade")).count().collect(), reverse=True):
+        most -= row["count"]
+        if most < 0:
+            break
+        limit = row["grade"]
+    return [] if limit is None else counts.where(grade >= limit).collect()
+
+
 def score_texts(docs: DataFrame, training: Column, frequent_words: int = FREQUENT_WORDS,
                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log10 probability of every text, learnt from the rows where ``training`` is true.
@@ -223,7 +240,7 @@ def score_texts(docs: DataFrame, training: Column, frequent_words: int = FREQUEN
     counts = materialize(texts.where("training").select("text").mapInPandas(
         count_words, "word long, length int, uses long").groupBy("word").agg(
         F.min("length").alias("length"), F.sum("uses").alias("uses")))
-    frequent = counts.orderBy(F.desc("uses"), "word").limit(frequent_words).collect()
+    frequent = most_used(counts, frequent_words)
     vocabulary = Vocabulary(np.sort(np.array([row["word"] for row in frequent], dtype=np.int64).view(np.uint64)))
     uses = {row["word"]: row["uses"] for row in frequent}
     totals = np.zeros(vocabulary.symbols)
