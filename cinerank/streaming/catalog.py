@@ -3,14 +3,18 @@
 Each of the three inputs is read as a stream. A micro-batch of one input is
 appended to that input's landing table as its own folder, named by batch id
 and written with ``overwrite``, so a replayed batch replaces its own folder
-instead of adding rows twice. After each batch the catalog is rebuilt from the
-landing tables and written as a new version: the runtime median is global, so
-any new row can change every imputed value and a rebuild is the exact answer.
+instead of adding rows twice. The catalog is then rebuilt from the landing
+tables and written as a new version: the runtime median is global, so any new
+row can change every imputed value and a rebuild is the exact answer. A run over
+the rows at hand publishes once, when all inputs have landed; streams that keep
+running publish after each batch, one at a time.
 The final catalog equals the batch catalog over all rows received.
 """
 
 from __future__ import annotations
 
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cinerank.operators.catalog import build_catalog
@@ -28,6 +32,7 @@ class CatalogLanding:
         self.spark = spark
         self.root = root.rstrip("/")
         self.catalog = VersionedTable(spark, f"{self.root}/catalog")
+        self.publishing = Lock()
 
     def landing(self, name: str) -> str:
         return f"{self.root}/landing/{name}"
@@ -48,13 +53,15 @@ class CatalogLanding:
         return build_catalog(movies, akas, ratings)
 
     def publish(self) -> None:
-        version = (self.catalog.latest_version() or 0) + 1
-        self.rebuild().write.mode("overwrite").parquet(self.catalog.path(version))
+        """Write the catalog over all landed rows as the next version."""
+        with self.publishing:
+            version = (self.catalog.latest_version() or 0) + 1
+            self.rebuild().write.mode("overwrite").parquet(self.catalog.path(version))
 
 
 def refresh_catalog(spark: SparkSession, sources: dict[str, str], root: str, checkpoint_root: str,
                     files_per_batch: int | None = None, available_now: bool = True):
-    """Run one stream per input; each batch lands its rows and republishes the catalog."""
+    """Run one stream per input, land its rows and publish the catalog over them."""
     landing = CatalogLanding(spark, root)
     queries = []
     for name in INPUTS:
@@ -65,8 +72,12 @@ def refresh_catalog(spark: SparkSession, sources: dict[str, str], root: str, che
 
         def on_batch(batch: DataFrame, batch_id: int, name=name) -> None:
             landing.append(name, batch, batch_id)
-            landing.publish()
+            if not available_now:
+                landing.publish()
 
         writer = stream.writeStream.foreachBatch(on_batch)
         queries.append(_run(writer, f"{checkpoint_root.rstrip('/')}/{name}", available_now))
+    if available_now:
+        # Also without new rows: an earlier run may have stopped between landing and publishing.
+        landing.publish()
     return landing, queries

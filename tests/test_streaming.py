@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
+from cinerank import jobs
+from cinerank.operators.catalog import build_catalog
 from cinerank.operators.profiles import PROFILE_COLUMNS, profile_latest
 from cinerank.sources.tables import read_table
 from cinerank.streaming.profiles import daily_facts, daily_profile_updates, upsert_profiles
@@ -52,3 +56,38 @@ def test_daily_counts_stream_equals_batch_counts(spark, data_root, scratch):
                   F.countDistinct("user_id").alias("users")))
     assert _same(streamed, batch)
     assert daily_facts(profiles).columns == ["day", "versions", "users"]
+
+
+@pytest.fixture
+def restarted(spark, scratch):
+    """Gives the session a new checkpoint subfolder, as every new session gets one; tables lie beside it."""
+    before, output = spark.sparkContext.getCheckpointDir(), spark.conf.get("spark.cinerank.output.dir")
+    spark.conf.unset("spark.cinerank.output.dir")
+    yield lambda: spark.sparkContext.setCheckpointDir(os.path.join(scratch, "shared"))
+    spark.sparkContext.setCheckpointDir(before)
+    spark.conf.set("spark.cinerank.output.dir", output)
+
+
+def test_profile_jobs_go_on_after_a_restart(spark, data_root, scratch, restarted):
+    early, late = read_table(spark, os.path.join(data_root, "sf0.001"), "profiles").randomSplit([0.7, 0.3], seed=3)
+    folder = os.path.join(scratch, "films")
+    for part in (early, late):
+        part.write.mode("append").parquet(f"{folder}/profiles.parquet")
+        restarted()
+        received = read_table(spark, folder, "profiles")
+        assert _same(jobs.stream_profile_upsert(spark, folder).select(*PROFILE_COLUMNS),
+                     profile_latest(received).select(*PROFILE_COLUMNS))
+        versions = received.distinct().groupBy(F.to_date("updated_at").alias("day")).agg(F.count("*").alias("versions"))
+        assert _same(jobs.stream_profile_updates_per_day(spark, folder).select("day", "versions"), versions)
+
+
+def test_catalog_job_goes_on_after_a_restart(spark, data_root, scratch, restarted):
+    given, folder = os.path.join(data_root, "sf0.001"), os.path.join(scratch, "films")
+    halves = {name: read_table(spark, given, name).randomSplit([0.5, 0.5], seed=3)
+              for name in ("movies", "akas", "ratings")}
+    for half in (0, 1):
+        for name, parts in halves.items():
+            parts[half].write.mode("append").parquet(f"{folder}/{name}.parquet")
+        restarted()
+        assert _same(jobs.stream_catalog_refresh(spark, folder), build_catalog(
+            *[read_table(spark, folder, name) for name in ("movies", "akas", "ratings")]))
