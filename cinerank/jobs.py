@@ -478,34 +478,31 @@ def _stream_paths(spark, folder: str, job: str) -> tuple[str, str]:
 
 
 def stream_profile_upsert(spark, folder):
-    from cinerank.streaming.profiles import upsert_profiles
-    from cinerank.streaming.versioned import VersionedTable
+    from cinerank.streaming.profiles import profile_table, upsert_profiles
 
     root, ckpt = _stream_paths(spark, folder, "stream_profile_upsert")
     upsert_profiles(spark, _stream_source(folder, "profiles"), root, ckpt)
-    return _or_empty(VersionedTable(spark, root).read(), lambda: prof.profile_latest(
+    return _or_empty(profile_table(spark, root).read(), lambda: prof.profile_latest(
         _no_rows(spark, "profiles")).select(*prof.PROFILE_COLUMNS))
 
 
 def stream_profile_updates_per_day(spark, folder):
-    from cinerank.streaming.profiles import daily_facts, daily_profile_updates
-    from cinerank.streaming.versioned import VersionedTable
+    from cinerank.streaming.profiles import daily_facts, daily_profile_updates, daily_table
 
     root, ckpt = _stream_paths(spark, folder, "stream_profile_updates_per_day")
     daily_profile_updates(spark, _stream_source(folder, "profiles"), root, ckpt)
-    return _or_empty(VersionedTable(spark, root).read(),
+    return _or_empty(daily_table(spark, root).read(),
                      lambda: daily_facts(_no_rows(spark, "profiles")))
 
 
 def stream_recommend_refresh(spark, folder):
-    from cinerank.streaming.recommend import refresh_recommendations
-    from cinerank.streaming.versioned import VersionedTable
+    from cinerank.streaming.recommend import recommendation_table, refresh_recommendations
 
     root, ckpt = _stream_paths(spark, folder, "stream_recommend_refresh")
     catalog = materialize(_catalog(spark, folder))
     refresh_recommendations(spark, catalog, _stream_source(folder, "profiles"),
                             f"{root}/profiles", f"{root}/recommendations", ckpt)
-    return _or_empty(VersionedTable(spark, f"{root}/recommendations").read(), lambda: rec.recommend(
+    return _or_empty(recommendation_table(spark, f"{root}/recommendations").read(), lambda: rec.recommend(
         prof.profile_latest(_no_rows(spark, "profiles")), catalog, rec.BATCH_SETTINGS)
         .select(*rec.RESULT_COLUMNS))
 

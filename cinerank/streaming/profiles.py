@@ -1,10 +1,10 @@
 """Streaming jobs over arriving profile versions.
 
 ``upsert_profiles`` keeps a current-profile table keyed by user_id: each
-micro-batch is reduced to one version per viewer and merged into the stored
-snapshot, where only a strictly greater version replaces a stored one. Late,
-older versions and exact repeats therefore change nothing, and the final table
-equals the batch snapshot of all rows, however the rows were split.
+micro-batch is reduced to one version per viewer and stored, and a reader takes
+the greatest stored version of each viewer. Late, older versions and exact
+repeats therefore change nothing, and the final table equals the batch snapshot
+of all rows, however the rows were split.
 
 ``daily_profile_updates`` counts, per UTC day of ``updated_at``, distinct
 profile rows and distinct viewers. Both counts come from one stateful
@@ -23,9 +23,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.operators.profiles import PROFILE_COLUMNS, merge_profiles, profile_latest
+from cinerank.operators.profiles import PROFILE_COLUMNS, profile_latest
 from cinerank.sources.tables import bind_by_name, ddl
-from cinerank.streaming.versioned import VersionedTable
+from cinerank.streaming.versioned import ChangeTable, newest_rows
 
 
 def profile_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -45,15 +45,23 @@ def _run(query_writer, checkpoint: str, available_now: bool):
     return query
 
 
+def profile_table(spark: SparkSession, root: str) -> ChangeTable:
+    """The stored profile versions, read as one current profile per viewer."""
+    return ChangeTable(spark, root, lambda rows: profile_latest(rows.drop("v")).select(*PROFILE_COLUMNS))
+
+
+def daily_table(spark: SparkSession, root: str) -> ChangeTable:
+    """The stored daily counts, read as the newest row of each day."""
+    return ChangeTable(spark, root, newest_rows("day"))
+
+
 def upsert_profiles(spark: SparkSession, source: str, table_root: str, checkpoint: str,
                     files_per_batch: int | None = None, available_now: bool = True):
     """Start (and, with ``available_now``, finish) the profile upsert stream."""
-    table = VersionedTable(spark, table_root)
+    table = profile_table(spark, table_root)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        current = table.read_before_batch(batch_id)
-        merged = profile_latest(batch) if current is None else merge_profiles(current, batch)
-        table.write_for_batch(merged.select(*PROFILE_COLUMNS), batch_id)
+        table.write_for_batch(profile_latest(batch).select(*PROFILE_COLUMNS), batch_id)
 
     writer = profile_stream(spark, source, files_per_batch).writeStream.foreachBatch(upsert)
     return _run(writer, checkpoint, available_now)
@@ -79,14 +87,10 @@ def daily_facts(stream: DataFrame) -> DataFrame:
 def daily_profile_updates(spark: SparkSession, source: str, table_root: str, checkpoint: str,
                           files_per_batch: int | None = None, available_now: bool = True):
     """Start the daily-counts stream; changed days replace their stored row."""
-    table = VersionedTable(spark, table_root)
+    table = daily_table(spark, table_root)
 
     def update_days(batch: DataFrame, batch_id: int) -> None:
-        current = table.read_before_batch(batch_id)
-        changed = batch.select("day", "versions", "users")
-        if current is not None:
-            changed = current.join(changed.select("day"), "day", "left_anti").unionByName(changed)
-        table.write_for_batch(changed, batch_id)
+        table.write_for_batch(batch.select("day", "versions", "users"), batch_id)
 
     counts = daily_facts(profile_stream(spark, source, files_per_batch))
     writer = counts.writeStream.outputMode("update").foreachBatch(update_days)

@@ -1,10 +1,10 @@
 """Refresh viewers' recommendations as new profile versions arrive.
 
 The catalog is built once, outside the stream, and its lineage cut. For each
-micro-batch: the batch's versions are merged into a profile snapshot (only
-newer versions win, so a late older version changes nothing); every viewer in
-the batch is recommended afresh from its current snapshot row; and the
-recommendations table replaces those viewers' rows as a whole. Viewer results
+micro-batch, every viewer in it is recommended afresh from its greatest profile
+version so far (a late older version changes nothing), and the new list replaces
+the viewer's old one as a whole. Only these viewers' rows are written; a viewer
+for whom no film is left gets one row without a film, which readers drop. Viewer results
 depend on the catalog only, never on which other viewers are present, so the
 final table equals the all-viewers batch run.
 
@@ -20,8 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from cinerank.operators.profiles import PROFILE_COLUMNS, merge_profiles, profile_latest
 from cinerank.plans.recommend import BATCH_SETTINGS, RESULT_COLUMNS, Settings, recommend
 from cinerank.session import materialize
-from cinerank.streaming.profiles import _run, profile_stream
-from cinerank.streaming.versioned import VersionedTable
+from cinerank.streaming.profiles import _run, profile_stream, profile_table
+from cinerank.streaming.versioned import ChangeTable, newest_rows
+
+
+def recommendation_table(spark: SparkSession, root: str) -> ChangeTable:
+    """The stored lists, read as the newest list of each viewer."""
+    newest = newest_rows("user_id")
+    return ChangeTable(spark, root, lambda rows: newest(rows).where("tconst IS NOT NULL"))
 
 
 def refresh_recommendations(spark: SparkSession, catalog: DataFrame, source: str,
@@ -29,19 +35,17 @@ def refresh_recommendations(spark: SparkSession, catalog: DataFrame, source: str
                             settings: Settings = BATCH_SETTINGS,
                             files_per_batch: int | None = None, available_now: bool = True):
     """Start the refresh stream against a fixed, already materialised catalog."""
-    profiles_table = VersionedTable(spark, profile_root)
-    recs_table = VersionedTable(spark, recs_root)
+    profiles = profile_table(spark, profile_root)
+    lists = recommendation_table(spark, recs_root)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        current = profiles_table.read_before_batch(batch_id)
-        merged = profile_latest(batch) if current is None else merge_profiles(current, batch)
-        merged = materialize(merged.select(*PROFILE_COLUMNS))
-        touched = batch.select("user_id").distinct()
-        fresh = recommend(merged.join(touched, "user_id", "left_semi"), catalog, settings)
-        old = recs_table.read_before_batch(batch_id)
-        table = fresh if old is None else old.join(touched, "user_id", "left_anti").unionByName(fresh)
-        recs_table.write_for_batch(materialize(table.select(*RESULT_COLUMNS)), batch_id)
-        profiles_table.write_for_batch(merged, batch_id)
+        arrived = materialize(profile_latest(batch).select(*PROFILE_COLUMNS))
+        touched, stored = arrived.select("user_id"), profiles.read(batch_id)
+        current = arrived if stored is None else materialize(
+            merge_profiles(stored.join(touched, "user_id", "left_semi"), arrived))
+        fresh = touched.join(recommend(current, catalog, settings), "user_id", "left")
+        lists.write_for_batch(fresh.select(*RESULT_COLUMNS), batch_id)
+        profiles.write_for_batch(arrived, batch_id)
 
     writer = profile_stream(spark, source, files_per_batch).writeStream.foreachBatch(refresh)
     return _run(writer, checkpoint, available_now)

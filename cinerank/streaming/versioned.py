@@ -1,7 +1,7 @@
 """Versioned Parquet tables for exactly-once stream sinks.
 
-A stream batch with id ``b`` reads the newest committed version written by an
-earlier batch (version <= b) and writes version ``b + 1`` with ``overwrite``.
+A stream batch with id ``b`` reads what earlier batches committed (versions up to
+``b``) and writes version ``b + 1`` with ``overwrite``.
 A batch replayed after a failure therefore starts from the same state and
 rewrites the same version, so no row is lost or applied twice. A version
 counts as committed once Spark's ``_SUCCESS`` marker is present.
@@ -13,8 +13,10 @@ folders and cluster storage.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 _VERSION = re.compile(r"^v=(\d+)$")
 
@@ -57,9 +59,55 @@ class VersionedTable:
         v = self.latest_version() if version is None else version
         return None if v is None else self.spark.read.parquet(self.path(v))
 
-    def read_before_batch(self, batch_id: int) -> DataFrame | None:
-        v = self.latest_version(at_most=batch_id)
-        return None if v is None else self.spark.read.parquet(self.path(v))
 
-    def write_for_batch(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(self.path(batch_id + 1))
+class ChangeTable(VersionedTable):
+    """A table stored as the rows each batch changed.
+
+    ``fold`` turns the rows of several versions, numbered in the column ``v``,
+    into the current rows. Every ``full_every``-th version holds the whole table,
+    so a reader never needs more than that many versions, and a batch rewrites
+    stored rows only then. Versions that this object wrote are removed once two
+    later full ones exist; those of earlier runs stay.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, fold: Callable[[DataFrame], DataFrame],
+                 full_every: int = 20):
+        super().__init__(spark, root)
+        self.fold = fold
+        self.full_every = full_every
+        self.written: set[int] = set()
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        """The current rows, or those as of a version."""
+        usable = [v for v in self.versions() if version is None or v <= version]
+        if not usable:
+            return None
+        full = max((v for v in usable if v % self.full_every == 0), default=0)
+        paths = [self.path(v) for v in usable if v >= full]
+        return self.fold(self.spark.read.option("basePath", self.root).parquet(*paths))
+
+    def write_for_batch(self, changes: DataFrame, batch_id: int) -> None:
+        version = batch_id + 1
+        if version % self.full_every == 0:
+            before = self.read(batch_id)
+            changes = changes.withColumn("v", F.lit(1))
+            changes = self.fold(
+                changes if before is None else before.withColumn("v", F.lit(0)).unionByName(changes))
+        changes.write.mode("overwrite").parquet(self.path(version))
+        self.written.add(version)
+        if version % self.full_every == 0:
+            self._remove_before(version - self.full_every)
+
+    def _remove_before(self, version: int) -> None:
+        fs, jvm = self._fs()
+        for old in [v for v in self.written if v < version]:
+            fs.delete(jvm.org.apache.hadoop.fs.Path(self.path(old)), True)
+            self.written.remove(old)
+
+
+def newest_rows(key: str) -> Callable[[DataFrame], DataFrame]:
+    """A fold that keeps, per key, the rows of the last version that has any."""
+    def fold(rows: DataFrame) -> DataFrame:
+        newest = F.max("v").over(Window.partitionBy(key))
+        return rows.withColumn("newest", newest).where("v = newest").drop("v", "newest")
+    return fold

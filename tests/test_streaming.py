@@ -9,9 +9,12 @@ import pytest
 from cinerank import jobs
 from cinerank.operators.catalog import build_catalog
 from cinerank.operators.profiles import PROFILE_COLUMNS, profile_latest
+from cinerank.plans.recommend import BATCH_SETTINGS, recommend
 from cinerank.sources.tables import read_table
-from cinerank.streaming.profiles import daily_facts, daily_profile_updates, upsert_profiles
-from cinerank.streaming.versioned import VersionedTable
+from cinerank.streaming.profiles import (
+    daily_facts, daily_profile_updates, daily_table, profile_table, upsert_profiles,
+)
+from cinerank.streaming.versioned import ChangeTable, newest_rows
 
 from pyspark.sql import functions as F
 
@@ -32,7 +35,7 @@ def test_upsert_stream_equals_latest_profiles(spark, data_root, scratch):
     profiles, source = _split_profiles(spark, data_root, scratch)
     root = os.path.join(scratch, "profiles-table")
     upsert_profiles(spark, source, root, os.path.join(scratch, "ckpt"), files_per_batch=1)
-    streamed = VersionedTable(spark, root).read().select(*PROFILE_COLUMNS)
+    streamed = profile_table(spark, root).read().select(*PROFILE_COLUMNS)
     assert _same(streamed, profile_latest(profiles).select(*PROFILE_COLUMNS))
 
 
@@ -41,16 +44,16 @@ def test_upsert_stream_resumes_without_reprocessing(spark, data_root, scratch):
     root = os.path.join(scratch, "profiles-table")
     ckpt = os.path.join(scratch, "ckpt")
     upsert_profiles(spark, source, root, ckpt, files_per_batch=2)
-    first = VersionedTable(spark, root).read()
+    first = profile_table(spark, root).read()
     upsert_profiles(spark, source, root, ckpt, files_per_batch=2)
-    assert _same(VersionedTable(spark, root).read(), first)
+    assert _same(profile_table(spark, root).read(), first)
 
 
 def test_daily_counts_stream_equals_batch_counts(spark, data_root, scratch):
     profiles, source = _split_profiles(spark, data_root, scratch)
     root = os.path.join(scratch, "daily")
     daily_profile_updates(spark, source, root, os.path.join(scratch, "ckpt"), files_per_batch=1)
-    streamed = VersionedTable(spark, root).read().select("day", "versions", "users")
+    streamed = daily_table(spark, root).read().select("day", "versions", "users")
     batch = (profiles.distinct().groupBy(F.to_date("updated_at").alias("day"))
              .agg(F.count(F.lit(1)).alias("versions"),
                   F.countDistinct("user_id").alias("users")))
@@ -58,6 +61,19 @@ def test_daily_counts_stream_equals_batch_counts(spark, data_root, scratch):
     assert daily_facts(profiles).columns == ["day", "versions", "users"]
 
 
+def test_changes_replace_rows_by_key_and_old_versions_go(spark, scratch):
+    table = ChangeTable(spark, os.path.join(scratch, "changes"), newest_rows("k"), full_every=2)
+    batches = [[("a", 1), ("b", 1)], [("a", 2), ("a", 3)], [("c", 4)], [("b", 5)], [("a", 6)]]
+    expected = [[("a", 1), ("b", 1)], [("a", 2), ("a", 3), ("b", 1)], [("a", 2), ("a", 3), ("b", 1), ("c", 4)],
+                [("a", 2), ("a", 3), ("b", 5), ("c", 4)], [("a", 6), ("b", 5), ("c", 4)]]
+    for batch_id, (rows, want) in enumerate(zip(batches, expected)):
+        for _ in range(2):  # the second time as after a failure
+            table.write_for_batch(spark.createDataFrame(rows, "k string, n int"), batch_id)
+            assert sorted(map(tuple, table.read().collect())) == want
+    assert table.versions() == [2, 3, 4, 5]
+    assert spark.read.parquet(table.path(5)).count() == 1
+
+
 @pytest.fixture
 def restarted(spark, scratch):
     """Gives the session a new checkpoint subfolder, as every new session gets one; tables lie beside it."""
@@ -91,3 +107,15 @@ def test_catalog_job_goes_on_after_a_restart(spark, data_root, scratch, restarte
         restarted()
         assert _same(jobs.stream_catalog_refresh(spark, folder), build_catalog(
             *[read_table(spark, folder, name) for name in ("movies", "akas", "ratings")]))
+
+
+def test_recommendation_job_goes_on_after_a_restart(spark, data_root, scratch, restarted):
+    given, folder = os.path.join(data_root, "sf0.001"), os.path.join(scratch, "films")
+    for name in ("movies", "akas", "ratings"):
+        read_table(spark, given, name).write.parquet(f"{folder}/{name}.parquet")
+    for part in read_table(spark, given, "profiles").randomSplit([0.7, 0.3], seed=3):
+        part.write.mode("append").parquet(f"{folder}/profiles.parquet")
+        restarted()
+        streamed = jobs.stream_recommend_refresh(spark, folder)
+    catalog = build_catalog(*[read_table(spark, folder, name) for name in ("movies", "akas", "ratings")])
+    assert _same(streamed, recommend(profile_latest(read_table(spark, folder, "profiles")), catalog, BATCH_SETTINGS))
