@@ -23,7 +23,7 @@ from cinerank.operators import profiles as prof
 from cinerank.operators.neighbours import (
     DEFAULT_K, approx_signature_pool, catalog_items, signature_pool, viewer_pool,
 )
-from cinerank.plans import quality, reports, viewing
+from cinerank.plans import evaluation, quality, reports, viewing
 from cinerank.plans import recommend as rec
 from cinerank.plans.batch import run_batch
 from cinerank.session import materialize, table_path
@@ -236,7 +236,8 @@ def diverse_top_n(spark, folder):
 
 
 def disjoint_item_counts(spark, folder):
-    return reports.disjoint_item_counts(_latest(spark, folder), _catalog(spark, folder), 8.0)
+    catalog, latest = _materialized(spark, folder)
+    return reports.disjoint_item_counts(latest, catalog, 8.0)
 
 
 def favorite_recall_in_pool(spark, folder):
@@ -327,6 +328,18 @@ def also_viewed(spark, folder):
     return viewing.also_viewed(_catalog(spark, folder), _t(spark, folder, "views"))
 
 
+def heldout_hits(spark, folder):
+    """Per viewer, how many recommended films were viewed after the cutoff."""
+    return evaluation.heldout_hits(_t(spark, folder, "profiles"), _t(spark, folder, "views"),
+                                   materialize(_catalog(spark, folder)))
+
+
+def compare_settings(spark, folder):
+    """The hit rate of several minimum ratings and shares of diverse films."""
+    return evaluation.compare_settings(_t(spark, folder, "profiles"), _t(spark, folder, "views"),
+                                       materialize(_catalog(spark, folder)))
+
+
 # ---------------------------------------------------------------- reports
 
 def catalog_genre_counts(spark, folder):

@@ -32,6 +32,11 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
         for c in df.columns]))
     pairs = df.select(cells.alias("cell")).select("cell.*")
     per_value = pairs.groupBy("column_name", "is_text", "value").agg(F.count(F.lit(1)).alias("n"))
+    # One count of zero per column, so that an empty table has its rows too.
+    none = df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in df.columns])).alias("column_name")).select(
+        "column_name", F.lit(False).alias("is_text"), F.lit(None).cast("string").alias("value"),
+        F.lit(0).cast("long").alias("n"))
+    per_value = per_value.unionByName(none)
     stripped = strip_ws(F.col("value"))
     per_column = per_value.groupBy("column_name").agg(
         F.sum("n").alias("rows"),

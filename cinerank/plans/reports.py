@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cinerank.functions.scoring import rating_value
 from cinerank.functions.text import nonempty_token_set, nonempty_tokens, split_tokens, token_set
 from cinerank.operators.features import item_genre_signatures, vocabulary_labels
+from cinerank.operators.joins import hot_key_join
 from cinerank.operators.neighbours import catalog_items, signature_pool
 
 RATING_THRESHOLDS = [float(t) for t in range(0, 11)]
@@ -172,7 +173,8 @@ def disjoint_item_counts(latest: DataFrame, catalog: DataFrame, min_rating: floa
 
     Counted per genre signature: the films overlapping a viewer signature come
     from an equi-join on shared labels, and disjoint = all - overlapping.
-    Favourites are subtracted per viewer through a join on the film id.
+    Favourites are subtracted per viewer through a join on the film id. Very
+    common favourites and signatures are split over several tasks.
     """
     films = (catalog.groupBy("tconst").agg(
         F.first(F.sort_array(F.array_distinct("genres_list"))).alias("G"),
@@ -183,20 +185,19 @@ def disjoint_item_counts(latest: DataFrame, catalog: DataFrame, min_rating: floa
 
     viewers = latest.select("user_id", token_set("preferred_genres").alias("tokens"))
     vocab = vocabulary_labels(catalog)
-    sig_of_viewer = viewers.select("user_id", "tokens")
-    u_sigs = sig_of_viewer.select(F.col("tokens").alias("U")).distinct()
+    u_sigs = viewers.select(F.col("tokens").alias("U")).distinct()
     u_labels = u_sigs.select("U", F.explode("U").alias("label")).join(vocab, "label", "left_semi")
     g_labels = per_sig.select("G", "films", "ok_films", F.explode("G").alias("label"))
     overlap_pairs = u_labels.join(g_labels, "label").select("U", "G", "films", "ok_films").distinct()
     overlap = overlap_pairs.groupBy("U").agg(F.sum("films").alias("ov"), F.sum("ok_films").alias("ov_ok"))
 
-    fav = (latest.select("user_id", F.explode(nonempty_token_set("favorite_movies")).alias("tconst"))
-           .join(films.where(F.col("ok") == 1).select("tconst", "G"), "tconst")
-           .join(viewers, "user_id")
+    named = latest.select("user_id", token_set("preferred_genres").alias("tokens"),
+                          F.explode(nonempty_token_set("favorite_movies")).alias("tconst"))
+    fav = (hot_key_join(named, films.where(F.col("ok") == 1).select("tconst", "G"), ["tconst"], "user_id")
            .where(~F.arrays_overlap(F.col("G"), F.col("tokens")))
            .groupBy("user_id").agg(F.count(F.lit(1)).alias("fav_ok")))
 
-    result = (sig_of_viewer.join(overlap, sig_of_viewer["tokens"] == overlap["U"], "left")
+    result = (hot_key_join(viewers, overlap.withColumnRenamed("U", "tokens"), ["tokens"], "user_id", how="left")
               .join(fav, "user_id", "left"))
     return result.select(
         "user_id",
@@ -210,13 +211,14 @@ def favorite_recall_in_pool(latest: DataFrame, catalog: DataFrame, viewers: Data
     """Per viewer, catalog favourites found by its k-nearest pool, and the recall.
 
     Membership is checked against the per-signature pool on (signature, film),
-    so the viewers x k pool is never expanded.
+    so the viewers x k pool is never expanded. Very common favourites are split
+    over several tasks.
     """
     films = catalog.select("tconst").distinct()
-    favs = (viewers.select("user_id", "U", F.explode("favorites").alias("tconst"))
-            .join(films, "tconst", "left_semi"))
+    favs = hot_key_join(viewers.select("user_id", "U", F.explode("favorites").alias("tconst")),
+                        films, ["tconst"], "user_id")
     pool = signature_pool(viewers, catalog_items(catalog), k).select("U", "tconst").distinct()
-    found = favs.join(pool.withColumn("in_pool", F.lit(1)), ["U", "tconst"], "left")
+    found = hot_key_join(favs, pool.withColumn("in_pool", F.lit(1)), ["U", "tconst"], "user_id", how="left")
     per_user = found.groupBy("user_id").agg(F.count(F.lit(1)).alias("favorites_in_catalog"),
                                             F.count("in_pool").alias("favorites_in_pool"))
     return per_user.select("user_id", "favorites_in_catalog", "favorites_in_pool",
@@ -224,11 +226,11 @@ def favorite_recall_in_pool(latest: DataFrame, catalog: DataFrame, viewers: Data
 
 
 def item_exposure(recs: DataFrame) -> DataFrame:
-    per = recs.select("tconst", "arm", "user_id").distinct()
-    return per.groupBy("tconst").agg(
-        F.count_distinct(F.when(F.col("arm") == "tailored", F.col("user_id"))).alias("tailored_users"),
-        F.count_distinct(F.when(F.col("arm") == "diverse", F.col("user_id"))).alias("diverse_users"),
-        F.count_distinct("user_id").alias("users"))
+    """How many viewers' lists hold each film. A list names a film once, so rows are viewers."""
+    return recs.groupBy("tconst").agg(
+        F.count_if(F.col("arm") == "tailored").alias("tailored_users"),
+        F.count_if(F.col("arm") == "diverse").alias("diverse_users"),
+        F.count(F.lit(1)).alias("users"))
 
 
 def short_lists(recs: DataFrame, latest: DataFrame, n: int = 10) -> DataFrame:

@@ -48,3 +48,16 @@ def test_top_favorites_reach_the_hundredth_count(spark, folder):
     for row in near:
         assert exact[row["tconst"]] >= lowest - slack
         assert abs(row["users"] - exact[row["tconst"]]) <= slack
+
+
+def test_pool_rows_are_as_near_as_the_exact_ones(spark, folder):
+    exact = jobs.knn_pool(spark, folder).groupBy("user_id").agg(
+        F.count("*").alias("k"), F.min("similarity").alias("last"))
+    near = jobs.approx_knn_pool(spark, folder).groupBy("user_id").agg(
+        F.count("*").alias("rows"), F.count_distinct("pool_rank").alias("ranks"), F.max("pool_rank").alias("top"),
+        F.min("similarity").alias("near_last"))
+    both = exact.join(near, "user_id", "full")
+    assert both.count() > 0
+    right = (F.col("rows") == F.col("k")) & (F.col("ranks") == F.col("k")) & (F.col("top") == F.col("k")) & (
+        F.col("near_last") >= F.col("last") - 1e-9)
+    assert both.where(~F.coalesce(right, F.lit(False))).count() == 0
