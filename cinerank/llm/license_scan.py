@@ -1,11 +1,16 @@
-"""License scan: an exact set-similarity join of text lines with license statements.
+"""License scan: an exact set-similarity join of runs of words with license statements.
 
-A line matches a statement when it holds at least a given share of the
-statement's distinct words. Words are ordered by how many documents use them,
-rarest first. A line that reaches the threshold must hold one of the first few
-words of the statement in that order (prefix filter), have enough words
-(length filter) and have enough of them left after the first common word
-(positional filter), so only a few lines are compared in full.
+A text matches a statement when a run of its consecutive words, half as long
+again as the statement, holds at least a given share of the statement's
+distinct words. Line breaks and punctuation do not count, so it does not matter
+how a license file is wrapped.
+
+Texts are cut into overlapping blocks, so that every run lies whole in one of
+them. Words are ordered by how many documents use them, rarest first. A block
+with a match must hold one of the first few words of the statement in that
+order (prefix filter), have enough words (length filter) and have enough of
+them left after the first common word (positional filter), so the runs of only
+a few blocks are compared in full.
 
 The statements are a fixed short list, which bounds everything that is sent to
 all tasks. License names that are plain phrases are also located word by word.
@@ -60,6 +65,10 @@ PHRASES: dict[str, str] = {
     "all rights reserved": "reserved",
 }
 
+#: Words of a run for each word of a statement. The room is for words put in between, as in
+#: "released under the terms of the MIT license".
+RUN_LENGTH = 1.5
+
 #: Characters of a word: digits, letters A-Z and everything outside ASCII.
 LETTERS = r"0-9A-Za-z\x{80}-\x{10FFFF}"
 
@@ -103,16 +112,15 @@ def phrase_places(docs: DataFrame, phrases: Mapping[str, str] = PHRASES) -> Data
 
 def statement_matches(docs: DataFrame, threshold: float = 0.9,
                       statements: Mapping[str, Sequence[str]] = STATEMENTS) -> DataFrame:
-    """Every line of ``text`` that holds at least ``threshold`` of a statement's distinct words.
+    """The statements of which a run of words in ``text`` holds at least ``threshold`` of the distinct words.
 
-    Returns ``id``, ``line`` (from 0), ``label`` and ``containment`` (the
-    share of the statement's words that the line holds), one row per line and
-    label.
+    Returns ``id``, ``label`` and ``containment`` (the largest share of a
+    statement's words that one run holds), one row per id and label.
     """
     spark = docs.sparkSession
-    sets = [(label, sorted(set(re.findall(r"[0-9a-z]+", text.lower()))))
-            for label, texts in statements.items() for text in texts]
-    vocabulary = sorted({word for _, own in sets for word in own})
+    spelled = [(label, re.findall(r"[0-9a-z]+", text.lower())) for label, texts in statements.items() for text in texts]
+    sets = [(label, sorted(set(every)), math.ceil(RUN_LENGTH * len(every))) for label, every in spelled]
+    vocabulary = sorted({word for _, own, _ in sets for word in own})
     used = F.array_intersect(words(F.col("text")), F.lit(vocabulary))
     # At most one row for each word of the statements comes back.
     uses = {row["word"]: row["count"] for row in
@@ -120,28 +128,35 @@ def statement_matches(docs: DataFrame, threshold: float = 0.9,
     order = sorted(vocabulary, key=lambda word: (uses.get(word, 0), word))
 
     index = []
-    for number, (label, own) in enumerate(sets):
+    for label, own, run in sets:
         ordered, required = sorted(own, key=order.index), math.ceil(threshold * len(own))
-        index += [(word, number, label, ordered, required, len(own) - place)
+        index += [(word, label, ordered, required, len(own) - place, run)
                   for place, word in enumerate(ordered[:len(own) - required + 1])]
     prefixes = spark.createDataFrame(
-        index, "word string, statement int, label string, statement_words array<string>, required int, left int")
-
-    lines = (
-        docs.select("id", F.posexplode(F.split("text", "\n", -1)).alias("line", "content"))
-        .withColumn("own", F.array_intersect(F.lit(order), words(F.col("content"))))
-        .where(F.arrays_overlap("own", F.lit(sorted({row[0] for row in index}))))
+        index, "word string, label string, statement_words array<string>, required int, left int, run int")
+
+    rare, longest = F.lit(sorted({row[0] for row in index})), max(run for *_, run in sets)
+    block = F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)), F.lit(longest)),
+        lambda start: F.slice("words", start, 2 * longest - 1))
+    blocks = (
+        docs.select("id", F.array_remove(F.split(F.lower("text"), f"[^{LETTERS}]+"), "").alias("words"))
+        .where(F.arrays_overlap("words", rare))
+        .select("id", F.explode(block).alias("block")).where(F.arrays_overlap("block", rare))
+        .withColumn("own", F.array_intersect(F.lit(order), F.col("block")))
     )
-    candidates = lines.select("id", "line", "own", F.explode("own").alias("word")).join(
+    candidates = blocks.select("id", "block", "own", F.explode("own").alias("word")).join(
         F.broadcast(prefixes), "word")
     own_left = F.size("own") - F.array_position("own", F.col("word")) + 1
     long_enough = F.size("own") >= F.col("required")
     enough_left = F.least(own_left, F.col("left")) >= F.col("required")
-    common = F.size(F.array_intersect("own", "statement_words"))
+    common = lambda held: F.size(F.array_intersect(held, F.col("statement_words")))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("block") - F.col("run") + 1, F.lit(1)))
+    most = F.array_max(F.transform(starts, lambda start: common(F.slice("block", start, F.col("run")))))
     return (
-        candidates.where(long_enough & enough_left)
-        .withColumn("common", common).where(F.col("common") >= F.col("required"))
-        .groupBy("id", "line", "label")
+        candidates.where(long_enough & enough_left).where(common(F.col("own")) >= F.col("required"))
+        .withColumn("common", most).where(F.col("common") >= F.col("required"))
+        .groupBy("id", "label")
         .agg(F.max(F.col("common") / F.size("statement_words")).alias("containment"))
     )
 
@@ -153,7 +168,7 @@ def scan_licenses(docs: DataFrame, threshold: float = 0.9, id_col: str = "doc_id
     Returns one row per input row: the id, the columns of ``phrase_places``
     (``base_labels`` comma-joined), ``labels`` (both kinds, sorted and
     comma-joined) and ``score``: 1 where a phrase stands, else the largest
-    share of a statement's words found in one line, 0 without a match.
+    share of a statement's words found in one run of words, 0 without a match.
 
     Missing and empty texts have no words and no labels (an empty string).
     Rows that repeat an id share the labels found under it. Other columns are

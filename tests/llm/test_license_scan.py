@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import re
+import textwrap
 
 from corpus import by_id, documents
 
@@ -15,6 +17,7 @@ TEXTS = [
     "Released under the BSD License", "Licensed under CC BY-SA 4.0", "K ccby",
     "permission is hereby granted free of charge to any person obtaining a copy of this software and documentation files",
     "word " * 60_000 + "cc by " + "word " * 10,
+    "Released under the terms of the MIT License", "mit " * 30 + "x " * 70 + "released under the\n# mit\n# license",
 ]
 
 
@@ -26,12 +29,12 @@ def places(text):
 
 
 def contained(text, threshold=0.9):
-    out = set()
+    out, words = set(), re.findall(r"[0-9a-z\u0080-\U0010ffff]+", (text or "").lower())
     for label, statements in STATEMENTS.items():
-        for own in (set(re.findall("[0-9a-z]+", s.lower())) for s in statements):
-            for line in (text or "").lower().split("\n"):
-                if len(own & set(re.findall(r"[0-9a-z\u0080-\U0010ffff]+", line))) >= threshold * len(own):
-                    out.add(label)
+        for every in (re.findall("[0-9a-z]+", s.lower()) for s in statements):
+            own, run = set(every), math.ceil(1.5 * len(every))
+            if any(len(own & set(words[i:i + run])) >= threshold * len(own) for i in range(len(words))):
+                out.add(label)
     return out
 
 
@@ -48,6 +51,22 @@ def test_phrases_and_statements(spark):
     assert any(contained(text) - {label for _, label in places(text)[1]} for text in TEXTS)
 
 
+def test_statements_match_however_they_are_wrapped(spark):
+    statements = [(label, text) for label, texts in STATEMENTS.items() for text in texts]
+    wrapped = [textwrap.fill(text, width, initial_indent=" * ", subsequent_indent=" * ")
+               for _, text in statements for width in (20, 40, 72)]
+    before = ["x " * n for n in range(len(wrapped))]
+    rows = by_id(scan_licenses(documents(spark, [a + b for a, b in zip(before, wrapped)])))
+    for i in range(len(wrapped)):
+        assert statements[i // 3][0] in rows[i]["labels"].split(","), wrapped[i]
+
+
+def test_scattered_words_are_no_statement(spark):
+    text = "The album was released in May. " + "It sold well. " * 9 + "Under a license, students of MIT played it."
+    row = scan_licenses(documents(spark, [text])).first()
+    assert (row.labels, row.score) == ("", 0)
+
+
 def test_empty_table_and_clashing_columns(spark):
     docs = documents(spark, ["all rights reserved"])
     assert scan_licenses(docs.limit(0)).collect() == []
