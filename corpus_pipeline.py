@@ -7,7 +7,8 @@ with the same columns; the last one returns the sequences. The stages:
 2. lines that many documents share are cut out;
 3. one document of each group of near duplicates stays;
 4. sources are mixed to their target weights, which drops or repeats documents;
-5. the mix is packed into sequences of the permitted lengths.
+5. the mix is packed into sequences of the permitted lengths. Each row is a piece
+   of a sequence with its text, as the stages before have left it.
 
 Missing texts count as empty. An empty text scores like a text without
 evidence, is no duplicate of anything, and has no words to mix. Ids are unique
@@ -53,7 +54,7 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Training sequences made of the mix."""
-    return pack_documents(docs)
+    return pack_documents(docs, with_text=True)
 
 
 STAGES = [

@@ -48,6 +48,8 @@ def test_each_stage_takes_effect(stages):
     assert ids(mixed) <= ids(unique) and mixed.groupBy("doc_id").count().where("count > 3").count() == 0
     words = sum(len(r.text.split()) for r in mixed.select("text").collect())
     assert packed.groupBy().sum("length").first()[0] == words
+    assert sorted(r.text for r in packed.collect()) == sorted(r.text for r in mixed.collect())
+    assert all(len(r.text.split()) == r.length for r in packed.collect())
 
 
 def test_run_and_empty_table(spark, stages):

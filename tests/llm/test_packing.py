@@ -47,6 +47,19 @@ def test_documents_are_cut_packed_and_complete(spark):
         map(str, rows))
 
 
+def test_pieces_carry_their_text(spark):
+    texts = [None, "", " \n", "a", "\n a  b\tc d\ne \n", "é " * 9, "w" * 9, "x y\n" * 20_000]
+    docs = documents(spark, texts)
+    other = docs.where("doc_id = 4").selectExpr("doc_id", "'f g h i' as text", "lang", "source", "n_chars")
+    nameless = docs.where("doc_id = 5").selectExpr("cast(null as long) as doc_id", "text", "lang", "source", "n_chars")
+    rows = pack_documents(docs.union(other).union(nameless), (2, 4), with_text=True).collect()
+    assert all(len(r.text.split()) == r.length for r in rows)
+    joined = lambda i: "".join(r.text for r in sorted(rows, key=lambda r: r.piece) if r.doc_id == i)
+    assert {i: joined(i) for i in range(8) if i != 4} == {i: t or "" for i, t in enumerate(texts) if i != 4}
+    assert sorted(r.text for r in rows if r.doc_id == 4) == ["\n a  b\tc d", "\ne \n", "f g h i"]
+    assert joined(None) == texts[5]
+
+
 def test_odd_rows(spark):
     docs = documents(spark, [None, "", "a b"])
     rows = {r.doc_id: (r.length, r.capacity) for r in pack_documents(docs).collect()}
