@@ -12,6 +12,8 @@ the corpus would find them, but nearly all suffixes can be ruled out first:
    of repeated passages. Their suffixes are sorted. Two suffixes are compared
    by their longest common extension, found by binary search over prefix
    hashes. Suffixes that agree on LENGTH bytes are compared byte by byte.
+   An anchor that stands in very many runs would make one task grow with the
+   corpus. Its strings are dealt out one by one, by their own bytes.
 
 All suffixes of a group are compared with one of them at once and split by the
 result, which takes the same logarithmic comparisons as merging sorted halves
@@ -21,6 +23,8 @@ but works on whole arrays.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from hashlib import md5
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -32,8 +36,10 @@ from cinerank.session import materialize
 
 LENGTH = 100
 GRAM = 32
-#: Runs that one call sorts, about.
+#: Runs that one call sorts, about; anchors with more are split up.
 SHARD_RUNS = 20_000
+#: Strings of busy anchors that a task remembers at a time.
+SEEN_STRINGS = 100_000
 
 
 def sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -144,9 +150,16 @@ def sort_suffixes(data: np.ndarray, suffixes: np.ndarray, length: int) -> tuple[
 
 
 def repeated_strings(length: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """The strings of runs that occur in an earlier run or earlier in the same one, as places."""
+    """The strings of runs that occur in an earlier run or earlier in the same one, as places.
+
+    A row without content is a single string that is known to be a repeat.
+    """
     def find(runs: pd.DataFrame) -> pd.DataFrame:
-        runs = runs.sort_values(["id", "start"], kind="stable")
+        listed = runs["content"].str.len() == 0
+        known = pd.DataFrame({"id": runs["id"], "place": runs["start"].to_numpy() << 32 | 1})[listed]
+        if listed.all():
+            return known
+        runs = runs[~listed].sort_values(["id", "start"], kind="stable")
         sizes = runs["content"].str.len().to_numpy()
         counts, offsets = sizes - length + 1, np.cumsum(sizes) - sizes
         owner = np.repeat(np.arange(len(runs)), counts)
@@ -157,22 +170,49 @@ def repeated_strings(length: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
         # Neighbouring strings of a run become one place.
         first = np.flatnonzero((np.diff(found, prepend=-2) != 1) | (np.diff(owner[found], prepend=-1) != 0))
         starts = runs["start"].to_numpy()[owner[found[first]]] + within[found[first]]
-        return pd.DataFrame({"id": runs["id"].to_numpy()[owner[found[first]]],
-                             "place": starts << 32 | np.diff(first, append=len(found))})
+        repeats = pd.DataFrame({"id": runs["id"].to_numpy()[owner[found[first]]],
+                                "place": starts << 32 | np.diff(first, append=len(found))})
+        return pd.concat([known, repeats]) if len(known) else repeats
     return find
 
 
+def single_strings(runs: list[tuple], length: int) -> Iterator[tuple]:
+    """Each string of the runs as a run of its own, with a hash of its bytes as the anchor.
+
+    Strings seen shortly before are known repeats. They need no content and
+    are dealt out by number, so that a frequent string does not gather in one task.
+    """
+    seen: set[bytes] = set()
+    number = 0
+    for id_, _, start, content in sorted(runs, key=lambda run: (run[0], run[2])):
+        for at in range(len(content) - length + 1):
+            own, number = content[at:at + length], number + 1
+            if own in seen:
+                yield id_, number, start + at, b""
+                continue
+            if len(seen) == SEEN_STRINGS:
+                seen.clear()
+            seen.add(own)
+            yield id_, int.from_bytes(md5(own).digest()[:8], "little", signed=True), start + at, own
+
+
 def cut_runs(length: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """The bytes of the runs listed beside each text."""
+    """The bytes of the runs listed beside each text, those of busy anchors string by string."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
+            rows, busy = [], []
             for id_, text, runs in zip(batch["id"], batch["text"], batch["runs"]):
                 if runs is not None:
                     text = text.encode()
-                    rows += [(id_, r["anchor"], start := r["place"] >> 32,
-                              text[start:start + (r["place"] & 0xFFFFFFFF) + length - 1]) for r in runs]
-            yield pd.DataFrame(rows, columns=["id", "anchor", "start", "content"])
+                    for r in runs:
+                        start = r["place"] >> 32
+                        (busy if r["busy"] else rows).append((
+                            id_, r["anchor"], start, text[start:start + (r["place"] & 0xFFFFFFFF) + length - 1]))
+            columns = ["id", "anchor", "start", "content"]
+            yield pd.DataFrame(rows, columns=columns)
+            strings = single_strings(busy, length)
+            while part := list(islice(strings, SEEN_STRINGS)):
+                yield pd.DataFrame(part, columns=columns)
     return cut
 
 
@@ -224,8 +264,13 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
         F.col("repeat").isNotNull()).select("id", "place", "anchor", "repeat"))
 
     unsure = judged.where(~F.col("repeat"))
-    shards = max(1, round(unsure.count() / SHARD_RUNS))
-    listed = unsure.groupBy("id").agg(F.collect_list(F.struct("place", "anchor")).alias("runs"))
+    # At most one row for every SHARD_RUNS runs.
+    busy = unsure.groupBy("anchor").count().where(F.col("count") > SHARD_RUNS).select("anchor", F.lit(True).alias("busy"))
+    unsure = unsure.join(F.broadcast(busy), "anchor", "left").withColumn("busy", F.coalesce("busy", F.lit(False)))
+    strings = F.col("place").bitwiseAND(F.lit(0xFFFFFFFF))
+    pieces = unsure.agg(F.sum(F.when(F.col("busy"), strings).otherwise(1))).first()[0] or 0
+    shards = max(1, round(pieces / SHARD_RUNS))
+    listed = unsure.groupBy("id").agg(F.collect_list(F.struct("place", "anchor", "busy")).alias("runs"))
     edges = texts.join(listed, "id", "left").mapInPandas(
         cut_runs(length), f"id {kind}, anchor long, start long, content binary"
     ).withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards))).groupBy("shard").applyInPandas(

@@ -55,6 +55,26 @@ def test_removed_bytes_equal_a_plain_search(spark, monkeypatch):
     assert remove_repeats(docs.limit(0)).collect() == []
 
 
+def test_a_phrase_in_many_surroundings_is_split_over_tasks(spark, monkeypatch):
+    draw = random.Random(5)
+    fresh = lambda size: "".join(draw.choice("abcdefgh ") for _ in range(size))
+    phrase, longer = fresh(90), fresh(30)
+    texts = [fresh(60) + phrase + (longer if i % 3 else "") + fresh(60) for i in range(400)]
+    plain = repeat_dedup.repeated_strings
+
+    def bounded(length):
+        find = plain(length)
+
+        def check(runs):
+            assert len(runs) < 200, "one task sorts too many runs"
+            return find(runs)
+        return check
+
+    monkeypatch.setattr(repeat_dedup, "repeated_strings", bounded)
+    monkeypatch.setattr(repeat_dedup, "SHARD_RUNS", 50)
+    assert by_id(remove_repeats(documents(spark, texts))) == expected(texts)
+
+
 @given(st.lists(st.binary(min_size=4, max_size=9).map(lambda b: bytes(x % 3 for x in b)), min_size=1, max_size=40))
 def test_suffixes_are_sorted(texts):
     data = np.frombuffer(b"".join(texts), dtype=np.uint8)
