@@ -38,9 +38,10 @@ THRESHOLD = 0.75
 BANDS, BAND_HASHES = 24, 3
 #: Hashes of a signature; those beyond the bands only sharpen the comparison.
 HASHES = 144
-#: Signature hashes compared at a time, and the probability at which a pair is given up.
+#: Signature hashes compared at a time, and the probability at which a pair is given up. The test is
+#: repeated after every batch; over all of them a pair at the threshold is lost with probability 1e-6.
 BATCH = 12
-MISS_PROBABILITY = 1e-3
+MISS_PROBABILITY = 1e-7
 #: Rows of a bucket, or documents of a group, that one task compares at once.
 BLOCK_ROWS = 2000
 #: Rows that one call handles, about.

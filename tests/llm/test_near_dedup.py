@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+from math import comb
 
+import numpy as np
 from corpus import by_id, documents
 
 from cinerank.llm import near_dedup
@@ -57,6 +59,16 @@ def test_groups_equal_all_pairs(spark, monkeypatch):
     assert by_id(near_duplicates(documents(spark, texts))) == expected(texts)
 
 
+def test_batches_together_lose_hardly_any_pair_at_the_threshold():
+    size = near_dedup.BATCH
+    batch = [comb(size, k) * 0.75 ** k * 0.25 ** (size - k) for k in range(size + 1)]
+    alive = np.ones(1)
+    for needed in near_dedup.least_matches(0.75, near_dedup.MISS_PROBABILITY):
+        alive = np.convolve(alive, batch)
+        alive[:needed] = 0
+    assert 1 - alive.sum() < 2e-6
+
+
 def test_odd_tables(spark):
     docs = documents(spark, ["a b c", "a b c", "x"]).withColumnsRenamed({"lang": "digest", "n_chars": "bucket"})
     assert near_duplicates(docs.limit(0)).collect() == []
