@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from bisect import bisect_left, insort
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain, count, groupby
 
 import numpy as np
@@ -27,6 +27,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 from cinerank.llm.columns import whole_text
 from cinerank.llm.hashing import BASE, mix, powers
 
+#: Bytes of text that are split into words at a time, which bounds a task's memory.
+PORTION = 1 << 20
 RUNS = "starts array<long>, lengths array<long>, periods array<long>, collapsed string"
 
 
@@ -140,6 +142,38 @@ def repeats_itself(words: np.ndarray, text: np.ndarray, width: int) -> np.ndarra
     return np.unique(owners[again])
 
 
+def portions(texts: Iterable[str | None]) -> Iterator[list[bytes]]:
+    """Texts in turn, as many at a time as have ``PORTION`` bytes together; a longer text comes alone."""
+    some, size = [], 0
+    for text in texts:
+        own = (text or "").encode()
+        if some and size + len(own) > PORTION:
+            yield some
+            some, size = [], 0
+        some.append(own)
+        size += len(own)
+    if some:
+        yield some
+
+
+def search(texts: list[bytes], width: int, min_length: int, min_repeats: int) -> Iterator[tuple]:
+    """The runs of each text (starts, lengths and periods) and its collapsed text."""
+    split = [text.split() for text in texts]
+    sizes = np.array([len(words) for words in split], dtype=np.int64)
+    hashes = np.fromiter(map(hash, chain.from_iterable(split)), np.int64, sizes.sum())
+    repeating = set(repeats_itself(hashes, np.repeat(np.arange(len(sizes)), sizes), width).tolist())
+    for i, words in enumerate(split):
+        runs = np.empty((0, 3), dtype=np.int64)
+        if i in repeating:
+            codes: defaultdict[bytes, int] = defaultdict(count().__next__)
+            runs = runs_of(np.fromiter(map(codes.__getitem__, words), np.int64), min_length, min_repeats)
+            edges = np.zeros(len(words) + 1, dtype=np.int64)
+            np.add.at(edges, runs[:, 0] + runs[:, 2], 1)
+            np.add.at(edges, runs[:, 0] + runs[:, 1], -1)
+            words = [words[k] for k in np.flatnonzero(np.cumsum(edges[:-1]) == 0)]
+        yield *runs.T, b" ".join(words).decode()
+
+
 def periodic_runs(text: Column, min_length: int = 6, min_repeats: int = 4) -> Column:
     """Periodic runs of a text, and the text with each of them collapsed to one period.
 
@@ -157,23 +191,7 @@ def periodic_runs(text: Column, min_length: int = 6, min_repeats: int = 4) -> Co
 
     @F.pandas_udf(RUNS)
     def find(texts: pd.Series) -> pd.DataFrame:
-        split = [(text or "").encode().split() for text in texts]
-        sizes = np.array([len(words) for words in split], dtype=np.int64)
-        hashes = np.fromiter(map(hash, chain.from_iterable(split)), np.int64, sizes.sum())
-        found = {}
-        for i in repeats_itself(hashes, np.repeat(np.arange(len(sizes)), sizes), width).tolist():
-            codes: defaultdict[bytes, int] = defaultdict(count().__next__)
-            found[i] = runs_of(np.fromiter(map(codes.__getitem__, split[i]), np.int64), min_length, min_repeats)
-        rows = []
-        for i, own in enumerate(split):
-            runs = found.get(i, ())
-            if len(runs):
-                edges = np.zeros(len(own) + 1, dtype=np.int64)
-                np.add.at(edges, runs[:, 0] + runs[:, 2], 1)
-                np.add.at(edges, runs[:, 0] + runs[:, 1], -1)
-                own = [own[k] for k in np.flatnonzero(np.cumsum(edges[:-1]) == 0)]
-            starts, lengths, periods = runs.T if len(runs) else ((), (), ())
-            rows.append((starts, lengths, periods, b" ".join(own).decode()))
+        rows = [row for some in portions(texts) for row in search(some, width, min_length, min_repeats)]
         return pd.DataFrame(rows, columns=["starts", "lengths", "periods", "collapsed"])
 
     return find(text)
