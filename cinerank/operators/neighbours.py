@@ -9,11 +9,12 @@ viewers x films product:
    same similarity to any U, so only the first k rows of a G in the tie order
    (tconst, rating desc, votes desc) can ever be chosen; a partial top-k
    window keeps them before any shuffle.
-2. Positive similarities come from an equi-join of U and G on shared labels,
-   aggregated to (U, G) pairs; pairs sharing nothing are never formed.
-3. Per U, pairs are ordered by similarity into tiers; a tier is kept only if
-   fewer than k rows lie in strictly better tiers, and inside it only the
-   first (k - rows ahead) rows of each G are expanded.
+2. An index of the subsets of each G tells how many rows share i of their b
+   labels with U, without forming pairs of sets (see ``label_sets``). Similarity
+   depends on i and b alone, so these counts are its tiers.
+3. A tier is read only if fewer than k rows lie in strictly better ones. Its sets
+   are looked up in the index, and only the first (k - rows ahead) rows of each
+   are expanded. So the pairs formed grow with k, not with all overlapping sets.
 4. Zero-similarity rows fill the pool when fewer than k rows overlap U. The
    first such rows in tie order are always among the first k catalog rows
    overall, because at most (number of overlapping rows) of those overlap
@@ -27,12 +28,14 @@ ratings can take two places.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinerank.functions.scoring import cosine_from_counts
 from cinerank.operators.features import item_signature
 from cinerank.operators.joins import DEFAULT_ROWS_PER_BUCKET, hot_key_join
+from cinerank.operators.label_sets import overlap_counts, sets_in_tiers
+from cinerank.session import materialize
 
 DEFAULT_K = 200
 # Largest k a pool may ask for: the zero-similarity fill inlines k rows.
@@ -57,6 +60,22 @@ def catalog_items(catalog: DataFrame) -> DataFrame:
     return catalog.select(*ITEM_COLUMNS, item_signature().alias("G"))
 
 
+def nearest_sets(sigs: DataFrame, heads: DataFrame, k: int) -> DataFrame:
+    """The film signatures that can hold a viewer signature's k nearest rows.
+
+    ``heads`` has at most the first k rows of each ``G``. Returns U, G, similarity and
+    ``ahead``, the rows that are strictly nearer.
+    """
+    sets = materialize(heads.groupBy("G").agg(F.count(F.lit(1)).alias("g_rows")))
+    by_size = overlap_counts(sigs, sets, "g_rows").withColumn(
+        "similarity", cosine_from_counts("shared", F.size("U"), F.col("labels")))
+    through_tier = Window.partitionBy("U").orderBy(F.col("similarity").desc())
+    same_tier = Window.partitionBy("U", "similarity")
+    tiers = (by_size.withColumn("ahead", F.sum("g_rows").over(through_tier) - F.sum("g_rows").over(same_tier))
+             .where(F.col("ahead") < k).select("U", "labels", "shared", "similarity", "ahead"))
+    return sets_in_tiers(tiers, sets).select("U", "G", "similarity", "ahead")
+
+
 def signature_pool(user_sigs: DataFrame, items: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """The k nearest catalog rows of every distinct viewer signature ``U``.
 
@@ -64,30 +83,19 @@ def signature_pool(user_sigs: DataFrame, items: DataFrame, k: int = DEFAULT_K) -
     Returns U, pool_rank, similarity and the item columns.
     """
     check_k(k)
-    sigs = user_sigs.select("U").distinct()
+    return _nearest_rows(user_sigs, items, k, tie_order())
 
-    in_signature = Window.partitionBy("G").orderBy(*tie_order())
-    heads = items.withColumn("g_rank", F.row_number().over(in_signature)).where(F.col("g_rank") <= k)
-    # Rows a signature can contribute: min(its rows, k), which is its head count.
-    sizes = heads.groupBy("G").agg(F.count(F.lit(1)).alias("g_rows"))
 
-    u_labels = sigs.select("U", F.explode("U").alias("label"))
-    g_labels = sizes.select("G", "g_rows", F.explode("G").alias("label"))
-    pairs = (u_labels.join(g_labels, "label")
-             .groupBy("U", "G", "g_rows").agg(F.count(F.lit(1)).alias("shared"))
-             .withColumn("similarity", cosine_from_counts("shared", F.size("U"), F.size("G"))))
-
-    through_tier = Window.partitionBy("U").orderBy(F.col("similarity").desc())
-    same_tier = Window.partitionBy("U", "similarity")
-    tiers = (pairs.withColumn("through", F.sum("g_rows").over(through_tier))
-             .withColumn("in_tier", F.sum("g_rows").over(same_tier))
-             .withColumn("ahead", F.col("through") - F.col("in_tier"))
-             .where(F.col("ahead") < k)
-             .select("U", "G", "similarity", "ahead"))
-    positive = (tiers.join(heads, "G").where(F.col("g_rank") <= F.lit(k) - F.col("ahead"))
+def _nearest_rows(user_sigs: DataFrame, items: DataFrame, k: int, order: list[Column]) -> DataFrame:
+    """The k nearest rows of each signature, rows of equal similarity taken in ``order``."""
+    sigs = user_sigs.select("U").distinct()
+    in_signature = Window.partitionBy("G").orderBy(*order)
+    heads = items.withColumn("g_rank", F.row_number().over(in_signature)).where(F.col("g_rank") <= k)
+    positive = (nearest_sets(sigs, heads, k).join(heads, "G")
+                .where(F.col("g_rank") <= F.lit(k) - F.col("ahead"))
                 .select("U", "similarity", *ITEM_COLUMNS))
 
-    first_rows = items.orderBy(*tie_order()).limit(k)
+    first_rows = items.orderBy(*order).limit(k)
     first_array = first_rows.agg(F.collect_list(F.struct(*ITEM_COLUMNS, "G")).alias("rows")).scalar()
     fill = (sigs.withColumn("first_rows", first_array)
             .select("U", F.explode(F.filter("first_rows",
@@ -95,7 +103,7 @@ def signature_pool(user_sigs: DataFrame, items: DataFrame, k: int = DEFAULT_K) -
                     .alias("r"))
             .select("U", F.lit(0.0).alias("similarity"), *[F.col(f"r.{c}").alias(c) for c in ITEM_COLUMNS]))
 
-    in_pool = Window.partitionBy("U").orderBy(F.col("similarity").desc(), *tie_order())
+    in_pool = Window.partitionBy("U").orderBy(F.col("similarity").desc(), *order)
     return (positive.unionByName(fill)
             .withColumn("pool_rank", F.row_number().over(in_pool))
             .where(F.col("pool_rank") <= k))
@@ -124,40 +132,10 @@ def approx_signature_pool(user_sigs: DataFrame, items: DataFrame, k: int = DEFAU
 
     Every returned row lies in a tier at least as good as the k-th nearest, so
     all rows are within the exact pool's similarity bound; within the last tier
-    rows are taken in hash order instead of the full tie order, which avoids
-    the global first-rows scan and the exact per-tier ordering.
+    rows are taken in the order of a hash, which is shorter to compare than the
+    full tie order.
     """
     check_k(k)
-    sigs = user_sigs.select("U").distinct()
-    hashed = items.withColumn("h", F.xxhash64("tconst", "averageRating", "numVotes"))
-    in_signature = Window.partitionBy("G").orderBy("h")
-    heads = hashed.withColumn("g_rank", F.row_number().over(in_signature)).where(F.col("g_rank") <= k)
-    sizes = items.groupBy("G").agg(F.least(F.count(F.lit(1)), F.lit(k)).alias("g_rows"))
-    # Zero-similarity pairs are needed as filler, so pairs come from every G
-    # that shares a label, plus the zero tier from label-disjoint signatures.
-    u_labels = sigs.select("U", F.explode("U").alias("label"))
-    g_labels = sizes.select("G", "g_rows", F.explode("G").alias("label"))
-    positive = (u_labels.join(g_labels, "label")
-                .groupBy("U", "G", "g_rows").agg(F.count(F.lit(1)).alias("shared"))
-                .withColumn("similarity", cosine_from_counts("shared", F.size("U"), F.size("G"))))
-    through_tier = Window.partitionBy("U").orderBy(F.col("similarity").desc())
-    same_tier = Window.partitionBy("U", "similarity")
-    tiers = (positive.withColumn("through", F.sum("g_rows").over(through_tier))
-             .withColumn("in_tier", F.sum("g_rows").over(same_tier))
-             .withColumn("ahead", F.col("through") - F.col("in_tier"))
-             .where(F.col("ahead") < k).select("U", "G", "similarity", "ahead"))
-    rows = (tiers.join(heads, "G").where(F.col("g_rank") <= F.lit(k) - F.col("ahead"))
-            .select("U", "similarity", "h", *ITEM_COLUMNS))
-    first_rows = hashed.orderBy("h").limit(k)
-    first_array = first_rows.agg(F.collect_list(F.struct(*ITEM_COLUMNS, "G", "h")).alias("rows")).scalar()
-    fill = (sigs.withColumn("first_rows", first_array)
-            .select("U", F.explode(F.filter("first_rows",
-                                            lambda r: ~F.arrays_overlap(r["G"], F.col("U"))))
-                    .alias("r"))
-            .select("U", F.lit(0.0).alias("similarity"), F.col("r.h").alias("h"),
-                    *[F.col(f"r.{c}").alias(c) for c in ITEM_COLUMNS]))
-    chosen_order = Window.partitionBy("U").orderBy(F.col("similarity").desc(), "h")
+    chosen = _nearest_rows(user_sigs, items, k, [F.xxhash64("tconst", "averageRating", "numVotes")])
     shown_order = Window.partitionBy("U").orderBy(F.col("similarity").desc(), *tie_order())
-    chosen = (rows.unionByName(fill).withColumn("chosen", F.row_number().over(chosen_order))
-              .where(F.col("chosen") <= k))
-    return chosen.withColumn("pool_rank", F.row_number().over(shown_order)).drop("h", "chosen")
+    return chosen.withColumn("pool_rank", F.row_number().over(shown_order))

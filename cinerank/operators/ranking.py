@@ -17,13 +17,14 @@ scored with similarity 0. Its order depends on w only, so each distinct w gets
 one ranked list of eligible rows, and a group takes the rows of it that are
 label-disjoint from U. Only a prefix of each w list is ranked: groups finding
 enough disjoint rows in the first ``prefix_lengths(quota)[0]`` places are done; the rest
-retry with the longer prefix, and any still short rank their own disjoint
-candidates, group by group, with no whole-list sort. Each
-step is exact for the groups it settles. A group needs only ``quota +
-favourites`` rows, so a short first prefix settles most groups with few rows.
-Before any of this, eligible rows are cut to the first few of each class of
-equal rating, running time and genre set (``class_heads``), so the rows
-scored against watch times grow with the classes in use, not with films.
+retry with the longer prefix, and any still short look for their own number of
+places, so one viewer's long favourites list adds no work for other groups. Each
+step is exact for the groups it settles.
+
+Films never meet watch times. A diverse score depends on the rating and on how near
+the running time is to w, so these two values alone (a *cell*) are scored for each w,
+with the number of films behind them. The best cells that hold enough films are
+known from that, and only their first rows are read.
 
 Watch time is carried as two non-null key columns (missing flag and value) so
 that viewers without one group and join like everyone else; their scores are
@@ -32,6 +33,8 @@ null, which ranks last, and ties fall to tconst.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,6 +44,9 @@ from cinerank.session import materialize
 
 GROUP_KEYS = ["U", "w_missing", "w_value"]
 WATCH_KEYS = ["w_missing", "w_value"]
+# Films of one cell have the same diverse score for every watch time.
+CELL = ["rating", "runtimeMinutes"]
+LIST_COLUMNS = [*GROUP_KEYS, "place", "tconst", "primaryTitle", "genres", *CELL, "numVotes", "total_score"]
 # Prefix lengths of the diverse lists tried before reading a whole list, as
 # multiples of (quota + PREFIX_SLACK): short enough that the first step reads
 # few rows, long enough that most groups find their rows in it.
@@ -107,22 +113,41 @@ def distinct_watch_times(groups: DataFrame) -> DataFrame:
     return F.broadcast(watch) if watch.count() <= MAX_WATCH_TIMES else watch
 
 
-def _scored_for_watch_times(eligible: DataFrame, watch: DataFrame) -> DataFrame:
-    """Eligible rows scored against each distinct watch time.
+def best_cells(cells: DataFrame, keys: list[str], places: Column) -> DataFrame:
+    """The cells that can hold the first ``places`` rows of each list.
 
-    ``watch`` holds distinct watch times only. The caller broadcasts it when it
-    is small, so the catalog side is not shuffled for this step then.
+    A cell is a pair of rating and running time with its number of ``rows``. Every row in
+    it scores alike, so only cells with fewer than ``places`` rows in strictly better ones
+    (``ahead``) can matter: per rating, those whose running times are nearest the watch time.
     """
     w = watch_time_of_keys()
-    scored = eligible.crossJoin(watch)
-    return scored.withColumn("total_score",
-                             total_score(F.lit(0.0), F.col("rating"), F.col("runtimeMinutes"), w))
+    through = Window.partitionBy(*keys).orderBy(F.col("total_score").desc_nulls_last())
+    tied = Window.partitionBy(*keys, "total_score")
+    return (cells.withColumn("total_score", total_score(F.lit(0.0), F.col("rating"), F.col("runtimeMinutes"), w))
+            .withColumn("ahead", F.sum("rows").over(through) - F.sum("rows").over(tied))
+            .where(F.col("ahead") < places).drop("rows"))
+
+
+def _rows_of_cells(cells: DataFrame, films: DataFrame) -> DataFrame:
+    """Films joined to chosen cells; a missing running time is a cell of its own."""
+    films = films.withColumnsRenamed({"rating": "film_rating", "runtimeMinutes": "film_runtime"})
+    same = (F.col("rating") == F.col("film_rating")) & F.col("runtimeMinutes").eqNullSafe(F.col("film_runtime"))
+    return cells.join(films, same).drop("film_rating", "film_runtime")
 
 
-def _ranked_per_watch_time(scored: DataFrame, limit: int) -> DataFrame:
-    """The first ``limit`` places of each watch time's list (a partial top-k)."""
+def first_places(heads: DataFrame, watch: DataFrame, limit: int) -> DataFrame:
+    """The first ``limit`` places of each watch time's list.
+
+    ``heads`` has the first rows of each cell, ``limit`` at least, numbered by ``cell_rank``.
+    Watch times meet the distinct ratings and running times, never films; then only the
+    rows of the best cells are read.
+    """
+    heads = heads.where(F.col("cell_rank") <= F.lit(limit))
+    cells = heads.groupBy(*CELL).agg(F.count(F.lit(1)).alias("rows")).crossJoin(watch)
+    rows = _rows_of_cells(best_cells(cells, WATCH_KEYS, F.lit(limit)), heads).where(
+        F.col("cell_rank") <= F.lit(limit) - F.col("ahead"))
     order = Window.partitionBy(*WATCH_KEYS).orderBy(*arm_order(), F.col("numVotes").desc_nulls_last())
-    return scored.withColumn("d_pos", F.row_number().over(order)).where(F.col("d_pos") <= limit)
+    return rows.withColumn("d_pos", F.row_number().over(order)).where(F.col("d_pos") <= limit)
 
 
 def _disjoint_lists(groups: DataFrame, ranked: DataFrame, quota: int, ranked_rows: int) -> DataFrame:
@@ -139,77 +164,72 @@ def _disjoint_lists(groups: DataFrame, ranked: DataFrame, quota: int, ranked_row
             .where(F.col("place") <= F.lit(quota) + F.col("max_favorites")))
 
 
-def _deep_lists(pending: DataFrame, eligible: DataFrame, quota: int,
-                most_places: int) -> DataFrame:
-    """Lists of the groups no prefix settled, ranked per group, not per watch time.
+def _deep_lists(pending: DataFrame, eligible: DataFrame, quota: int) -> DataFrame:
+    """Lists of the groups no prefix settled: very long favourites lists, or very many genres.
 
-    Each group's label-disjoint candidates are scored for its watch time and
-    ranked within the group with a literal bound, so Spark keeps at most
-    ``most_places`` rows per group in each task before the shuffle; no task
-    ever orders a whole watch time's list. Only groups whose disjoint films lie
-    deep in their list get here, and they are few.
+    Each group looks for its own number of places. Its label-disjoint films are counted per
+    cell first, so only the rows of its best cells are read and ranked. The genre sets of
+    these groups meet all film genre sets once, as sets.
     """
-    scored = _scored_for_watch_times(eligible, distinct_watch_times(pending))
-    joined = pending.join(scored, WATCH_KEYS).where(~F.arrays_overlap(F.col("G"), F.col("U")))
+    most_places = quota + int(pending.agg(F.max("max_favorites")).first()[0] or 0)
+    places = F.lit(quota) + F.col("max_favorites")
+    films = materialize(class_heads(eligible, most_places))
+    classes = films.groupBy("G", *CELL).agg(F.count(F.lit(1)).alias("rows"))
+    disjoint = ~F.arrays_overlap("G", "U")
+    open_sets = pending.select("U").distinct().crossJoin(films.select("G").distinct()).where(disjoint)
+    cells = open_sets.join(classes, "G").groupBy("U", *CELL).agg(F.sum("rows").alias("rows"))
+    rows = _rows_of_cells(best_cells(pending.join(cells, "U"), GROUP_KEYS, places), films).where(
+        disjoint & (F.col("class_rank") <= places - F.col("ahead")))
     order = Window.partitionBy(*GROUP_KEYS).orderBy(*arm_order(), F.col("numVotes").desc_nulls_last())
-    return (joined.withColumn("place", F.row_number().over(order))
-            .where(F.col("place") <= F.lit(most_places))
-            .where(F.col("place") <= F.lit(quota) + F.col("max_favorites"))
-            .withColumn("d_pos", F.lit(None).cast("int")))
+    return rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= places)
+
+
+def first_rows(eligible: DataFrame, keys: list[str], most: int, rank: str) -> DataFrame:
+    """The first ``most`` rows of each group of rows that score alike, numbered.
+
+    They keep this order (tconst, then votes) in every list, and the literal bound lets
+    Spark apply the cut per partition before the shuffle.
+    """
+    order = Window.partitionBy(*keys).orderBy(F.col("tconst").asc(), F.col("numVotes").desc_nulls_last())
+    return eligible.withColumn(rank, F.row_number().over(order)).where(F.col(rank) <= F.lit(most))
 
 
 def class_heads(eligible: DataFrame, per_class: int) -> DataFrame:
     """The first ``per_class`` rows of each (rating, running time, genre set) class.
 
-    Rows of one class get the same diverse score for every watch time, tie on
-    it, and are label-disjoint from the same viewers, so they keep their
-    class order (tconst, then votes) in every list. A viewer takes at most
-    ``quota + favourites`` rows, so no row behind the first that many of its
-    class can be taken. Cutting here bounds the rows scored against watch
-    times by the number of classes, not films; the literal bound lets Spark
-    apply the cut per partition before the shuffle.
+    Rows of one class tie for every watch time and are label-disjoint from the same
+    viewers, so a viewer who takes that many rows never reaches those behind.
     """
-    order = Window.partitionBy("rating", "runtimeMinutes", "G").orderBy(
-        F.col("tconst").asc(), F.col("numVotes").desc_nulls_last())
-    return (eligible.withColumn("class_rank", F.row_number().over(order))
-            .where(F.col("class_rank") <= F.lit(per_class)).drop("class_rank"))
+    return first_rows(eligible, [*CELL, "G"], per_class, "class_rank")
 
 
 def diverse_lists(groups: DataFrame, items: DataFrame, min_rating: float, quota: int,
                   prefixes: tuple[int, ...] | None = None) -> DataFrame:
     """Per group, the first ``quota + max_favorites`` label-disjoint eligible rows."""
-    watch = groups.select(*WATCH_KEYS).distinct()
-    n_watch = watch.count()
-    most_favorites = groups.agg(F.max("max_favorites")).first()[0] or 0
-    # Bounded by the classes in use; every step below reads it.
-    eligible = materialize(class_heads(
-        items.withColumn("rating", rating_value(F.col("averageRating")))
-        .where(F.col("rating") >= F.lit(float(min_rating))),
-        quota + int(most_favorites)))
-    eligible_rows = eligible.count()
+    eligible = (items.withColumn("rating", rating_value(F.col("averageRating")))
+                .where(F.col("rating") >= F.lit(float(min_rating))))
     prefixes = prefix_lengths(quota) if prefixes is None else prefixes
-
-    settled = []
-    pending = groups
+    settled, pending = [], groups
+    if prefixes:
+        heads = materialize(first_rows(eligible, CELL, max(prefixes), "cell_rank"))
+        eligible_rows, n_watch = eligible.count(), groups.select(*WATCH_KEYS).distinct().count()
     for limit in prefixes:
         # At most (watch times x limit) rows, so it may be broadcast under that bound.
-        ranked = _ranked_per_watch_time(
-            _scored_for_watch_times(eligible, distinct_watch_times(pending)), limit)
+        ranked = first_places(heads, distinct_watch_times(pending), limit)
         # Cut each step's lineage: the next step reads only what is pending.
-        lists = materialize(_disjoint_lists(pending, ranked, quota,
-                                            n_watch * min(limit, eligible_rows)))
+        lists = materialize(_disjoint_lists(pending, ranked, quota, n_watch * min(limit, eligible_rows)))
         found = lists.groupBy(*GROUP_KEYS).agg(F.count(F.lit(1)).alias("found"))
         done = (pending.join(found, GROUP_KEYS, "left")
                 .where((F.coalesce(F.col("found"), F.lit(0)) >= F.lit(quota) + F.col("max_favorites"))
                        | F.lit(eligible_rows <= limit))
                 .select(*GROUP_KEYS))
-        settled.append(lists.join(done, GROUP_KEYS, "left_semi"))
+        settled.append(lists.join(done, GROUP_KEYS, "left_semi").select(*LIST_COLUMNS))
         pending = materialize(pending.join(done, GROUP_KEYS, "left_anti"))
-    settled.append(_deep_lists(pending, eligible, quota, quota + int(most_favorites)))
-    out = settled[0]
-    for part in settled[1:]:
-        out = out.unionByName(part)
-    return out.drop("max_favorites", "viewers")
+        if pending.isEmpty():
+            break
+    else:
+        settled.append(_deep_lists(pending, eligible, quota).select(*LIST_COLUMNS))
+    return reduce(DataFrame.unionByName, settled)
 
 
 def read_lists(viewers: DataFrame, lists: DataFrame, quota: int, arm: str,
