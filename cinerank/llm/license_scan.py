@@ -1,7 +1,7 @@
 """License scan: an exact set-similarity join of runs of words with license statements.
 
-A text matches a statement when a run of its consecutive words, half as long
-again as the statement, holds at least a given share of the statement's
+A text matches a statement when a run of its consecutive words, not much longer
+than the statement, holds at least a given share of the statement's
 distinct words. Line breaks and punctuation do not count, so it does not matter
 how a license file is wrapped.
 
@@ -24,38 +24,85 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from cinerank.llm.columns import whole_text
+from cinerank.llm.columns import ascii_lower, whole_text
 
-#: License statements by label, as their publishers word them.
+#: License notices by label, as their publishers word them.
 STATEMENTS: dict[str, tuple[str, ...]] = {
+    "agpl": (
+        "Licensed under the GNU Affero General Public License, version 3",
+        "You can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published "
+        "by the Free Software Foundation",
+    ),
     "apache-2.0": (
         "Licensed under the Apache License, Version 2.0",
         "Unless required by applicable law or agreed to in writing, software distributed under the License is "
         "distributed on an AS IS basis, without warranties or conditions of any kind",
     ),
+    "boost": (
+        "Distributed under the Boost Software License, Version 1.0",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software "
+        "and accompanying documentation covered by this license",
+    ),
     "bsd": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met",
     ),
-    "cc-by": ("This work is licensed under a Creative Commons Attribution 4.0 International License",),
-    "cc-by-nc": ("Licensed under CC BY-NC 4.0",),
-    "cc-by-sa": ("Licensed under CC BY-SA 4.0",),
+    "cc-by": (
+        "This work is licensed under a Creative Commons Attribution 4.0 International License",
+    ),
+    "cc-by-nc": (
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+        "Licensed under CC BY-NC 4.0",
+    ),
+    "cc-by-nc-nd": (
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+        "Licensed under CC BY-NC-ND 4.0",
+    ),
+    "cc-by-nc-sa": (
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+        "Licensed under CC BY-NC-SA 4.0",
+    ),
+    "cc-by-nd": (
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License",
+        "Licensed under CC BY-ND 4.0",
+    ),
+    "cc-by-sa": (
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+        "Licensed under CC BY-SA 4.0",
+    ),
     "gpl": (
         "Licensed under the GNU General Public License, version 3",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation",
+        "You can redistribute it and/or modify it under the terms of the GNU General Public License as published by the "
+        "Free Software Foundation",
     ),
     "isc": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted",
     ),
+    "lgpl": (
+        "Licensed under the GNU Lesser General Public License, version 3",
+        "You can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published "
+        "by the Free Software Foundation",
+    ),
     "mit": (
         "Released under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         "associated documentation files",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions "
+        "of the Software",
+    ),
+    "mpl-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    ),
+    "public-domain": (
+        "This is free and unencumbered software released into the public domain",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to "
+        "this work",
+    ),
+    "zlib": (
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and "
+        "to alter it and redistribute it freely",
     ),
-    "mpl-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",),
-    "public-domain": ("This is free and unencumbered software released into the public domain",),
 }
 
 #: Phrases that name a license wherever their words stand consecutively.
@@ -65,17 +112,13 @@ PHRASES: dict[str, str] = {
     "all rights reserved": "reserved",
 }
 
-#: Words of a run for each word of a statement. The room is for words put in between, as in
-#: "released under the terms of the MIT license".
-RUN_LENGTH = 1.5
-
 #: Characters of a word: digits, letters A-Z and everything outside ASCII.
 LETTERS = r"0-9A-Za-z\x{80}-\x{10FFFF}"
 
 
 def words(text: Column) -> Column:
     """The distinct lower-case words of a text."""
-    return F.array_distinct(F.split(F.lower(text), f"[^{LETTERS}]+"))
+    return F.array_distinct(F.split(ascii_lower(text), f"[^{LETTERS}]+"))
 
 
 def phrase_pattern(phrases: Sequence[str]) -> str:
@@ -110,16 +153,38 @@ def phrase_places(docs: DataFrame, phrases: Mapping[str, str] = PHRASES) -> Data
     )
 
 
-def statement_matches(docs: DataFrame, threshold: float = 0.9,
+def told_apart(statements: list[tuple[str, set[str]]], threshold: float) -> list[tuple[set[str], list[list[str]]]]:
+    """What tells each statement (a label and its distinct words) from those of other labels that read nearly alike.
+
+    Gives the words that a run must hold, such as "noncommercial", and the word sets that
+    make it a more specific license.
+    """
+    out = []
+    for label, own in statements:
+        alike = [other for name, other in statements
+                 if name != label and len(own & other) >= threshold * min(len(own), len(other))]
+        must = set().union(*(own - other for other in alike if len(own & other) >= threshold * len(other)))
+        out.append((must, sorted({tuple(sorted(other - own)) for other in alike if other - own})))
+    return out
+
+
+def statement_matches(docs: DataFrame, threshold: float = 0.9, spread: float = 1.5,
                       statements: Mapping[str, Sequence[str]] = STATEMENTS) -> DataFrame:
     """The statements of which a run of words in ``text`` holds at least ``threshold`` of the distinct words.
 
-    Returns ``id``, ``label`` and ``containment`` (the largest share of a
-    statement's words that one run holds), one row per id and label.
+    A run has up to ``spread`` words for each word of the statement, which leaves room for
+    words put in between, as in "released under the terms of the MIT license". Where notices
+    of several licenses read nearly alike, the run must hold the words that tell them apart,
+    and the most specific license wins.
+
+    Returns ``id``, ``label``, ``containment`` (the largest share of a statement's words that
+    one run holds) and ``run_words`` (the length of the shortest run that is enough), one row
+    per id and label.
     """
     spark = docs.sparkSession
     spelled = [(label, re.findall(r"[0-9a-z]+", text.lower())) for label, texts in statements.items() for text in texts]
-    sets = [(label, sorted(set(every)), math.ceil(RUN_LENGTH * len(every))) for label, every in spelled]
+    sets = [(label, sorted(set(every)), math.ceil(spread * len(every))) for label, every in spelled]
+    marks = told_apart([(label, set(own)) for label, own, _ in sets], threshold)
     vocabulary = sorted({word for _, own, _ in sets for word in own})
     used = F.array_intersect(words(F.col("text")), F.lit(vocabulary))
     # At most one row for each word of the statements comes back.
@@ -128,19 +193,20 @@ def statement_matches(docs: DataFrame, threshold: float = 0.9,
     order = sorted(vocabulary, key=lambda word: (uses.get(word, 0), word))
 
     index = []
-    for label, own, run in sets:
+    for (label, own, run), (must, specific) in zip(sets, marks):
         ordered, required = sorted(own, key=order.index), math.ceil(threshold * len(own))
-        index += [(word, label, ordered, required, len(own) - place, run)
+        index += [(word, label, ordered, required, len(own) - place, run, sorted(must), specific)
                   for place, word in enumerate(ordered[:len(own) - required + 1])]
     prefixes = spark.createDataFrame(
-        index, "word string, label string, statement_words array<string>, required int, left int, run int")
+        index, "word string, label string, statement_words array<string>, required int, left int, run int, "
+               "must array<string>, specific array<array<string>>")
 
-    rare, longest = F.lit(sorted({row[0] for row in index})), max(run for *_, run in sets)
+    rare, longest = F.lit(sorted({row[0] for row in index})), max(run for _, _, run in sets)
     block = F.transform(
         F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)), F.lit(longest)),
         lambda start: F.slice("words", start, 2 * longest - 1))
     blocks = (
-        docs.select("id", F.array_remove(F.split(F.lower("text"), f"[^{LETTERS}]+"), "").alias("words"))
+        docs.select("id", F.array_remove(F.split(ascii_lower(F.col("text")), f"[^{LETTERS}]+"), "").alias("words"))
         .where(F.arrays_overlap("words", rare))
         .select("id", F.explode(block).alias("block")).where(F.arrays_overlap("block", rare))
         .withColumn("own", F.array_intersect(F.lit(order), F.col("block")))
@@ -151,38 +217,48 @@ def statement_matches(docs: DataFrame, threshold: float = 0.9,
     long_enough = F.size("own") >= F.col("required")
     enough_left = F.least(own_left, F.col("left")) >= F.col("required")
     common = lambda held: F.size(F.array_intersect(held, F.col("statement_words")))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("block") - F.col("run") + 1, F.lit(1)))
-    most = F.array_max(F.transform(starts, lambda start: common(F.slice("block", start, F.col("run")))))
+    holds = lambda run, wanted: F.size(F.array_except(wanted, run)) == 0
+    fits = lambda run: ((common(run) >= F.col("required")) & holds(run, F.col("must"))
+                        & ~F.exists("specific", lambda extra: holds(run, extra)))
+    starts = F.filter(F.sequence(F.lit(1), F.greatest(F.size("block") - F.col("run") + 1, F.lit(1))),
+                      lambda start: fits(F.slice("block", start, F.col("run"))))
+    most = F.array_max(F.transform("starts", lambda start: common(F.slice("block", start, F.col("run")))))
+    around = lambda length: F.sequence(F.get("starts", F.lit(0)), F.array_max("starts") + F.col("run") - length)
+    shortest = F.array_min(F.filter(F.sequence("required", "run"), lambda length: F.exists(
+        around(length), lambda start: fits(F.slice("block", start, length)))))
     return (
         candidates.where(long_enough & enough_left).where(common(F.col("own")) >= F.col("required"))
-        .withColumn("common", most).where(F.col("common") >= F.col("required"))
+        .withColumn("starts", starts).where(F.size("starts") > 0)
         .groupBy("id", "label")
-        .agg(F.max(F.col("common") / F.size("statement_words")).alias("containment"))
+        .agg(F.max(most / F.size("statement_words")).alias("containment"), F.min(shortest).alias("run_words"))
     )
 
 
-def scan_licenses(docs: DataFrame, threshold: float = 0.9, id_col: str = "doc_id",
+def scan_licenses(docs: DataFrame, threshold: float = 0.9, spread: float = 1.5, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
     """License labels of every document, from phrases and from whole statements.
 
     Returns one row per input row: the id, the columns of ``phrase_places``
     (``base_labels`` comma-joined), ``labels`` (both kinds, sorted and
-    comma-joined) and ``score``: 1 where a phrase stands, else the largest
-    share of a statement's words found in one run of words, 0 without a match.
+    comma-joined), ``score``: 1 where a phrase stands, else the largest share
+    of a statement's words found in one run of words, 0 without a match, and
+    ``run_words``, the longest run that it took to hold a statement.
+    ``threshold`` and ``spread`` decide what counts (see ``statement_matches``).
 
     Missing and empty texts have no words and no labels (an empty string).
     Rows that repeat an id share the labels found under it. Other columns are
     ignored. An empty table gives an empty one.
     """
     texts = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"))
-    matches = statement_matches(texts, threshold).groupBy("id").agg(
-        F.collect_set("label").alias("found"), F.max("containment").alias("containment"))
+    matches = statement_matches(texts, threshold, spread).groupBy("id").agg(
+        F.collect_set("label").alias("found"), F.max("containment").alias("containment"), F.max("run_words").alias("run_words"))
     labels = F.array_union("base_labels", F.coalesce("found", F.array().cast("array<string>")))
     return phrase_places(texts).join(matches, "id", "left").select(
         F.col("id").alias(id_col), "n_words", "n_base", "first_word", "last_word",
         F.array_join("base_labels", ",").alias("base_labels"),
         F.array_join(F.array_sort(labels), ",").alias("labels"),
         F.when(F.col("n_base") > 0, 1.0).otherwise(F.coalesce("containment", F.lit(0.0))).alias("score"),
+        "run_words",
     )
 
 

@@ -8,7 +8,7 @@ import textwrap
 
 from corpus import by_id, documents
 
-from cinerank.llm.license_scan import PHRASES, STATEMENTS, scan_licenses
+from cinerank.llm.license_scan import PHRASES, STATEMENTS, scan_licenses, statement_matches
 
 TEXTS = [
     "Text. All Rights Reserved! all rights-reserved", "CC BY cc by", "cc\nby", "xcc by", "cc byé", "cc 😀 by, cc/by",
@@ -21,19 +21,32 @@ TEXTS = [
 ]
 
 
+def words_of(text):
+    return re.findall("[0-9a-z]+", text.lower())
+
+
 def places(text):
-    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text))
     found = [(i, label) for phrase, label in PHRASES.items() for i in range(len(words))
              if words[i:i + len(phrase.split())] == phrase.split()]
     return len(words), found
 
 
-def contained(text, threshold=0.9):
-    out, words = set(), re.findall(r"[0-9a-z\u0080-\U0010ffff]+", (text or "").lower())
+#: Words that make a notice one of another license.
+VARIANTS = {"noncommercial", "noderivatives", "sharealike", "nc", "nd", "sa", "affero", "lesser"}
+
+
+def lower(text):
+    return re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
+
+
+def contained(text, threshold=0.9, spread=1.5):
+    out, words = set(), re.findall(r"[0-9a-z\u0080-\U0010ffff]+", lower(text))
     for label, statements in STATEMENTS.items():
         for every in (re.findall("[0-9a-z]+", s.lower()) for s in statements):
-            own, run = set(every), math.ceil(1.5 * len(every))
-            if any(len(own & set(words[i:i + run])) >= threshold * len(own) for i in range(len(words))):
+            own, run = set(every), math.ceil(spread * len(every))
+            runs = [set(words[i:i + run]) for i in range(len(words))]
+            if any(len(own & held) >= threshold * len(own) and held & VARIANTS == own & VARIANTS for held in runs):
                 out.add(label)
     return out
 
@@ -58,7 +71,24 @@ def test_statements_match_however_they_are_wrapped(spark):
     before = ["x " * n for n in range(len(wrapped))]
     rows = by_id(scan_licenses(documents(spark, [a + b for a, b in zip(before, wrapped)])))
     for i in range(len(wrapped)):
-        assert statements[i // 3][0] in rows[i]["labels"].split(","), wrapped[i]
+        label, statement = statements[i // 3]
+        assert set(rows[i]["labels"].split(",")) == {label} | {found for _, found in places(wrapped[i])[1]}, wrapped[i]
+        assert 0.9 * len(set(words_of(statement))) <= rows[i]["run_words"] <= len(words_of(statement))
+
+
+def test_words_put_in_between(spark):
+    """How many words may stand between those of a statement is the caller's choice."""
+    docs = documents(spark, ["Released, " + "as agreed with all of its authors, " * 2 + "under the MIT license"])
+    assert scan_licenses(docs).first().labels == ""
+    row = scan_licenses(docs, spread=4).first()
+    assert (row.labels, row.run_words) == ("mit", 19)
+
+
+def test_other_alphabets_keep_their_case(spark):
+    """Only A-Z are lower-cased: the Kelvin sign is no k."""
+    docs = documents(spark, ["for WORK only", "for WOR\u212a only"]).withColumnRenamed("doc_id", "id")
+    found = statement_matches(docs, statements={"own": ("For work only",)}).collect()
+    assert [row.id for row in found] == [0]
 
 
 def test_scattered_words_are_no_statement(spark):
