@@ -57,3 +57,18 @@ def test_run_and_empty_table(spark, stages):
     assert corpus_pipeline.run(spark, folder).count() == out[-1].count()
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, out[0].limit(0), folder).collect() == []
+
+
+def test_extra_columns_and_missing_ids_pass_through(spark, stages):
+    """Columns may have any name, those used within the stages included."""
+    folder, out = stages
+    names = ["n_lines", "n_dropped", "copies", "row", "kept", "size", "id", "rest", "lines"]
+    docs = out[0].where("doc_id < 40").selectExpr(
+        "if(doc_id = 7, null, doc_id) doc_id", "text", "lang", "source", "n_chars", *[f"doc_id {name}" for name in names])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        after = stage(spark, docs, folder)
+        assert after.columns == docs.columns
+        rows = after.collect()
+        assert all(row[name] == row["id"] for row in rows for name in names)
+        if stage is not corpus_pipeline.mix:
+            assert len(rows) == 40 and sum(row.doc_id is None for row in rows) == 1

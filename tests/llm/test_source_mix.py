@@ -46,6 +46,22 @@ def test_targets_and_taken_words(spark):
     assert by_id(mix_sources(docs.repartition(7, "n_chars"))) == rows
 
 
+def test_few_long_documents_come_near_the_target(spark):
+    """Sources of few documents of very different lengths get the best of many offsets."""
+    sizes = {"a": [900, 20, 20, 15, 10] * 6, "b": [300, 200, 100, 50] * 8, "c": [170, 130, 1, 40] * 5}
+    rows = [(size, source) for source, own in sizes.items() for size in own]
+    found = mix_sources(documents(spark, ["w " * size for size, _ in rows], [source for _, source in rows]))
+    for own in found.join(documents(spark, [""] * len(rows), [source for _, source in rows]), "doc_id").groupBy(
+            "source").agg({"taken": "sum", "target": "max"}).collect():
+        assert abs(own["sum(taken)"] - own["max(target)"]) <= 0.1 * own["max(target)"], own
+
+
+def test_repeated_rows_count_as_documents(spark):
+    docs = documents(spark, ["a b c"] * 3, ["x"] * 3)
+    rows = mix_sources(docs.union(docs)).collect()
+    assert len(rows) == 6 and {row.source_size for row in rows} == {18} and sum(row.taken for row in rows) == 18
+
+
 def test_odd_rows(spark):
     rows = by_id(mix_sources(documents(spark, [None, "", " \n", "a b"], [None, "x", "x", None])))
     assert [rows[i]["taken"] for i in range(3)] == [0, 0, 0]
