@@ -12,8 +12,9 @@ with the same columns; the last one returns the sequences. The stages:
 
 Missing texts count as empty. An empty text scores like a text without
 evidence, is no duplicate of anything, and has no words to mix. Ids are unique
-in the input; rows that share an id stay or go together. An empty table passes
-through all stages. Columns beyond those of ``documents`` pass through as well.
+in the input; rows that share an id stay or go together, and rows without an id are
+no duplicates of anything. An empty table passes through all stages. Columns beyond
+those of ``documents`` pass through as well, whatever their names.
 """
 
 from __future__ import annotations
@@ -35,21 +36,22 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def cut_common_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the lines that ten or more of them share."""
-    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    return drop_common_lines(docs, carry=others).withColumn(
-        "n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    cleaned = drop_common_lines(docs.select("doc_id", "text", F.struct(*docs.columns).alias("row")), carry=["row"])
+    text = {"text": F.col("text"), "n_chars": F.char_length("text").cast(docs.schema["n_chars"].dataType)}
+    return cleaned.select(*[text.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "semi").select(docs.columns)
+    return docs.join(near_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    copies = mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    return docs.join(copies, "doc_id").withColumn(
-        "_copies", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
+    copies = mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    rows = docs.select("doc_id", F.struct(*docs.columns).alias("row"))
+    return rows.join(copies, rows["doc_id"].eqNullSafe(copies["doc_id"])).select(
+        "row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
