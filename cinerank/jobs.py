@@ -23,7 +23,7 @@ from cinerank.operators import profiles as prof
 from cinerank.operators.neighbours import (
     DEFAULT_K, approx_signature_pool, catalog_items, signature_pool, viewer_pool,
 )
-from cinerank.plans import evaluation, quality, reports, viewing
+from cinerank.plans import evaluation, history, monthly, quality, reports, similar, viewing
 from cinerank.plans import recommend as rec
 from cinerank.plans.batch import run_batch
 from cinerank.session import materialize, table_path
@@ -340,6 +340,31 @@ def compare_settings(spark, folder):
                                        materialize(_catalog(spark, folder)))
 
 
+def similar_films(spark, folder):
+    """The ten films most like each catalog film."""
+    return similar.similar_films(materialize(_catalog(spark, folder)))
+
+
+def taste_at_view(spark, folder):
+    return history.taste_at_view(_t(spark, folder, "views"), _t(spark, folder, "profiles"),
+                                 _t(spark, folder, "movies"))
+
+
+def viewing_sessions(spark, folder):
+    return history.viewing_sessions(_t(spark, folder, "views"))
+
+
+def viewing_totals(spark, folder):
+    return history.viewing_totals(_t(spark, folder, "views"), _t(spark, folder, "movies"))
+
+
+def monthly_viewers(spark, folder):
+    """Store the viewers of each day as a sketch, and merge the sketches over 28 days."""
+    path, _ = _stream_paths(spark, folder, "daily_viewers")
+    monthly.store_daily_viewers(_t(spark, folder, "views"), path)
+    return monthly.monthly_viewers(spark, path)
+
+
 # ---------------------------------------------------------------- reports
 
 def catalog_genre_counts(spark, folder):

@@ -8,7 +8,7 @@ import math
 import numpy as np
 import pandas as pd
 
-INPUT_TABLES = ("movies", "akas", "ratings", "profiles", "actors")
+INPUT_TABLES = ("movies", "akas", "ratings", "profiles", "actors", "views")
 
 
 def norm(v):
