@@ -482,17 +482,6 @@ def read_csv_inputs_all(spark, csv_folder, multiline: bool = True) -> dict[str,
 
 # ---------------------------------------------------------------- streams
 
-def _no_rows(spark, name: str) -> DataFrame:
-    """An empty input table, for a stream job whose stream has written nothing yet."""
-    from cinerank.sources.tables import ddl
-
-    return spark.createDataFrame([], ddl(name))
-
-
-def _or_empty(table: DataFrame | None, empty) -> DataFrame:
-    return table if table is not None else empty()
-
-
 def _stream_source(folder: str, name: str) -> str:
     """A stream source for one input: its folder, or a glob matching its file."""
     return f"{folder.rstrip('/')}/{name}.parque[t]"
@@ -520,29 +509,24 @@ def stream_profile_upsert(spark, folder):
 
     root, ckpt = _stream_paths(spark, folder, "stream_profile_upsert")
     upsert_profiles(spark, _stream_source(folder, "profiles"), root, ckpt)
-    return _or_empty(profile_table(spark, root).read(), lambda: prof.profile_latest(
-        _no_rows(spark, "profiles")).select(*prof.PROFILE_COLUMNS))
+    return spark.read.parquet(profile_table(spark, root).path)
 
 
 def stream_profile_updates_per_day(spark, folder):
-    from cinerank.streaming.profiles import daily_facts, daily_profile_updates, daily_table
+    from cinerank.streaming.profiles import daily_profile_updates, daily_table
 
     root, ckpt = _stream_paths(spark, folder, "stream_profile_updates_per_day")
     daily_profile_updates(spark, _stream_source(folder, "profiles"), root, ckpt)
-    return _or_empty(daily_table(spark, root).read(),
-                     lambda: daily_facts(_no_rows(spark, "profiles")))
+    return spark.read.parquet(daily_table(spark, root).path)
 
 
 def stream_recommend_refresh(spark, folder):
     from cinerank.streaming.recommend import recommendation_table, refresh_recommendations
 
     root, ckpt = _stream_paths(spark, folder, "stream_recommend_refresh")
-    catalog = materialize(_catalog(spark, folder))
-    refresh_recommendations(spark, catalog, _stream_source(folder, "profiles"),
+    refresh_recommendations(spark, materialize(_catalog(spark, folder)), _stream_source(folder, "profiles"),
                             f"{root}/profiles", f"{root}/recommendations", ckpt)
-    return _or_empty(recommendation_table(spark, f"{root}/recommendations").read(), lambda: rec.recommend(
-        prof.profile_latest(_no_rows(spark, "profiles")), catalog, rec.BATCH_SETTINGS)
-        .select(*rec.RESULT_COLUMNS))
+    return spark.read.parquet(recommendation_table(spark, f"{root}/recommendations").path)
 
 
 def stream_catalog_refresh(spark, folder):
@@ -551,4 +535,18 @@ def stream_catalog_refresh(spark, folder):
     root, ckpt = _stream_paths(spark, folder, "stream_catalog_refresh")
     sources = {n: _stream_source(folder, n) for n in ("movies", "akas", "ratings")}
     landing, _ = refresh_catalog(spark, sources, root, ckpt)
-    return _or_empty(landing.catalog.read(), landing.rebuild)
+    return spark.read.parquet(landing.path)
+
+
+# How far behind the newest row of its stream a row may arrive; this covers several years of history at once.
+VIEW_LATENESS = "2000 days"
+
+
+def stream_views_after_update(spark, folder):
+    """What viewers watch in the week after a profile update, joined from two streams."""
+    from cinerank.streaming.responses import RESPONSES
+    from cinerank.streaming.responses import stream_views_after_update as run
+
+    root, ckpt = _stream_paths(spark, folder, "stream_views_after_update")
+    run(spark, _stream_source(folder, "profiles"), _stream_source(folder, "views"), root, ckpt, VIEW_LATENESS)
+    return spark.read.schema(RESPONSES).parquet(root)

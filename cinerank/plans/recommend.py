@@ -29,6 +29,8 @@ from cinerank.session import materialize
 
 RESULT_COLUMNS = ["user_id", "position", "arm", "tconst", "primaryTitle", "genres",
                   "runtimeMinutes", "averageRating", "total_score"]
+RESULT_SCHEMA = ("user_id string, position int, arm string, tconst string, primaryTitle string, "
+                 "genres string, runtimeMinutes int, averageRating double, total_score double")
 TAILORED, DIVERSE = "tailored", "diverse"
 
 
@@ -142,9 +144,7 @@ def recommend_selected(latest: DataFrame, catalog: DataFrame, user_ids,
 
 
 def empty_result(like: DataFrame) -> DataFrame:
-    schema = ("user_id string, position int, arm string, tconst string, primaryTitle string, "
-              "genres string, runtimeMinutes int, averageRating double, total_score double")
-    return like.sparkSession.createDataFrame([], schema)
+    return like.sparkSession.createDataFrame([], RESULT_SCHEMA)
 
 
 def tailored_candidates(latest: DataFrame, catalog: DataFrame, min_rating: float = 7.0,

@@ -4,7 +4,7 @@ Each of the three inputs is read as a stream. A micro-batch of one input is
 appended to that input's landing table as its own folder, named by batch id
 and written with ``overwrite``, so a replayed batch replaces its own folder
 instead of adding rows twice. The catalog is then rebuilt from the landing
-tables and written as a new version: the runtime median is global, so any new
+tables and written as a whole: the runtime median is global, so any new
 row can change every imputed value and a rebuild is the exact answer. A run over
 the rows at hand publishes once, when all inputs have landed; streams that keep
 running publish after each batch, one at a time.
@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from cinerank.operators.catalog import build_catalog
 from cinerank.sources.tables import bind_by_name, ddl
 from cinerank.streaming.profiles import _run
-from cinerank.streaming.versioned import VersionedTable
 
 INPUTS = ("movies", "akas", "ratings")
 
@@ -31,7 +30,7 @@ class CatalogLanding:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.catalog = VersionedTable(spark, f"{self.root}/catalog")
+        self.path = f"{self.root}/catalog"
         self.publishing = Lock()
 
     def landing(self, name: str) -> str:
@@ -53,10 +52,9 @@ class CatalogLanding:
         return build_catalog(movies, akas, ratings)
 
     def publish(self) -> None:
-        """Write the catalog over all landed rows as the next version."""
+        """Write the catalog over all landed rows as the table at ``path``."""
         with self.publishing:
-            version = (self.catalog.latest_version() or 0) + 1
-            self.rebuild().write.mode("overwrite").parquet(self.catalog.path(version))
+            self.rebuild().write.mode("overwrite").parquet(self.path)
 
 
 def refresh_catalog(spark: SparkSession, sources: dict[str, str], root: str, checkpoint_root: str,

@@ -1,7 +1,7 @@
 """Streaming jobs over arriving profile versions.
 
 ``upsert_profiles`` keeps a current-profile table keyed by user_id: each
-micro-batch is reduced to one version per viewer and stored, and a reader takes
+micro-batch is reduced to one version per viewer and stored, and the table takes
 the greatest stored version of each viewer. Late, older versions and exact
 repeats therefore change nothing, and the final table equals the batch snapshot
 of all rows, however the rows were split.
@@ -14,8 +14,8 @@ each fact once (in the checkpointed state store), and a streaming aggregation
 counts facts per day. No watermark is set, because a row may arrive arbitrarily
 late and must still be counted exactly once.
 
-Both write through ``foreachBatch`` into versioned tables and keep progress in
-their checkpoint folder, so a restart resumes without loss or double counting.
+Both write through ``foreachBatch`` into a partition per batch (see ``batches``) and keep
+progress in their checkpoint folder, so a restart resumes without loss or double counting.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from cinerank.operators.profiles import PROFILE_COLUMNS, profile_latest
 from cinerank.sources.tables import bind_by_name, ddl
-from cinerank.streaming.versioned import ChangeTable, newest_rows
+from cinerank.streaming.batches import BATCH, BatchTable, newest_rows
 
 
 def profile_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -36,23 +36,29 @@ def profile_stream(spark: SparkSession, source: str, files_per_batch: int | None
     return bind_by_name(reader.parquet(source), "profiles")
 
 
-def _run(query_writer, checkpoint: str, available_now: bool):
+def _run(query_writer, checkpoint: str, available_now: bool, *tables: BatchTable):
+    """Start a stream; one over the rows at hand is awaited, and its tables are published."""
+    for table in tables:
+        table.prepare()
     writer = query_writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     query = writer.start()
     if available_now:
         query.awaitTermination()
+        for table in tables:
+            table.publish()
     return query
 
 
-def profile_table(spark: SparkSession, root: str) -> ChangeTable:
-    """The stored profile versions, read as one current profile per viewer."""
-    return ChangeTable(spark, root, lambda rows: profile_latest(rows.drop("v")).select(*PROFILE_COLUMNS))
+def profile_table(spark: SparkSession, root: str) -> BatchTable:
+    """The profile versions of all batches, and one current profile per viewer."""
+    return BatchTable(spark, root, ddl("profiles"),
+                      lambda rows: profile_latest(rows.drop(BATCH)).select(*PROFILE_COLUMNS))
 
 
-def daily_table(spark: SparkSession, root: str) -> ChangeTable:
-    """The stored daily counts, read as the newest row of each day."""
-    return ChangeTable(spark, root, newest_rows("day"))
+def daily_table(spark: SparkSession, root: str) -> BatchTable:
+    """The counts of the days each batch changed, and the newest count of each day."""
+    return BatchTable(spark, root, "day date, versions long, users long", newest_rows("day"))
 
 
 def upsert_profiles(spark: SparkSession, source: str, table_root: str, checkpoint: str,
@@ -61,10 +67,10 @@ def upsert_profiles(spark: SparkSession, source: str, table_root: str, checkpoin
     table = profile_table(spark, table_root)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.write_for_batch(profile_latest(batch).select(*PROFILE_COLUMNS), batch_id)
+        table.write(profile_latest(batch).select(*PROFILE_COLUMNS), batch_id)
 
     writer = profile_stream(spark, source, files_per_batch).writeStream.foreachBatch(upsert)
-    return _run(writer, checkpoint, available_now)
+    return _run(writer, checkpoint, available_now, table)
 
 
 def daily_facts(stream: DataFrame) -> DataFrame:
@@ -90,8 +96,8 @@ def daily_profile_updates(spark: SparkSession, source: str, table_root: str, che
     table = daily_table(spark, table_root)
 
     def update_days(batch: DataFrame, batch_id: int) -> None:
-        table.write_for_batch(batch.select("day", "versions", "users"), batch_id)
+        table.write(batch.select("day", "versions", "users"), batch_id)
 
     counts = daily_facts(profile_stream(spark, source, files_per_batch))
     writer = counts.writeStream.outputMode("update").foreachBatch(update_days)
-    return _run(writer, checkpoint, available_now)
+    return _run(writer, checkpoint, available_now, table)

@@ -4,13 +4,13 @@ The catalog is built once, outside the stream, and its lineage cut. For each
 micro-batch, every viewer in it is recommended afresh from its greatest profile
 version so far (a late older version changes nothing), and the new list replaces
 the viewer's old one as a whole. Only these viewers' rows are written; a viewer
-for whom no film is left gets one row without a film, which readers drop. Viewer results
+for whom no film is left gets one row without a film, which the table leaves out. Viewer results
 depend on the catalog only, never on which other viewers are present, so the
 final table equals the all-viewers batch run.
 
-Both tables are versioned (see ``versioned``), and progress is checkpointed,
-so a restart resumes without loss and a replayed batch rewrites the same
-version.
+Both tables keep a partition per batch (see ``batches``), and progress is
+checkpointed, so a restart resumes without loss and a replayed batch rewrites its
+own partition.
 """
 
 from __future__ import annotations
@@ -18,16 +18,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinerank.operators.profiles import PROFILE_COLUMNS, merge_profiles, profile_latest
-from cinerank.plans.recommend import BATCH_SETTINGS, RESULT_COLUMNS, Settings, recommend
+from cinerank.plans.recommend import BATCH_SETTINGS, RESULT_COLUMNS, RESULT_SCHEMA, Settings, recommend
 from cinerank.session import materialize
 from cinerank.streaming.profiles import _run, profile_stream, profile_table
-from cinerank.streaming.versioned import ChangeTable, newest_rows
+from cinerank.streaming.batches import BatchTable, newest_rows
 
 
-def recommendation_table(spark: SparkSession, root: str) -> ChangeTable:
-    """The stored lists, read as the newest list of each viewer."""
+def recommendation_table(spark: SparkSession, root: str) -> BatchTable:
+    """The lists that each batch renewed, and the newest list of each viewer."""
     newest = newest_rows("user_id")
-    return ChangeTable(spark, root, lambda rows: newest(rows).where("tconst IS NOT NULL"))
+    return BatchTable(spark, root, RESULT_SCHEMA, lambda rows: newest(rows).where("tconst IS NOT NULL"))
 
 
 def refresh_recommendations(spark: SparkSession, catalog: DataFrame, source: str,
@@ -40,12 +40,11 @@ def refresh_recommendations(spark: SparkSession, catalog: DataFrame, source: str
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(profile_latest(batch).select(*PROFILE_COLUMNS))
-        touched, stored = arrived.select("user_id"), profiles.read(batch_id)
-        current = arrived if stored is None else materialize(
-            merge_profiles(stored.join(touched, "user_id", "left_semi"), arrived))
+        touched, stored = arrived.select("user_id"), profiles.current(before=batch_id)
+        current = materialize(merge_profiles(stored.join(touched, "user_id", "left_semi"), arrived))
         fresh = touched.join(recommend(current, catalog, settings), "user_id", "left")
-        lists.write_for_batch(fresh.select(*RESULT_COLUMNS), batch_id)
-        profiles.write_for_batch(arrived, batch_id)
+        lists.write(fresh.select(*RESULT_COLUMNS), batch_id)
+        profiles.write(arrived, batch_id)
 
     writer = profile_stream(spark, source, files_per_batch).writeStream.foreachBatch(refresh)
-    return _run(writer, checkpoint, available_now)
+    return _run(writer, checkpoint, available_now, profiles, lists)

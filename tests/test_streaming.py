@@ -14,8 +14,10 @@ from cinerank.sources.tables import read_table
 from cinerank.streaming.profiles import (
     daily_facts, daily_profile_updates, daily_table, profile_table, upsert_profiles,
 )
-from cinerank.streaming.versioned import ChangeTable, newest_rows
+from cinerank.streaming.batches import BatchTable, newest_rows
+from cinerank.streaming.responses import stream_views_after_update
 
+from frames import rows
 from pyspark.sql import functions as F
 
 
@@ -35,7 +37,7 @@ def test_upsert_stream_equals_latest_profiles(spark, data_root, scratch):
     profiles, source = _split_profiles(spark, data_root, scratch)
     root = os.path.join(scratch, "profiles-table")
     upsert_profiles(spark, source, root, os.path.join(scratch, "ckpt"), files_per_batch=1)
-    streamed = profile_table(spark, root).read().select(*PROFILE_COLUMNS)
+    streamed = spark.read.parquet(profile_table(spark, root).path).select(*PROFILE_COLUMNS)
     assert _same(streamed, profile_latest(profiles).select(*PROFILE_COLUMNS))
 
 
@@ -44,16 +46,16 @@ def test_upsert_stream_resumes_without_reprocessing(spark, data_root, scratch):
     root = os.path.join(scratch, "profiles-table")
     ckpt = os.path.join(scratch, "ckpt")
     upsert_profiles(spark, source, root, ckpt, files_per_batch=2)
-    first = profile_table(spark, root).read()
+    first = spark.read.parquet(profile_table(spark, root).path).toPandas()
     upsert_profiles(spark, source, root, ckpt, files_per_batch=2)
-    assert _same(profile_table(spark, root).read(), first)
+    assert rows(spark.read.parquet(profile_table(spark, root).path).toPandas()) == rows(first)
 
 
 def test_daily_counts_stream_equals_batch_counts(spark, data_root, scratch):
     profiles, source = _split_profiles(spark, data_root, scratch)
     root = os.path.join(scratch, "daily")
     daily_profile_updates(spark, source, root, os.path.join(scratch, "ckpt"), files_per_batch=1)
-    streamed = daily_table(spark, root).read().select("day", "versions", "users")
+    streamed = spark.read.parquet(daily_table(spark, root).path).select("day", "versions", "users")
     batch = (profiles.distinct().groupBy(F.to_date("updated_at").alias("day"))
              .agg(F.count(F.lit(1)).alias("versions"),
                   F.countDistinct("user_id").alias("users")))
@@ -61,17 +63,34 @@ def test_daily_counts_stream_equals_batch_counts(spark, data_root, scratch):
     assert daily_facts(profiles).columns == ["day", "versions", "users"]
 
 
-def test_changes_replace_rows_by_key_and_old_versions_go(spark, scratch):
-    table = ChangeTable(spark, os.path.join(scratch, "changes"), newest_rows("k"), full_every=2)
-    batches = [[("a", 1), ("b", 1)], [("a", 2), ("a", 3)], [("c", 4)], [("b", 5)], [("a", 6)]]
+def test_batches_replace_rows_by_key(spark, scratch):
+    table = BatchTable(spark, os.path.join(scratch, "changes"), "k string, n int", newest_rows("k"))
+    table.prepare()
+    assert table.current().collect() == []
+    batches = [[("a", 1), ("b", 1)], [("a", 2), ("a", 3)], [("c", 4)], [("b", 5)]]
     expected = [[("a", 1), ("b", 1)], [("a", 2), ("a", 3), ("b", 1)], [("a", 2), ("a", 3), ("b", 1), ("c", 4)],
-                [("a", 2), ("a", 3), ("b", 5), ("c", 4)], [("a", 6), ("b", 5), ("c", 4)]]
+                [("a", 2), ("a", 3), ("b", 5), ("c", 4)]]
     for batch_id, (rows, want) in enumerate(zip(batches, expected)):
         for _ in range(2):  # the second time as after a failure
-            table.write_for_batch(spark.createDataFrame(rows, "k string, n int"), batch_id)
-            assert sorted(map(tuple, table.read().collect())) == want
-    assert table.versions() == [2, 3, 4, 5]
-    assert spark.read.parquet(table.path(5)).count() == 1
+            table.write(spark.createDataFrame(rows, table.schema), batch_id)
+            table.publish()
+            assert sorted(map(tuple, spark.read.parquet(table.path).collect())) == want
+    assert sorted(map(tuple, table.current(before=1).collect())) == expected[0]
+
+
+def test_joined_streams_equal_the_joined_tables(spark, data_root, scratch):
+    """Rows arrive out of order in several batches, with a stop in between."""
+    folder = os.path.join(data_root, "sf0.001")
+    tables = {name: read_table(spark, folder, name) for name in ("profiles", "views")}
+    paths = [os.path.join(scratch, name) for name in ("profiles", "views", "pairs", "progress")]
+    for seed in (1, 2):
+        for path, table in zip(paths, tables.values()):
+            table.randomSplit([0.5, 0.5], seed=5)[seed - 1].repartition(2).write.mode("append").parquet(path)
+        stream_views_after_update(spark, *paths, lateness="2000 days", files_per_batch=1)
+    p, v = tables["profiles"].alias("p"), tables["views"].alias("v")
+    soon = "p.user_id = v.user_id AND viewed_at >= updated_at AND viewed_at < updated_at + INTERVAL 168 HOURS"
+    joined = p.join(v, F.expr(soon)).select("p.user_id", "updated_at", "tconst", "viewed_at").distinct()
+    assert joined.count() > 0 and _same(spark.read.parquet(paths[2]), joined)
 
 
 @pytest.fixture
