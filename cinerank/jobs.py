@@ -100,8 +100,7 @@ def exclude_genres(spark, folder):
 def build_catalog(spark, folder):
     """The catalog, written as a table (replacing earlier output) and returned."""
     path = table_path(spark, "catalog")
-    cat.check_runtimes(_t(spark, folder, "movies"), _t(spark, folder, "akas"))
-    _catalog(spark, folder).write.mode("overwrite").parquet(path)
+    cat.require_films(_catalog(spark, folder)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -198,9 +197,10 @@ def profile_merge(spark, folder):
 # ---------------------------------------------------------------- neighbours
 
 def _viewers(catalog, latest):
-    """Viewer scoring inputs, computed once: the pool search, the hot-key
-    count and the per-viewer join all read them."""
-    return materialize(rec.viewers_of(latest, catalog))
+    """Viewers with their genre signature and favourites, computed once: the pool
+    search, the hot-key count and the per-viewer join all read them."""
+    return materialize(feat.with_user_signature(prof.viewer_features(latest), catalog)
+                       .select("user_id", F.col("signature").alias("U"), "favorites"))
 
 
 def knn_pool(spark, folder, k: int = DEFAULT_K):

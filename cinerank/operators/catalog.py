@@ -22,10 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.functions.text import is_blank, parse_number, split_tokens
+from cinerank.operators.median import exact_median
+from cinerank.session import materialize
 
 DEFAULT_REGION = "ES"
 # Genre labels whose films never enter the catalog.
 DEFAULT_EXCLUDED_LABELS = ("Documentary", "Music")
+NO_RUNTIME = "no running time parses as a number"
 MISSING_GENRES_TEXT = "\\N"
 
 CATALOG_COLUMNS = ["tconst", "primaryTitle", "genres", "genres_list", "runtimeMinutes",
@@ -83,15 +86,12 @@ def runtime_median(joined: DataFrame) -> DataFrame:
     """Exact median of the parsed running times over the joined rows.
 
     One row with ``median_runtime`` and ``values``; fails when nothing parses.
-    Spark's ``median`` keeps a count per distinct value, which suits minutes.
     """
-    values = joined.select(parse_number("runtimeMinutes").alias("v")).where(F.col("v").isNotNull())
-    agg = values.agg(F.median("v").alias("median_runtime"), F.count("v").alias("values"))
-    return agg.select(
-        F.when(F.col("values") > 0, F.col("median_runtime"))
-        .otherwise(F.raise_error(F.lit("no running time parses as a number"))).cast("double")
-        .alias("median_runtime"),
-        F.col("values"))
+    median, values = exact_median(joined.select(parse_number("runtimeMinutes").alias("v")), "v")
+    if median is None:
+        raise ValueError(NO_RUNTIME)
+    return joined.sparkSession.range(1).select(
+        F.lit(float(median)).alias("median_runtime"), F.lit(values).cast("long").alias("values"))
 
 
 def approx_runtime_median(joined: DataFrame, accuracy: int = 100_000) -> DataFrame:
@@ -104,7 +104,7 @@ def approx_runtime_median(joined: DataFrame, accuracy: int = 100_000) -> DataFra
     agg = values.agg(F.percentile_approx("v", 0.5, accuracy).alias("m"), F.count("v").alias("values"))
     return agg.select(
         F.when(F.col("values") > 0, F.col("m"))
-        .otherwise(F.raise_error(F.lit("no running time parses as a number"))).cast("double")
+        .otherwise(F.raise_error(F.lit(NO_RUNTIME))).cast("double")
         .alias("median_runtime"),
         F.col("values"))
 
@@ -112,29 +112,15 @@ def approx_runtime_median(joined: DataFrame, accuracy: int = 100_000) -> DataFra
 def impute_runtime(joined: DataFrame) -> DataFrame:
     """Fill unparsable running times with the exact median and truncate to int.
 
-    The median is an uncorrelated scalar subquery: Spark computes it once and
-    inlines the value, with no join. A row needing the median when nothing
-    parses fails the job. ``runtime_text`` keeps the raw value.
+    Fails when there are rows but nothing parses. ``joined`` is read several times, so it
+    should be stored. ``runtime_text`` keeps the raw value.
     """
-    values = joined.select(parse_number("runtimeMinutes").alias("v"))
-    median = values.agg(F.median("v")).scalar()
     value = parse_number("runtimeMinutes")
-    filled = (F.when(value.isNotNull(), value)
-              .when(median.isNotNull(), median)
-              .otherwise(F.raise_error(F.lit("no running time parses as a number"))))
+    median, _ = exact_median(joined.select(value.alias("v")), "v")
+    if median is None and not joined.isEmpty():
+        raise ValueError(NO_RUNTIME)
     return (joined.withColumn("runtime_text", F.col("runtimeMinutes"))
-            .withColumn("runtimeMinutes", filled.try_cast("int")))
-
-
-def check_runtimes(movies: DataFrame, akas: DataFrame, region: str = DEFAULT_REGION) -> None:
-    """Fail when no localised film has a running time that parses.
-
-    Jobs call this before they replace an earlier catalog, which an empty or
-    unreadable input would otherwise wipe out.
-    """
-    localized = localized_titles(movies, regional_titles(akas, region))
-    if localized.where(parse_number("runtimeMinutes").isNotNull()).isEmpty():
-        raise ValueError("no running time parses as a number")
+            .withColumn("runtimeMinutes", F.coalesce(value, F.lit(median)).try_cast("int")))
 
 
 def split_genres(movies: DataFrame) -> DataFrame:
@@ -164,7 +150,8 @@ def catalog_rows(movies: DataFrame, akas: DataFrame, ratings: DataFrame,
                  region: str = DEFAULT_REGION,
                  excluded_labels: Sequence[str] = DEFAULT_EXCLUDED_LABELS) -> DataFrame:
     """The catalog with the raw running-time text kept as ``runtime_text``."""
-    joined = join_ratings(localized_titles(movies, regional_titles(akas, region)), ratings)
+    # Stored, since the median and the catalog both read it: the inputs are joined once.
+    joined = materialize(join_ratings(localized_titles(movies, regional_titles(akas, region)), ratings))
     imputed = impute_runtime(joined)
     with_genres = imputed.where(has_genres("genres")).withColumn("genres_list", split_tokens("genres"))
     return exclude_labels(with_genres, excluded_labels)
@@ -182,6 +169,17 @@ def build_catalog(movies: DataFrame, akas: DataFrame, ratings: DataFrame,
     return catalog_rows(movies, akas, ratings, region, excluded_labels).select(*CATALOG_COLUMNS)
 
 
+def require_films(catalog: DataFrame) -> DataFrame:
+    """The catalog as it is; fails without films.
+
+    Jobs call this before they replace an earlier catalog, which an empty or
+    unreadable input would otherwise wipe out.
+    """
+    if catalog.isEmpty():
+        raise ValueError("the catalog has no films")
+    return catalog
+
+
 def catalog_quarantine(movies: DataFrame, akas: DataFrame, region: str = DEFAULT_REGION,
                        excluded_labels: Sequence[str] = DEFAULT_EXCLUDED_LABELS) -> DataFrame:
     """Every film the catalog leaves out, with the first reason that applies.

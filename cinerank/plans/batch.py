@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.operators.catalog import build_catalog, check_runtimes
+from cinerank.operators.catalog import build_catalog, require_films
 from cinerank.operators.profiles import profile_latest
 from cinerank.plans.recommend import BATCH_SETTINGS, Settings, recommend
 from cinerank.session import materialize
@@ -44,8 +44,7 @@ def run_batch(spark: SparkSession, input_folder: str, output_path: str,
 
     movies, akas, ratings = read("movies"), read("akas"), read("ratings")
     profiles = read("profiles").where(F.col("user_id").isNotNull())
-    check_runtimes(movies, akas)
-    catalog = materialize(build_catalog(movies, akas, ratings))
+    catalog = materialize(require_films(build_catalog(movies, akas, ratings)))
     latest = materialize(profile_latest(profiles))
     recs = recommend(latest, catalog, settings)
     recs.write.mode("overwrite").parquet(output_path)
