@@ -1,9 +1,10 @@
 """Best-fit packing of documents into training sequences of several permitted lengths.
 
 Pieces are placed longest first. Each goes to the open sequence it fills best;
-if it fits none, a new sequence is opened, of the permitted length that costs
-least per word, given what is left to fill it with. At the end each sequence
-shrinks to the shortest permitted length that holds its contents.
+if it fits none, a new sequence is opened. For each permitted length, the pieces
+still to be placed show how well they could fill it up, and the length that costs
+least per word is taken. At the end each sequence shrinks to the shortest permitted
+length that holds its contents.
 
 Documents are dealt by a hash into shards of bounded size that are packed
 independently; each shard wastes a few sequences at most.
@@ -34,19 +35,29 @@ def best_fit(lengths: Sequence[int], capacities: Sequence[int], sequence_cost: f
     Returns the sequence number of each length and the final capacity of each
     sequence.
     """
-    capacities, left = sorted(capacities), sum(lengths)
+    capacities, falling = sorted(capacities), [-length for length in lengths]
     room: list[tuple[int, int]] = []  # free words and number of each open sequence, sorted
     used, places = [], []
-    for length in lengths:
+
+    def filled(capacity: int, place: int) -> int:
+        """Words in a sequence that begins with a piece and takes the longest later ones that still fit."""
+        words = lengths[place]
+        while words < capacity:
+            place = bisect_left(falling, words - capacity, place + 1)
+            if place == len(lengths):
+                break
+            words += lengths[place]
+        return words
+
+    for place, length in enumerate(lengths):
         at = bisect_left(room, (length, -1))
         if at < len(room):
             free, number = room.pop(at)
         else:
             free = min((c for c in capacities if c >= length),
-                       key=lambda c: ((c + sequence_cost) / min(c, left), c))
+                       key=lambda c: ((c + sequence_cost) / filled(c, place), c))
             number = len(used)
             used.append(0)
-        left -= length
         used[number] += length
         places.append(number)
         if free > length:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict
 
 from corpus import documents
@@ -21,6 +22,32 @@ def test_best_fit_holds_all_lengths_in_the_smallest_capacity(lengths):
     assert all(capacities[i] == min(c for c in (16, 32, 64) if c >= used[i]) for i in used)
 
 
+def cheapest(lengths, capacities, cost):
+    """The least cost of all ways to deal the lengths over sequences."""
+    best = [0] + [None] * ((1 << len(lengths)) - 1)
+    for chosen in range(1, len(best)):
+        first, part = chosen & -chosen, chosen
+        while part:
+            words = sum(length for i, length in enumerate(lengths) if part >> i & 1)
+            if part & first and words <= capacities[-1]:
+                total = best[chosen ^ part] + cost + min(c for c in capacities if c >= words)
+                best[chosen] = total if best[chosen] is None else min(best[chosen], total)
+            part = (part - 1) & chosen
+    return best[-1]
+
+
+def test_lengths_are_chosen_by_what_is_left_to_fill_them():
+    """On small inputs the cost is near that of the best packing, and no length is always preferred."""
+    draw, ours, best, chosen = random.Random(4), 0, 0, set()
+    for _ in range(150):
+        lengths = sorted((draw.choice([7, 15, 16, 31, 33, 48]) for _ in range(draw.randint(1, 7))), reverse=True)
+        _, capacities = best_fit(lengths, (16, 32, 64), 4)
+        own, least = sum(capacities) + 4 * len(capacities), cheapest(lengths, (16, 32, 64), 4)
+        assert least <= own <= 1.5 * least
+        ours, best, chosen = ours + own, best + least, chosen | set(capacities)
+    assert ours <= 1.05 * best and chosen == {16, 32, 64}
+
+
 def test_documents_are_cut_packed_and_complete(spark):
     sizes = [i * 37 % 211 for i in range(600)] + [5000]
     docs = documents(spark, ["w " * n for n in sizes]).withColumnsRenamed({"lang": "words", "n_chars": "length"})
