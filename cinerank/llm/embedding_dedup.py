@@ -28,6 +28,8 @@ from cinerank.session import materialize
 SUBSPACES = 8
 #: Most vectors of a tile, about.
 TILE_ROWS = 1500
+#: Pairs compared at a time, about.
+PAIRS = 100_000
 #: Room for rounding in the distance filters; the cosine itself is compared exactly.
 SLACK = 1e-9
 
@@ -57,18 +59,39 @@ def principal_axes(vectors: DataFrame, size: int) -> np.ndarray:
     return np.linalg.eigh(total.reshape(size, size))[1][:, ::-1]
 
 
+def near_in_block(x: np.ndarray, y: np.ndarray, share: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows of ``x`` and ``y`` whose squared distance is at most ``share``, some at a time.
+
+    The rows of ``y`` are sorted by their first coordinate, so each row of ``x`` meets only
+    those within reach there. Of these, each further coordinate rules out more.
+    """
+    order, reach = np.argsort(y[:, 0], kind="stable"), sqrt(share)
+    y = y[order]
+    first = np.searchsorted(y[:, 0], x[:, 0] - reach)
+    met = np.searchsorted(y[:, 0], x[:, 0] + reach, side="right") - first
+    for rows in np.split(np.arange(len(x)), np.flatnonzero(np.diff(np.cumsum(met) // PAIRS)) + 1):
+        i = np.repeat(rows, met[rows])
+        j = np.arange(len(i)) - np.repeat(np.cumsum(met[rows]) - met[rows], met[rows]) + first[i]
+        apart = np.zeros(len(i))
+        for axis in range(x.shape[1]):
+            apart += (x[i, axis] - y[j, axis]) ** 2
+            close = apart <= share
+            i, j, apart = i[close], j[close], apart[close]
+        yield i, order[j]
+
+
 def links_between(left: np.ndarray, right: np.ndarray, axes: np.ndarray, cosine: float) -> np.ndarray:
-    """Which rows of two tiles reach the cosine."""
+    """Which rows of two tiles reach the cosine. Only pairs that are near in some block are compared in full."""
     share = (2 - 2 * cosine) / SUBSPACES + SLACK
     a, b = left @ axes, right @ axes
     candidate = np.zeros((len(left), len(right)), dtype=bool)
-    for block in range(SUBSPACES):
-        x, y = a[:, block::SUBSPACES], b[:, block::SUBSPACES]
-        candidate |= (x * x).sum(1)[:, None] + (y * y).sum(1) - 2 * (x @ y.T) <= share
+    for block in range(min(SUBSPACES, a.shape[1])):
+        for i, j in near_in_block(a[:, block::SUBSPACES], b[:, block::SUBSPACES], share):
+            candidate[i, j] = True
     linked = np.zeros_like(candidate)
     i, j = np.nonzero(candidate)
-    for at in range(0, len(i), 100_000):
-        own = slice(at, at + 100_000)
+    for at in range(0, len(i), PAIRS):
+        own = slice(at, at + PAIRS)
         linked[i[own], j[own]] = np.einsum("ij,ij->i", left[i[own]], right[j[own]]) >= cosine
     return linked
 

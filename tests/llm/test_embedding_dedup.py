@@ -54,6 +54,26 @@ def test_links_equal_all_cosines(spark, monkeypatch):
     assert by_id(similar_vectors(table), "vec_id") == expected(rows)
 
 
+def test_blocks_compare_few_pairs_of_clustered_vectors():
+    """Every pair within the limit is near in some block, and most other pairs are near in none."""
+    draw = np.random.default_rng(2)
+    rows = draw.normal(size=(60, 64))[draw.integers(60, size=900)] + 0.05 * draw.normal(size=(900, 64))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    axes, share = np.linalg.eigh(rows.T @ rows)[1][:, ::-1], (2 - 2 * 0.98) / embedding_dedup.SUBSPACES
+    near = {(i, j) for block in range(embedding_dedup.SUBSPACES)
+            for own in embedding_dedup.near_in_block(*[(rows @ axes)[:, block::embedding_dedup.SUBSPACES]] * 2, share)
+            for i, j in zip(*map(np.ndarray.tolist, own))}
+    linked = set(zip(*map(np.ndarray.tolist, np.nonzero(rows @ rows.T >= 0.98))))
+    assert len(linked) > 900 and linked <= near and len(near) < 0.05 * 900 * 900
+
+
+def test_repeated_rows(spark):
+    rows = made_up(20)
+    table = spark.createDataFrame(rows, SCHEMA)
+    found = similar_vectors(table.union(table)).collect()
+    assert len(found) == 40 and all(row.n_links % 2 == 1 for row in found)
+
+
 def test_empty_tables(spark):
     table = spark.createDataFrame([(1, None, 0, 0)], SCHEMA)
     assert [tuple(r) for r in similar_vectors(table).collect()] == [(1, 0, 1, True)]
