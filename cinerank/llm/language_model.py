@@ -28,11 +28,11 @@ from cinerank.session import materialize
 #: Frequent words with a symbol of their own, and symbols for the others, by length in bytes.
 FREQUENT_WORDS = 20_000
 LENGTHS = 16
+#: Symbols are stored in 16 bits.
+MOST_SYMBOLS = 1 << 16
 STATES = 6
 ROUNDS = 4
-#: Training reads longer texts in parts of this many tokens, as if each were a text.
-PART_TOKENS = 1024
-#: Tokens whose state probabilities are held at once.
+#: Tokens whose state probabilities are held at once; a longer text comes alone.
 BATCH_TOKENS = 400_000
 #: Stands for the end of a text among the word hashes.
 END = np.uint64(0x2545F4914F6CDD1D)
@@ -171,9 +171,8 @@ def train(encoded: DataFrame, totals: np.ndarray, states: int = STATES, rounds:
             total = np.zeros((size + states + 1, states))
             for batch in batches:
                 texts = [np.frombuffer(symbols, dtype=np.uint16) for symbols in batch["symbols"]]
-                parts = [text[i:i + PART_TOKENS] for text in texts for i in range(0, len(text), PART_TOKENS)]
-                for group in batches_of(parts):
-                    first, steps, emitted = model.expected_counts(TimeMajor.of([parts[i] for i in group]))
+                for group in batches_of(texts):
+                    first, steps, emitted = model.expected_counts(TimeMajor.of([texts[i] for i in group]))
                     total += np.vstack([emitted, steps, first])
             used = np.flatnonzero(total.any(axis=1))
             yield pd.DataFrame(total[used], columns=[f"s{i}" for i in range(states)]).assign(place=used)
@@ -196,20 +195,28 @@ def train(encoded: DataFrame, totals: np.ndarray, states: int = STATES, rounds:
 
 
 def most_used(counts: DataFrame, most: int) -> list:
-    """The most used words, at most ``most`` of them.
+    """The most used words, ``most`` of them or all there are.
 
     Words are first counted by how often they are used, in steps of about one
-    percent, to find a lower limit that few enough of them reach. Sorting for
-    the top would send that many words from every task.
+    percent, to find the step at which the limit is reached. Words of that step are
+    taken in the order of their hash. Sorting for the top would send ``most`` words
+    from every task.
     """
     grade = F.floor(F.log2("uses") * 64)
-    limit = None
+    above, left, last, share = None, most, None, 0.0
     for row in sorted(counts.groupBy(grade.alias("grade")).count().collect(), reverse=True):
-        most -= row["count"]
-        if most < 0:
+        if row["count"] > left:
+            last = row["grade"]
+            # Hashes are spread evenly, so a share of their range holds about that share of the words.
+            share = min(1.0, (left + 6 * left ** 0.5 + 6) / row["count"])
             break
-        limit = row["grade"]
-    return [] if limit is None else counts.where(grade >= limit).collect()
+        above, left = row["grade"], left - row["count"]
+    taken = [] if above is None else counts.where(grade >= above).collect()
+    if last is not None and left:
+        upper = F.lit(min(int(-2.0 ** 63 + share * 2.0 ** 64), (1 << 63) - 1))
+        near = counts.where((grade == last) & (F.col("word") <= upper))
+        taken += sorted(near.collect(), key=lambda row: row["word"])[:left]
+    return taken
 
 
 def score_texts(docs: DataFrame, training: Column, frequent_words: int = FREQUENT_WORDS,
@@ -227,6 +234,8 @@ def score_texts(docs: DataFrame, training: Column, frequent_words: int = FREQUEN
     all rows with their id. Other columns are ignored. An empty table gives an
     empty one.
     """
+    if not 0 <= frequent_words <= MOST_SYMBOLS - LENGTHS:
+        raise ValueError(f"frequent_words must lie in [0, {MOST_SYMBOLS - LENGTHS}], got {frequent_words}")
     texts = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"),
                         F.coalesce(training, F.lit(False)).alias("training"))
     kind = texts.schema["id"].dataType.simpleString()

@@ -13,7 +13,7 @@ import pytest
 from corpus import by_id, documents
 from pyspark.sql import functions as F
 
-from cinerank.llm.language_model import HiddenMarkov, TimeMajor, score_texts
+from cinerank.llm.language_model import HiddenMarkov, TimeMajor, most_used, score_texts
 
 
 def words(text):
@@ -71,6 +71,18 @@ def test_forward_and_counts_equal_sums_over_all_paths():
         assert found == pytest.approx(wanted)
 
 
+def test_frequent_words_fill_their_limit(spark):
+    """Many words of equal use don't push each other out, and the most used ones come first."""
+    counts = spark.range(5_000).select(F.xxhash64("id").alias("word"), F.lit(3).alias("length"),
+                                       F.when(F.col("id") < 7, 90).otherwise(2).alias("uses"))
+    for most in (0, 5, 7, 8, 1_000, 4_999, 5_000, 9_000):
+        taken = most_used(counts, most)
+        assert len({row.word for row in taken}) == len(taken) == min(most, 5_000)
+        assert sum(row.uses == 90 for row in taken) == min(most, 7)
+    with pytest.raises(ValueError):
+        score_texts(documents(spark, ["a"]), F.lit(True), 1 << 16)
+
+
 def test_empty_tables(spark):
     docs = documents(spark, ["a b", None])
     assert score_texts(docs.limit(0), F.lit(True)).collect() == []
