@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinerank.functions.text import nonempty_tokens, split_tokens
+from cinerank.operators.joins import hot_key_join
+from cinerank.session import materialize
 
 MISSING_LABEL = "\\N"
+# Films of one viewer that are paired by one task.
+HISTORY_BLOCK = 1000
 
 
 def recommendation_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -36,7 +40,7 @@ def favorite_genre_agreement(latest: DataFrame, catalog: DataFrame) -> DataFrame
         "user_id", F.coalesce(nonempty_tokens("preferred_genres"), F.array().cast("array<string>")).alias("preferred"),
         F.explode(F.array_distinct(split_tokens("favorite_movies"))).alias("tconst"))
     agrees = F.arrays_overlap("genres_list", "preferred")
-    return (named.join(films, "tconst").groupBy("user_id")
+    return (hot_key_join(named, films, ["tconst"], "user_id").groupBy("user_id")
             .agg(F.count(F.lit(1)).alias("favorites_in_catalog"), F.count_if(agrees).alias("agreeing"))
             .withColumn("agreement", F.col("agreeing") / F.col("favorites_in_catalog")))
 
@@ -53,7 +57,7 @@ def profiles_from_views(views: DataFrame, movies: DataFrame, labels: int = 4) ->
         (F.sum("minutes") / F.count("minutes")).cast("int").alias("average_watch_time"),
         F.max("viewed_at").alias("updated_at"))
     films = movies.select("tconst", F.array_distinct(split_tokens("genres")).alias("labels"))
-    uses = (views.select("user_id", "tconst").distinct().join(films, "tconst")
+    uses = (hot_key_join(views.select("user_id", "tconst").distinct(), films, ["tconst"], "user_id")
             .select("user_id", F.explode("labels").alias("label"))
             .where((F.col("label") != "") & (F.col("label") != MISSING_LABEL)).groupBy("user_id", "label").count())
     # A viewer has few labels, so they are ranked within one row.
@@ -65,20 +69,36 @@ def profiles_from_views(views: DataFrame, movies: DataFrame, labels: int = 4) ->
         "average_watch_time", "preferred_genres", "updated_at")
 
 
-def also_viewed(catalog: DataFrame, views: DataFrame, keep: int = 10) -> DataFrame:
-    """The films that most viewers of each catalog film also watched.
+def common_viewers(seen: DataFrame, block: int = HISTORY_BLOCK) -> DataFrame:
+    """For each pair of different films, how many viewers saw both.
 
-    Pairs are formed within each viewer's own history and counted before the
-    shuffle, so a film that most viewers watched is never gathered in one task.
+    Pairs are formed within each viewer's own history and counted before the shuffle, so a
+    film that most viewers watched is never gathered in one task. A long history is dealt
+    over blocks of about ``block`` films, and its pairs of blocks over tasks.
     """
-    seen = views.select("user_id", "tconst").distinct().join(
-        catalog.select("tconst").distinct(), "tconst")
+    sizes = seen.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / block).alias("blocks"))
+    own = F.pmod(F.xxhash64("tconst"), F.col("blocks"))
+    dealt = seen.join(sizes, "user_id").select("user_id", "blocks", own.alias("block"), "tconst")
+    others = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    # A film meets the films of each block: once as the one asked for, once as one of those met.
+    asked = dealt.select("user_id", "block", F.explode(others).alias("other"), "tconst", F.lit(True).alias("asks"))
+    met = dealt.select("user_id", F.explode(others).alias("block"), F.col("block").alias("other"), "tconst",
+                       F.lit(False).alias("asks"))
+    films = lambda asks: F.collect_list(F.when(F.col("asks") == asks, F.col("tconst")))
+    return (asked.union(met).groupBy("user_id", "block", "other").agg(films(True).alias("films"), films(False).alias("others"))
+            .where((F.size("films") > 1) | (F.size("others") > 1) | (F.col("block") != F.col("other")))
+            .select(F.explode("films").alias("tconst"), "others")
+            .select("tconst", F.explode("others").alias("other_tconst"))
+            .where("tconst <> other_tconst").groupBy("tconst", "other_tconst")
+            .agg(F.count(F.lit(1)).alias("common_viewers")))
+
+
+def also_viewed(catalog: DataFrame, views: DataFrame, keep: int = 10) -> DataFrame:
+    """The films that most viewers of each catalog film also watched."""
+    seen = materialize(hot_key_join(views.select("user_id", "tconst").distinct(),
+                                    catalog.select("tconst").distinct(), ["tconst"], "user_id"))
     viewers = seen.groupBy("tconst").count()
-    histories = seen.groupBy("user_id").agg(F.collect_list("tconst").alias("films")).where(F.size("films") > 1)
-    pairs = (histories.select(F.explode("films").alias("tconst"), "films")
-             .select("tconst", F.explode("films").alias("other_tconst"))
-             .where("tconst <> other_tconst").groupBy("tconst", "other_tconst")
-             .agg(F.count(F.lit(1)).alias("common_viewers")))
+    pairs = common_viewers(seen)
     sized = (pairs.join(viewers.withColumnRenamed("count", "own"), "tconst")
              .join(viewers.select(F.col("tconst").alias("other_tconst"), F.col("count").alias("others")),
                    "other_tconst"))

@@ -65,3 +65,11 @@ def test_also_viewed(spark):
     third = round(2 / 3, 6)
     assert sorted(found) == [("a", 1, "b", 2, third), ("a", 2, "c", 1, round(1 / 3, 6)), ("b", 1, "a", 2, third),
                              ("b", 2, "c", 2, third), ("c", 1, "b", 2, third), ("c", 2, "a", 1, round(1 / 3, 6))]
+
+
+def test_long_histories_are_paired_block_by_block(spark):
+    seen = spark.createDataFrame([(u, f"t{i}") for u, n in (("ann", 30), ("ben", 4), ("eve", 1)) for i in range(n)],
+                                 "user_id string, tconst string")
+    whole, dealt = (sorted(map(tuple, viewing.common_viewers(seen, block).collect())) for block in (1000, 7))
+    assert whole == dealt and len(whole) == 30 * 29
+    assert {(a, b): n for a, b, n in whole}["t3", "t0"] == 2
