@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from cinerank.functions.scoring import rating_value
 from cinerank.functions.text import nonempty_token_set, nonempty_tokens, split_tokens, token_set
-from cinerank.operators.features import item_genre_signatures, vocabulary_labels
+from cinerank.operators.features import item_genre_signatures, user_signature, vocabulary_array, vocabulary_labels
 from cinerank.operators.joins import hot_key_join
+from cinerank.operators.label_sets import overlap_counts
 from cinerank.operators.neighbours import catalog_items, signature_pool
 
 RATING_THRESHOLDS = [float(t) for t in range(0, 11)]
@@ -171,8 +172,8 @@ def rating_threshold_counts(catalog: DataFrame) -> DataFrame:
 def disjoint_item_counts(latest: DataFrame, catalog: DataFrame, min_rating: float = 8.0) -> DataFrame:
     """Per viewer, films sharing no genre with it, and how many of those qualify.
 
-    Counted per genre signature: the films overlapping a viewer signature come
-    from an equi-join on shared labels, and disjoint = all - overlapping.
+    Counted per genre signature: an index of genre sets tells how many films
+    overlap a viewer's, and disjoint = all - overlapping.
     Favourites are subtracted per viewer through a join on the film id. Very
     common favourites and signatures are split over several tasks.
     """
@@ -184,12 +185,11 @@ def disjoint_item_counts(latest: DataFrame, catalog: DataFrame, min_rating: floa
     all_ok = per_sig.agg(F.sum("ok_films")).scalar()
 
     viewers = latest.select("user_id", token_set("preferred_genres").alias("tokens"))
-    vocab = vocabulary_labels(catalog)
-    u_sigs = viewers.select(F.col("tokens").alias("U")).distinct()
-    u_labels = u_sigs.select("U", F.explode("U").alias("label")).join(vocab, "label", "left_semi")
-    g_labels = per_sig.select("G", "films", "ok_films", F.explode("G").alias("label"))
-    overlap_pairs = u_labels.join(g_labels, "label").select("U", "G", "films", "ok_films").distinct()
-    overlap = overlap_pairs.groupBy("U").agg(F.sum("films").alias("ov"), F.sum("ok_films").alias("ov_ok"))
+    known = viewers.select("tokens").distinct().withColumn(
+        "U", user_signature(F.col("tokens"), vocabulary_array(catalog)))
+    overlap = (overlap_counts(known.select("U").distinct(), per_sig, "films", "ok_films")
+               .groupBy("U").agg(F.sum("films").alias("ov"), F.sum("ok_films").alias("ov_ok"))
+               .join(known, "U").drop("U"))
 
     named = latest.select("user_id", token_set("preferred_genres").alias("tokens"),
                           F.explode(nonempty_token_set("favorite_movies")).alias("tconst"))
@@ -197,7 +197,7 @@ def disjoint_item_counts(latest: DataFrame, catalog: DataFrame, min_rating: floa
            .where(~F.arrays_overlap(F.col("G"), F.col("tokens")))
            .groupBy("user_id").agg(F.count(F.lit(1)).alias("fav_ok")))
 
-    result = (hot_key_join(viewers, overlap.withColumnRenamed("U", "tokens"), ["tokens"], "user_id", how="left")
+    result = (hot_key_join(viewers, overlap, ["tokens"], "user_id", how="left")
               .join(fav, "user_id", "left"))
     return result.select(
         "user_id",
