@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cinerank.llm.columns import SPACE_CLASS, whole_text
+from cinerank.operators.joins import ROWS, hot_key_join
+from cinerank.session import materialize
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -33,12 +35,14 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     ).withColumn("digest", F.unhex(F.md5("body")))
     distinct = texts.groupBy("digest", "body", "length").agg(
         F.count("*").alias("rows"), F.min("id").alias("id"))
-    groups = distinct.select("digest", F.sha2("body", 256).alias("sha256"), "length", "rows", "id").groupBy(
+    groups = materialize(distinct.select("digest", F.sha2("body", 256).alias("sha256"), "length", "rows", "id").groupBy(
         "digest", "sha256").agg(
         F.sum("rows").alias("group_size"),
-        F.min(F.struct((-F.col("length")).alias("shortness"), "id")).alias("best"))
+        F.min(F.struct((-F.col("length")).alias("shortness"), "id")).alias("best")))
     members = texts.select("id", "digest", F.sha2("body", 256).alias("sha256"))
-    return members.join(groups, ["digest", "sha256"]).select(
+    # A text with very many copies is dealt over several tasks.
+    return hot_key_join(members, groups, ["digest", "sha256"], "id", counts=groups.select(
+        "digest", "sha256", F.col("group_size").alias(ROWS))).select(
         F.col("id").alias(id_col),
         F.col("best.id").alias("keep_id"),
         "group_size",

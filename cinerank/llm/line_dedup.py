@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from cinerank.llm.columns import WHITESPACE, ascii_lower, whole_text
+from cinerank.operators.joins import ROWS, hot_key_join
+from cinerank.session import materialize
 
 
 def line_key(line: Column) -> Column:
@@ -37,14 +39,16 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, id_col: str = "doc_id
     rest = F.struct(F.lit(None).alias("none"), *carry).alias("rest")
     texts = docs.select(F.col(id_col).alias("id"), F.split(whole_text(text_col), "\n", -1).alias("lines"), rest)
     keys = texts.select("id", F.transform("lines", line_key).alias("keys"))
-    common = (
+    common = materialize(
         keys.select(F.explode(F.array_distinct(F.array_compact("keys"))).alias("key"))
         .groupBy(F.unhex("key").alias("key")).count()
-        .where(F.col("count") >= min_docs).select("key")
+        .where(F.col("count") >= min_docs).withColumnRenamed("count", ROWS)
     )
     placed = keys.select("id", F.posexplode("keys").alias("place", "key")).where(F.col("key").isNotNull())
+    # A line in very many documents is dealt over several tasks.
     dropped = (
-        placed.select("id", "place", F.unhex("key").alias("key")).join(common, "key")
+        hot_key_join(placed.select("id", "place", F.unhex("key").alias("key")), common.select("key"), ["key"], "id",
+                     counts=common)
         .groupBy("id").agg(F.collect_set("place").alias("dropped"))
     )
     lines, places = F.col("lines"), F.sequence(F.lit(0), F.size("lines") - 1)

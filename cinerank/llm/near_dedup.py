@@ -31,6 +31,7 @@ from cinerank.llm.columns import whole_text
 from cinerank.llm.components import connected_components
 from cinerank.llm.hashing import mix
 from cinerank.llm.shingles import shingle_sets
+from cinerank.operators.joins import ROWS, hot_key_join
 from cinerank.session import materialize
 
 THRESHOLD = 0.75
@@ -204,7 +205,8 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, miss_probabil
     sketches = materialize(texts.mapInPandas(
         sketch, f"id {kind}, n_shingles long, digest binary, signature binary, bands array<long>"))
 
-    firsts = sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("id").alias("first"))
+    firsts = materialize(sketches.where("n_shingles > 0").groupBy("digest").agg(
+        F.min("id").alias("first"), F.count("*").alias(ROWS)))
     distinct = sketches.select("id", "signature", "bands").join(firsts.select(F.col("first").alias("id")), "id", "semi")
     entries = distinct.select("id", F.explode("bands").alias("bucket"))
     shared = entries.join(entries.groupBy("bucket").count().where("count > 1"), "bucket")
@@ -236,8 +238,13 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, miss_probabil
     links = links.union(exact_links(probes, members, candidates, threshold))
 
     components = connected_components(links).withColumnRenamed("id", "first")
-    return sketches.select("id", "n_shingles", "digest").join(firsts, "digest", "left").join(
-        components, "first", "left").select(
+    found = firsts.drop(ROWS).join(components, "first", "left")
+    # A text with very many copies is dealt over several tasks; texts without shingles need no join.
+    joined = hot_key_join(sketches.where("n_shingles > 0").select("id", "n_shingles", "digest"), found, ["digest"], "id",
+                          counts=firsts.select("digest", ROWS))
+    alone = sketches.where("n_shingles = 0").select(
+        "id", "n_shingles", F.lit(None).cast(kind).alias("component"), F.lit(None).cast(kind).alias("first"))
+    return joined.select(alone.columns).union(alone).select(
         F.col("id").alias(id_col), "n_shingles",
         F.coalesce("component", "first", "id").alias("component_id"),
     ).withColumn("kept", F.col(id_col) == F.col("component_id"))
