@@ -23,7 +23,7 @@ from cinerank.operators import profiles as prof
 from cinerank.operators.neighbours import (
     DEFAULT_K, approx_signature_pool, catalog_items, signature_pool, viewer_pool,
 )
-from cinerank.plans import evaluation, history, monthly, quality, reports, similar, viewing
+from cinerank.plans import charts, evaluation, history, monthly, quality, reports, similar, viewing
 from cinerank.plans import recommend as rec
 from cinerank.plans.batch import run_batch
 from cinerank.session import materialize, table_path
@@ -365,6 +365,17 @@ def monthly_viewers(spark, folder):
     return monthly.monthly_viewers(spark, path)
 
 
+def weekly_charts(spark, folder):
+    """The ten films with most viewers of each week."""
+    return charts.weekly_charts(_t(spark, folder, "views"), _catalog(spark, folder))
+
+
+def favorite_people_films(spark, folder):
+    """The films each viewer's favourite people are known for."""
+    return charts.favorite_people_films(_latest(spark, folder), materialize(_catalog(spark, folder)),
+                                        _t(spark, folder, "actors"))
+
+
 # ---------------------------------------------------------------- reports
 
 def catalog_genre_counts(spark, folder):
