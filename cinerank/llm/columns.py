@@ -19,5 +19,9 @@ def whole_text(column: str) -> Column:
 
 
 def ascii_lower(text: Column) -> Column:
-    """Lower-case A-Z and leave every other letter as it is."""
-    return F.translate(text, UPPER, UPPER.lower())
+    """Lower-case A-Z and leave every other letter as it is.
+
+    Text of one byte per character has no other letters, so the much faster ``lower`` does there.
+    """
+    return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(
+        F.translate(text, UPPER, UPPER.lower()))

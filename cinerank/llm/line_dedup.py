@@ -17,10 +17,11 @@ from cinerank.operators.joins import ROWS, hot_key_join
 from cinerank.session import materialize
 
 
-def line_key(line: Column) -> Column:
-    """Hash of a line without outer white space and letter case (A-Z); null for a blank line."""
-    key = ascii_lower(F.btrim(line, F.lit(WHITESPACE)))
-    return F.when(key != "", F.md5(key))
+def line_keys(text: Column) -> Column:
+    """Hashes of a text's lines without outer white space and letter case (A-Z); null for a blank line."""
+    return F.transform(
+        F.transform(F.split(ascii_lower(text), "\n", -1), lambda line: F.btrim(line, F.lit(WHITESPACE))),
+        lambda line: F.when(line != "", F.md5(line)))
 
 
 def drop_common_lines(docs: DataFrame, min_docs: int = 10, id_col: str = "doc_id",
@@ -38,7 +39,7 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, id_col: str = "doc_id
     """
     rest = F.struct(F.lit(None).alias("none"), *carry).alias("rest")
     texts = docs.select(F.col(id_col).alias("id"), F.split(whole_text(text_col), "\n", -1).alias("lines"), rest)
-    keys = texts.select("id", F.transform("lines", line_key).alias("keys"))
+    keys = docs.select(F.col(id_col).alias("id"), line_keys(whole_text(text_col)).alias("keys"))
     common = materialize(
         keys.select(F.explode(F.array_distinct(F.array_compact("keys"))).alias("key"))
         .groupBy(F.unhex("key").alias("key")).count()
