@@ -3,11 +3,12 @@
 Both arms rank by total score, and the score depends on the viewer only
 through the signature U and the watch time w. So lists are ranked once per
 distinct (U, w) *group*, and each viewer then reads the head of its group's
-list: the first ``quota + f`` places suffice, where f is the viewer's number
-of favourites, because removing favourites can push the cut back by at most
-f places. Viewers expand to exactly those place numbers and join their
-group's list on (U, w, place) — a linear equi-join in which only hot groups
-are split over several tasks by user_id.
+list: the first ``quota + f`` places suffice, where f is the number of places
+the viewer's favourites can take, because removing them can push the cut back by
+at most f places. A group's lists are packed into one row, so each viewer is
+shuffled once, as one row, and its list is cut out of the group's within that row.
+Only hot groups are split over several tasks by user_id. Lists name films by id;
+titles are added last.
 
 Tailored arm: the signature pool (k nearest rows), minus rows rated below
 the threshold, scored with similarity.
@@ -46,7 +47,8 @@ GROUP_KEYS = ["U", "w_missing", "w_value"]
 WATCH_KEYS = ["w_missing", "w_value"]
 # Films of one cell have the same diverse score for every watch time.
 CELL = ["rating", "runtimeMinutes"]
-LIST_COLUMNS = [*GROUP_KEYS, "place", "tconst", "primaryTitle", "genres", *CELL, "numVotes", "total_score"]
+LIST_COLUMNS = [*GROUP_KEYS, "place", "tconst", "rating", "total_score"]
+TAILORED, DIVERSE = "tailored", "diverse"
 # Prefix lengths of the diverse lists tried before reading a whole list, as
 # multiples of (quota + PREFIX_SLACK): short enough that the first step reads
 # few rows, long enough that most groups find their rows in it.
@@ -104,7 +106,7 @@ def tailored_lists(groups: DataFrame, pool: DataFrame, min_rating: float, quota:
     order = Window.partitionBy(*GROUP_KEYS).orderBy(*arm_order(), F.col("pool_rank").asc())
     return (scored.withColumn("place", F.row_number().over(order))
             .where(F.col("place") <= F.lit(quota) + F.col("max_favorites"))
-            .drop("max_favorites", "viewers"))
+            .select(*LIST_COLUMNS))
 
 
 def distinct_watch_times(groups: DataFrame) -> DataFrame:
@@ -157,11 +159,13 @@ def _disjoint_lists(groups: DataFrame, ranked: DataFrame, quota: int, ranked_row
     broadcast only when it is within ``MAX_BROADCAST_LIST_ROWS``, otherwise
     both sides are shuffled on the watch-time keys.
     """
-    lists = F.broadcast(ranked) if ranked_rows <= MAX_BROADCAST_LIST_ROWS else ranked
-    joined = groups.join(lists, WATCH_KEYS).where(~F.arrays_overlap(F.col("G"), F.col("U")))
-    order = Window.partitionBy(*GROUP_KEYS).orderBy("d_pos")
-    return (joined.withColumn("place", F.row_number().over(order))
-            .where(F.col("place") <= F.lit(quota) + F.col("max_favorites")))
+    packed = ranked.groupBy(*WATCH_KEYS).agg(
+        F.array_sort(F.collect_list(F.struct("d_pos", "tconst", "rating", "total_score", "G"))).alias("list"))
+    lists = F.broadcast(packed) if ranked_rows <= MAX_BROADCAST_LIST_ROWS else packed
+    disjoint = F.filter("list", lambda row: ~F.arrays_overlap(row["G"], F.col("U")))
+    found = groups.join(lists, WATCH_KEYS).select(
+        *GROUP_KEYS, F.posexplode(F.slice(disjoint, 1, F.lit(quota) + F.col("max_favorites"))).alias("at", "row"))
+    return found.select(*GROUP_KEYS, (F.col("at") + 1).alias("place"), "row.tconst", "row.rating", "row.total_score")
 
 
 def _deep_lists(pending: DataFrame, eligible: DataFrame, quota: int) -> DataFrame:
@@ -232,30 +236,30 @@ def diverse_lists(groups: DataFrame, items: DataFrame, min_rating: float, quota:
     return reduce(DataFrame.unionByName, settled)
 
 
-def read_lists(viewers: DataFrame, lists: DataFrame, quota: int, arm: str,
-               groups: DataFrame | None = None,
-               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-               max_places: int | None = None) -> DataFrame:
-    """Each viewer's first ``quota`` non-favourite rows of its group's list.
+def pack_lists(**arms: DataFrame) -> DataFrame:
+    """One row per group with the list of each arm as an array, in order of place.
 
-    Groups with more than ``rows_per_bucket`` viewers are split over several
-    tasks; ``groups`` (from ``viewer_groups``) supplies their sizes. When the
-    lists have at most ``max_places`` rows per group, a viewer never reads
-    further, however long its favourites list.
+    ``again`` marks the later places of a film that has several. ``tailored_place`` is the
+    film's first place in the tailored list, if it has one there. An arm that isn't given is empty.
     """
-    if quota <= 0:
-        return None
-    last_place = F.lit(quota) + F.col("n_favorites")
-    if max_places is not None:
-        last_place = F.least(last_place, F.lit(int(max_places)))
-    slots = viewers.select(
-        "user_id", *GROUP_KEYS, "favorites",
-        F.explode(F.sequence(F.lit(1), last_place)).alias("place"))
-    counts = group_sizes(groups if groups is not None else viewer_groups(viewers))
-    rows = hot_key_join(slots, lists, GROUP_KEYS + ["place"], "user_id", rows_per_bucket, counts)
-    kept = rows.where(~F.array_contains(F.col("favorites"), F.col("tconst")))
-    order = Window.partitionBy("user_id").orderBy("place")
-    return (kept.withColumn("rank", F.row_number().over(order))
-            .where(F.col("rank") <= quota)
-            .withColumn("arm", F.lit(arm)))
-
+    rows = reduce(DataFrame.unionByName, [
+        lists.select(*LIST_COLUMNS, F.lit(arm).alias("arm")) for arm, lists in arms.items()])
+    film = Window.partitionBy(*GROUP_KEYS, "tconst")
+    first = F.min("place").over(Window.partitionBy(*GROUP_KEYS, "tconst", "arm"))
+    marked = (rows.repartition(*GROUP_KEYS).withColumn("again", F.col("place") > first)
+              .withColumn("tailored_place", F.min(F.when(F.col("arm") == TAILORED, F.col("place"))).over(film)))
+    entry = F.struct("place", "tconst", "rating", "total_score", "again", "tailored_place")
+    return marked.groupBy(*GROUP_KEYS).agg(*[
+        F.array_sort(F.collect_list(F.when(F.col("arm") == arm, entry))).alias(arm) for arm in (TAILORED, DIVERSE)])
+
+
+def with_lists(viewers: DataFrame, packed: DataFrame, groups: DataFrame,
+               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Each viewer with the lists of its group; groups of more than ``rows_per_bucket`` viewers are split."""
+    return hot_key_join(viewers, packed, GROUP_KEYS, "user_id", rows_per_bucket, group_sizes(groups))
+
+
+def first_entries(arm: str, quota: int) -> Column:
+    """A viewer's first ``quota`` places of its group's list, favourites removed."""
+    reached = F.slice(arm, 1, F.lit(quota) + F.col("n_favorites"))
+    return F.slice(F.filter(reached, lambda row: ~F.array_contains("favorites", row["tconst"])), 1, quota)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cinerank.operators.profiles import profile_latest
 from cinerank.plans.recommend import (
-    BATCH_SETTINGS, DIVERSE, TAILORED, Settings, arm_rows, blend, quotas, recommend, viewers_of,
+    BATCH_SETTINGS, DIVERSE, TAILORED, Settings, blend, quotas, recommend, viewers_of, viewers_with_lists,
 )
 from cinerank.session import materialize
 
@@ -59,25 +59,31 @@ def compare_settings(profiles: DataFrame, views: DataFrame, catalog: DataFrame,
                      cutoff: dt.datetime = CUTOFF) -> DataFrame:
     """The hit rate of each minimum rating and share of diverse films.
 
-    Both arms are ranked once per minimum rating, as far as any share reads
-    them; the list of a share is made of their first rows.
+    Both arms are ranked once per minimum rating, as far as any share reads them. A film
+    that several shares offer a viewer is compared with the later views once.
     """
     snapshot, later = split_at(profiles, views, cutoff)
     viewers = materialize(viewers_of(snapshot, catalog))
-    places = {ratio: quotas(n, ratio) for ratio in ratios}
-    longest = [max(arm) for arm in zip(*places.values())]
-    results = []
+    places = [quotas(n, ratio) for ratio in ratios]
+    longest = [max(arm) for arm in zip(*places)]
+    offered = []
     for min_rating in min_ratings:
-        arms = materialize(reduce(DataFrame.unionByName, [
-            rows.select("user_id", "arm", "rank", "tconst", "primaryTitle", "genres", "runtimeMinutes", "rating",
-                        "total_score")
-            for rows in arm_rows(viewers, catalog, Settings(n=n, min_rating=min_rating), *longest)]))
-        for ratio, (tailored, diverse) in places.items():
-            first = arms.where(F.col("rank") <= F.when(F.col("arm") == TAILORED, tailored).otherwise(diverse))
-            hits = F.col("tailored_hits") + F.col("diverse_hits")
-            results.append(list_hits(blend([first]), snapshot, later).agg(
-                F.count(F.lit(1)).alias("users"), F.count_if(hits > 0).alias("users_hit"),
-                F.coalesce(F.sum(hits), F.lit(0)).alias("hits"),
-            ).select(F.lit(float(min_rating)).alias("min_rating"), F.lit(float(ratio)).alias("ratio"), "*",
-                     F.try_divide("users_hit", "users").alias("hit_rate")))
-    return reduce(DataFrame.unionByName, results)
+        lists, _ = viewers_with_lists(viewers, catalog, Settings(n=n, min_rating=min_rating), *longest)
+        for share, quota in enumerate(places):
+            lists = blend(lists, *quota, into=f"list_{share}")
+        names = [f"films_{share}" for share in range(len(places))]
+        lists = lists.select("user_id", *[F.col(f"list_{share}.tconst").alias(name) for share, name in enumerate(names)])
+        offered.append(lists.select("user_id", *names, F.explode(F.array_distinct(F.concat(*names))).alias("tconst"))
+                       .select("user_id", "tconst", F.lit(float(min_rating)).alias("min_rating"), F.array_compact(F.array(*[
+                           F.when(F.array_contains(name, F.col("tconst")), F.lit(float(ratio)))
+                           for name, ratio in zip(names, ratios)])).alias("ratios")))
+    seen = reduce(DataFrame.unionByName, offered).join(later, ["user_id", "tconst"])
+    per_viewer = seen.withColumn("ratio", F.explode("ratios")).groupBy("min_rating", "ratio", "user_id").agg(
+        F.count(F.lit(1)).alias("hits"))
+    hits = per_viewer.groupBy("min_rating", "ratio").agg(F.count(F.lit(1)).alias("users_hit"), F.sum("hits").alias("hits"))
+    settings = later.sparkSession.createDataFrame(
+        [(float(m), float(r)) for m in min_ratings for r in ratios], "min_rating double, ratio double")
+    users = snapshot.agg(F.count(F.lit(1)).alias("users"))
+    return (settings.crossJoin(users).join(hits, ["min_rating", "ratio"], "left").fillna(0, ["users_hit", "hits"])
+            .select("min_rating", "ratio", "users", "users_hit", "hits",
+                    F.try_divide("users_hit", "users").alias("hit_rate")))

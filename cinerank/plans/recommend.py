@@ -13,8 +13,9 @@ more than once should materialise them first (``cinerank.session.materialize``).
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinerank.functions.scoring import rating_value, total_score
@@ -22,7 +23,8 @@ from cinerank.operators.features import with_user_signature
 from cinerank.operators.neighbours import DEFAULT_K, catalog_items, check_k, signature_pool
 from cinerank.operators.profiles import select_profiles, viewer_features
 from cinerank.operators.ranking import (
-    diverse_lists, read_lists, tailored_lists, viewer_groups, watch_keys, watch_time_of_keys,
+    DIVERSE, TAILORED, diverse_lists, first_entries, pack_lists, tailored_lists, viewer_groups, watch_keys,
+    watch_time_of_keys, with_lists,
 )
 from cinerank.operators.joins import DEFAULT_ROWS_PER_BUCKET, hot_key_join
 from cinerank.session import materialize
@@ -31,7 +33,8 @@ RESULT_COLUMNS = ["user_id", "position", "arm", "tconst", "primaryTitle", "genre
                   "runtimeMinutes", "averageRating", "total_score"]
 RESULT_SCHEMA = ("user_id string, position int, arm string, tconst string, primaryTitle string, "
                  "genres string, runtimeMinutes int, averageRating double, total_score double")
-TAILORED, DIVERSE = "tailored", "diverse"
+# Most films whose titles are sent to every task; more of them are shuffled.
+MAX_BROADCAST_FILMS = 500_000
 
 
 @dataclass(frozen=True)
@@ -63,65 +66,65 @@ def quotas(n: int, ratio: float) -> tuple[int, int]:
 def viewers_of(latest: DataFrame, catalog: DataFrame) -> DataFrame:
     """Current profiles as scoring inputs: signature, favourites, watch-time keys.
 
-    ``n_favorites`` counts the catalog rows that a viewer's favourites take: a
-    film with several ratings rows takes several places of a ranked list, and a
-    film outside the catalog takes none.
+    ``n_favorites`` is the most places of a ranked list that a viewer's favourites can take:
+    one each, and more for a film with several ratings rows.
     """
-    feats = materialize(with_user_signature(viewer_features(latest), catalog))
-    named = feats.select("user_id", F.explode("favorites").alias("tconst"))
-    rows = catalog.groupBy("tconst").agg(F.count(F.lit(1)).alias("catalog_rows"))
-    taken = (hot_key_join(named, rows, ["tconst"], "user_id").groupBy("user_id")
-             .agg(F.sum("catalog_rows").cast("int").alias("taken")))
-    return feats.join(taken, "user_id", "left").select(
-        "user_id", F.col("signature").alias("U"), "favorites",
-        F.coalesce("taken", F.lit(0)).alias("n_favorites"), *watch_keys(F.col("watch_time")))
-
-
-def arm_rows(viewers: DataFrame, catalog: DataFrame, settings: Settings,
-             tailored_quota: int, diverse_quota: int) -> list[DataFrame]:
-    """Each viewer's ranked rows of both arms, favourites removed, quotas applied.
-
-    ``viewers`` should be materialised: it feeds the groups and both arms.
-    The groups and each arm's group lists are materialised here; they are
-    bounded by the distinct (signature, watch time) pairs, not by viewers,
-    and cutting their lineage keeps the final plan to the per-viewer joins.
+    feats = with_user_signature(viewer_features(latest), catalog)
+    repeated = materialize(catalog.groupBy("tconst").agg((F.count(F.lit(1)) - 1).alias("more")).where("more > 0"))
+    films = repeated.count()
+    places = F.size("favorites")
+    if films:
+        named = feats.select("user_id", F.explode("favorites").alias("tconst"))
+        few = films <= MAX_BROADCAST_FILMS
+        taken = (named.join(F.broadcast(repeated), "tconst") if few else
+                 hot_key_join(named, repeated, ["tconst"], "user_id")).groupBy("user_id").agg(F.sum("more").alias("more"))
+        feats = feats.join(taken, "user_id", "left")
+        places = places + F.coalesce("more", F.lit(0)).cast("int")
+    return feats.select("user_id", F.col("signature").alias("U"), "favorites", places.alias("n_favorites"),
+                        *watch_keys(F.col("watch_time")))
+
+
+def viewers_with_lists(viewers: DataFrame, catalog: DataFrame, settings: Settings,
+                       tailored_quota: int, diverse_quota: int) -> tuple[DataFrame, DataFrame]:
+    """Each viewer with the ranked lists of its group, and the details of the films in them.
+
+    ``viewers`` should be materialised: it feeds the groups and the join. The lists are
+    materialised here; they are bounded by the distinct (signature, watch time) pairs, not
+    by viewers. An arm without places has no list.
     """
     check_k(settings.k)
     items = catalog_items(catalog)
     groups = materialize(viewer_groups(viewers))
-    parts = []
+    arms = {}
     if tailored_quota > 0:
         pool = signature_pool(groups, items, settings.k)
-        t_lists = materialize(tailored_lists(groups, pool, settings.min_rating, tailored_quota))
-        # A group's tailored list holds at most k pool rows.
-        parts.append(read_lists(viewers, t_lists, tailored_quota, TAILORED, groups,
-                                settings.hot_group_rows, max_places=settings.k))
+        arms[TAILORED] = tailored_lists(groups, pool, settings.min_rating, tailored_quota)
     if diverse_quota > 0:
-        d_lists = materialize(diverse_lists(groups, items, settings.min_rating, diverse_quota))
-        parts.append(read_lists(viewers, d_lists, diverse_quota, DIVERSE, groups,
-                                settings.hot_group_rows))
-    return parts
-
-
-def blend(parts: list[DataFrame]) -> DataFrame:
-    """Tailored then diverse rows, each film once in its first place, numbered."""
-    cols = ["user_id", "arm", "rank", "tconst", "primaryTitle", "genres", "runtimeMinutes",
-            "rating", "total_score"]
-    rows = None
-    for part in parts:
-        part = part.select(*cols)
-        rows = part if rows is None else rows.unionByName(part)
-    if rows is None:
-        raise ValueError("no recommendation places to fill (n is 0)")
-    arm_first = F.when(F.col("arm") == F.lit(TAILORED), F.lit(0)).otherwise(F.lit(1))
-    first_copy = Window.partitionBy("user_id", "tconst").orderBy(arm_first, F.col("rank"))
-    in_list = Window.partitionBy("user_id").orderBy(arm_first, F.col("rank"))
-    return (rows.withColumn("copy", F.row_number().over(first_copy))
-            .where(F.col("copy") == 1)
-            .withColumn("position", F.row_number().over(in_list))
-            .select("user_id", F.col("position").cast("int").alias("position"), "arm", "tconst",
-                    "primaryTitle", "genres", "runtimeMinutes",
-                    F.col("rating").alias("averageRating"), "total_score"))
+        arms[DIVERSE] = diverse_lists(groups, items, settings.min_rating, diverse_quota)
+    packed = materialize(pack_lists(**arms))
+    listed = reduce(DataFrame.unionByName, [
+        packed.select(F.explode(F.array_distinct(f"{arm}.tconst")).alias("tconst")) for arm in arms]).distinct()
+    details = materialize(catalog.select("tconst", "primaryTitle", "genres", "runtimeMinutes")
+                          .join(listed, "tconst", "left_semi").dropDuplicates(["tconst"]))
+    return with_lists(viewers, packed, groups, settings.hot_group_rows), details
+
+
+def blend(viewers: DataFrame, tailored_quota: int, diverse_quota: int, into: str = "list") -> DataFrame:
+    """Add each viewer's list: tailored then diverse places, each film once in its first place."""
+    chosen = viewers.withColumns({"near": first_entries(TAILORED, tailored_quota),
+                                  "far": first_entries(DIVERSE, diverse_quota)})
+    # A diverse place is given up only for a tailored one that the viewer's list reaches.
+    reached = F.coalesce(F.get("near", F.size("near") - 1)["place"], F.lit(0))
+    near = F.filter("near", lambda row: ~row["again"])
+    far = F.filter("far", lambda row: ~row["again"] & F.coalesce(row["tailored_place"] > F.col("reached"), F.lit(True)))
+
+    def places(rows: Column, arm: str) -> Column:
+        return F.transform(rows, lambda row: F.struct(
+            F.lit(arm).alias("arm"), row["tconst"].alias("tconst"), row["rating"].alias("rating"),
+            row["total_score"].alias("total_score")))
+
+    return (chosen.withColumn("reached", reached)
+            .withColumn(into, F.concat(places(near, TAILORED), places(far, DIVERSE))).drop("near", "far", "reached"))
 
 
 def recommend(latest: DataFrame, catalog: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -130,7 +133,12 @@ def recommend(latest: DataFrame, catalog: DataFrame, settings: Settings = Settin
     if t_quota + d_quota == 0:
         return empty_result(latest)
     viewers = materialize(viewers_of(latest, catalog))
-    return blend(arm_rows(viewers, catalog, settings, t_quota, d_quota))
+    lists, films = viewers_with_lists(viewers, catalog, settings, t_quota, d_quota)
+    rows = blend(lists, t_quota, d_quota).select("user_id", F.posexplode("list").alias("at", "row")).select(
+        "user_id", (F.col("at") + 1).alias("position"), "row.arm", "row.tconst",
+        F.col("row.rating").alias("averageRating"), "row.total_score")
+    few = films.count() <= MAX_BROADCAST_FILMS
+    return rows.join(F.broadcast(films) if few else films, "tconst").select(*RESULT_COLUMNS)
 
 
 def recommend_selected(latest: DataFrame, catalog: DataFrame, user_ids,
@@ -183,7 +191,8 @@ def diverse_top_n(latest: DataFrame, catalog: DataFrame, d: int = 5,
     """Each viewer's first ``d`` well-rated films from genres they do not prefer."""
     viewers = materialize(viewers_of(latest, catalog))
     groups = materialize(viewer_groups(viewers))
-    lists = materialize(diverse_lists(groups, catalog_items(catalog), min_rating, d))
-    rows = read_lists(viewers, lists, d, DIVERSE, groups, hot_group_rows)
-    return rows.select("user_id", F.col("rank").cast("int").alias("rank"), "tconst",
-                       F.col("rating").alias("averageRating"), "total_score")
+    lists = materialize(pack_lists(diverse=diverse_lists(groups, catalog_items(catalog), min_rating, d)))
+    rows = with_lists(viewers, lists, groups, hot_group_rows).select(
+        "user_id", F.posexplode(first_entries(DIVERSE, d)).alias("at", "row"))
+    return rows.select("user_id", (F.col("at") + 1).alias("rank"), "row.tconst",
+                       F.col("row.rating").alias("averageRating"), "row.total_score")
