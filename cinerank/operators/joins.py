@@ -30,6 +30,18 @@ DEFAULT_ROWS_PER_BUCKET = 1_000_000
 MAX_BUCKETS = 4096
 # Most hot keys broadcast to every task.
 MAX_HOT_KEYS = 100_000
+# Rows that one task gets of a table dealt by key.
+ROWS_PER_TASK = 500_000
+
+
+def deal(rows: DataFrame, count: int, *keys: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Deal rows over tasks by key, over more tasks for more rows.
+
+    A task's memory then doesn't grow with the table, and steps that group by the keys and
+    further columns need no other shuffle.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(tasks, -(-count // rows_per_task)), *keys)
 
 
 def hot_keys(counts: DataFrame, rows_per_bucket: int) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinerank.functions.text import nonempty_token_set
-from cinerank.operators.joins import hot_key_join
+from cinerank.operators.joins import ROWS, deal, hot_key_join
 from cinerank.operators.profiles import version_key
 
 MISSING_LABEL = "\\N"
@@ -89,17 +89,32 @@ def viewing_totals(views: DataFrame, movies: DataFrame) -> DataFrame:
     """Views, films and viewers by title type, genre and month, with every subtotal.
 
     A column that a total does not use is null. A film counts under each of its labels, and
-    once where genre is null: it brings a row for every label and one for all together, so
-    every grouping set holds the genre.
+    once where genre is null: it brings a row for every label and one for all together.
+
+    Views and films are added up per film, since a film has one title type. Viewers are counted
+    from the title types and months that each of them has seen of a genre, which are few.
     """
-    month = F.trunc(utc_day("viewed_at"), "month")
-    watched = views.distinct().groupBy("user_id", "tconst", month.alias("month")).agg(F.count("*").alias("views"))
-    genres = F.concat(F.array(F.lit(None).cast("string")), F.col("labels"))
-    rows = hot_key_join(watched, film_labels(movies), ["tconst"], "user_id").withColumn("genre", F.explode(genres))
-    return rows.groupingSets(
-        [["titleType", "genre", "month"], ["titleType", "genre"], ["genre", "month"], ["genre"]],
-        "titleType", "genre", "month",
-    ).agg(
-        F.sum("views").alias("views"), F.count_distinct("tconst").alias("films"),
-        F.count_distinct("user_id").alias("viewers"),
-    )
+    total, labels = views.count(), film_labels(movies)
+    genre = F.explode(F.concat(F.array(F.lit(None).cast("string")), F.col("labels"))).alias("genre")
+    watched = deal(views, total, "user_id", "tconst").distinct().groupBy(
+        "user_id", "tconst", F.trunc(utc_day("viewed_at"), "month").alias("month")).agg(F.count("*").alias("views"))
+
+    per_film = watched.groupingSets([["tconst", "month"], ["tconst"]], "tconst", "month").agg(F.sum("views").alias("views"))
+    films = per_film.join(labels, "tconst").select("titleType", genre, "month", "views").groupingSets(
+        [["titleType", "genre", "month"], ["genre", "month"]], "titleType", "genre", "month",
+    ).agg(F.sum("views").alias("views"), F.count("*").alias("films"))
+
+    per_key = views.groupBy("tconst").agg(F.count("*").alias(ROWS))
+    seen = hot_key_join(watched.select("user_id", "tconst", "month"), labels, ["tconst"], "user_id", counts=per_key)
+    kinds = deal(seen.select("user_id", "titleType", "labels", "month"), total, "user_id").select(
+        "user_id", "titleType", genre, "month").groupBy("user_id", "genre").agg(
+        F.collect_set(F.struct("titleType", "month")).alias("kinds"))
+    no_type, no_month = F.lit(None).cast("string").alias("titleType"), F.lit(None).cast("date").alias("month")
+    subtotals = F.concat(
+        "kinds", F.array(F.struct(no_type, no_month)),
+        F.transform(F.array_distinct("kinds.month"), lambda month: F.struct(no_type, month.alias("month"))),
+        F.transform(F.array_distinct("kinds.titleType"), lambda kind: F.struct(kind.alias("titleType"), no_month)))
+    viewers = kinds.select("genre", F.inline(subtotals)).groupBy("titleType", "genre", "month").agg(
+        F.count("*").alias("viewers"))
+    return films.unionByName(viewers, allowMissingColumns=True).groupBy("titleType", "genre", "month").agg(
+        *[F.sum(c).alias(c) for c in ("views", "films", "viewers")])

@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
+from cinerank.operators.joins import deal
+from cinerank.plans.history import viewing_sessions, viewing_totals
 from cinerank.plans.recommend import Settings, recommend
+from cinerank.plans.reports import list_genre_coverage
+from cinerank.plans.viewing import recommendation_changes
+from cinerank.sources.tables import ddl
 from test_favorites_places import tables
 
+DAY = dt.datetime(2024, 5, 1)
+
+
 def plan_of(df) -> str:
     return df._jdf.queryExecution().sparkPlan().toString()
 
@@ -32,3 +42,18 @@ def test_a_film_of_both_arms_takes_its_tailored_place(spark):
     # Ten tailored places take all eight Drama films and two Comedy films, which aren't repeated as diverse ones.
     assert [sum(r.arm == arm for r in found) for arm in ("tailored", "diverse")] == [10, 6]
     assert len({r.tconst for r in found}) == 16
+
+
+VIEWS = [("ann", "t1", DAY, 5), ("ann", "t1", DAY, 5), ("ann", "t2", DAY, None), ("ben", "t1", DAY + dt.timedelta(40), 5),
+         ("ben", "gone", DAY, 5)]
+
+
+def test_totals_count_viewers_once_in_every_subtotal(spark):
+    movies = spark.createDataFrame([("t1", "movie", "a", "a", 2000, "90", "War,Drama,War"),
+                                    ("t2", "short", "b", "b", 2000, "9", None)], ddl("movies"))
+    totals = viewing_totals(spark.createDataFrame(VIEWS, ddl("views")), movies)
+    found = {(r.titleType, r.genre, r.month and r.month.month): (r.views, r.films, r.viewers) for r in totals.collect()}
+    assert len(found) == totals.count() == 20
+    assert found[None, None, None] == (3, 2, 2) and found[None, None, 5] == (2, 2, 1)
+    assert found["movie", None, None] == found[None, "War", None] == (2, 1, 2)
+    assert "count(distinct" not in plan_of(totals)
