@@ -291,8 +291,8 @@ def short_lists(spark, folder):
 
 
 def list_genre_coverage(spark, folder):
-    recs, latest = _batch_rows(spark, folder)
-    return reports.list_genre_coverage(recs, latest)
+    catalog, latest = _materialized(spark, folder)
+    return reports.list_genre_coverage(rec.recommend(latest, catalog, rec.BATCH_SETTINGS), latest)
 
 
 def recommendation_changes(spark, folder, old=rec.BATCH_SETTINGS, new=replace(rec.BATCH_SETTINGS, min_rating=7.0)):

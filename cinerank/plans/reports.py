@@ -244,10 +244,9 @@ def short_lists(recs: DataFrame, latest: DataFrame, n: int = 10) -> DataFrame:
 
 
 def list_genre_coverage(recs: DataFrame, latest: DataFrame) -> DataFrame:
-    labels = (recs.select("user_id", F.explode(nonempty_tokens("genres")).alias("label")).distinct())
-    prefs = latest.select("user_id", token_set("preferred_genres").alias("prefs"))
-    joined = labels.join(prefs, "user_id", "left")
-    return joined.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("genres"),
-        F.sum((~F.coalesce(F.array_contains("prefs", F.col("label")), F.lit(False))).cast("long"))
-        .alias("new_genres"))
+    """Distinct genres of each viewer's list, and how many of them the viewer did not ask for."""
+    lists = recs.groupBy("user_id").agg(F.collect_set("genres").alias("texts")).select(
+        "user_id", F.array_distinct(F.flatten(F.transform("texts", nonempty_tokens))).alias("labels"))
+    joined = lists.join(latest.select("user_id", token_set("preferred_genres").alias("prefs")), "user_id", "left")
+    new = F.array_except("labels", F.coalesce("prefs", F.array().cast("array<string>")))
+    return joined.select("user_id", F.size("labels").cast("long").alias("genres"), F.size(new).cast("long").alias("new_genres"))

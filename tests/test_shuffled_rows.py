@@ -44,6 +44,13 @@ def test_a_film_of_both_arms_takes_its_tailored_place(spark):
     assert len({r.tconst for r in found}) == 16
 
 
+def test_coverage_groups_once_per_viewer(spark):
+    recs = spark.createDataFrame([("u", "Drama, War"), ("u", "War"), ("v", None)], "user_id string, genres string")
+    latest = spark.createDataFrame([("u", None, None, 90, "War", DAY)], ddl("profiles"))
+    coverage = list_genre_coverage(recs, latest)
+    assert sorted(map(tuple, coverage.collect())) == [("u", 2, 1), ("v", 0, 0)]
+
+
 VIEWS = [("ann", "t1", DAY, 5), ("ann", "t1", DAY, 5), ("ann", "t2", DAY, None), ("ben", "t1", DAY + dt.timedelta(40), 5),
          ("ben", "gone", DAY, 5)]
 
