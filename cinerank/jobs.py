@@ -298,7 +298,7 @@ def list_genre_coverage(spark, folder):
 def recommendation_changes(spark, folder, old=rec.BATCH_SETTINGS, new=replace(rec.BATCH_SETTINGS, min_rating=7.0)):
     """What a lower rating threshold would change in every viewer's list; no table is written."""
     catalog, latest = _materialized(spark, folder)
-    runs = [materialize(rec.recommend(latest, catalog, settings)) for settings in (old, new)]
+    runs = [rec.recommend(latest, catalog, settings) for settings in (old, new)]
     return viewing.recommendation_changes(*runs)
 
 

@@ -15,12 +15,16 @@ HISTORY_BLOCK = 1000
 
 
 def recommendation_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Films that only one of two recommendation tables offers to a viewer."""
-    def only_in(table: DataFrame, other: DataFrame, change: str) -> DataFrame:
-        return table.join(other.select("user_id", "tconst"), ["user_id", "tconst"], "left_anti").select(
-            "user_id", "tconst", F.lit(change).alias("change"), "arm", "position")
+    """Films that only one of two recommendation tables offers to a viewer.
 
-    return only_in(new, old, "entered").unionByName(only_in(old, new, "left"))
+    Each table is read and shuffled once, without the details of its films.
+    """
+    before, after = [table.select("user_id", "tconst", F.struct("arm", "position").alias(name))
+                     for table, name in ((old, "before"), (new, "after"))]
+    place = F.coalesce("after", "before")
+    return (before.join(after, ["user_id", "tconst"], "full_outer").where("before IS NULL OR after IS NULL")
+            .select("user_id", "tconst", F.when(F.col("before").isNull(), "entered").otherwise("left").alias("change"),
+                    place["arm"].alias("arm"), place["position"].alias("position")))
 
 
 def catalog_by_title_type(catalog: DataFrame, movies: DataFrame) -> DataFrame:

@@ -44,6 +44,15 @@ def test_a_film_of_both_arms_takes_its_tailored_place(spark):
     assert len({r.tconst for r in found}) == 16
 
 
+def test_changes_shuffle_each_table_once(spark):
+    columns = "user_id string, tconst string, arm string, position int, primaryTitle string"
+    old = spark.createDataFrame([("u", "a", "tailored", 1, "A"), ("u", "b", "diverse", 2, "B")], columns)
+    new = spark.createDataFrame([("u", "b", "tailored", 1, "B"), ("v", "a", "diverse", 1, "A")], columns)
+    changes = recommendation_changes(old, new)
+    assert sorted(map(tuple, changes.collect())) == [("u", "a", "left", "tailored", 1), ("v", "a", "entered", "diverse", 1)]
+    assert plan_of(changes).count("Join") == 1
+
+
 def test_coverage_groups_once_per_viewer(spark):
     recs = spark.createDataFrame([("u", "Drama, War"), ("u", "War"), ("v", None)], "user_id string, genres string")
     latest = spark.createDataFrame([("u", None, None, 90, "War", DAY)], ddl("profiles"))
