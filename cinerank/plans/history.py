@@ -70,7 +70,7 @@ def viewing_sessions(views: DataFrame, pause_hours: int = PAUSE_HOURS) -> DataFr
     negative minutes count as 0.
     """
     minutes = F.greatest(F.coalesce("minutes", F.lit(0)), F.lit(0))
-    timed = views.distinct().select(
+    timed = deal(views, views.count(), "user_id").distinct().select(
         "user_id", "tconst", minutes.alias("minutes"), F.unix_micros("viewed_at").alias("begin"),
     ).withColumn("end", F.col("begin") + F.col("minutes").cast("long") * 60_000_000)
     in_time = Window.partitionBy("user_id").orderBy("begin")

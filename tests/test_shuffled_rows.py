@@ -73,3 +73,9 @@ def test_totals_count_viewers_once_in_every_subtotal(spark):
     assert found[None, None, None] == (3, 2, 2) and found[None, None, 5] == (2, 2, 1)
     assert found["movie", None, None] == found[None, "War", None] == (2, 1, 2)
     assert "count(distinct" not in plan_of(totals)
+
+
+def test_more_rows_are_dealt_over_more_tasks(spark):
+    rows = spark.range(100)
+    assert deal(rows, 100, "id", rows_per_task=2).rdd.getNumPartitions() == 50
+    assert exchanges(viewing_sessions(spark.createDataFrame(VIEWS, ddl("views")))) == 1
