@@ -58,6 +58,11 @@ def _materialized(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFram
     return materialize(_catalog(spark, folder)), materialize(_latest(spark, folder))
 
 
+def _scoring_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The stored catalog, and the profile fields that recommendations depend on, for a single use."""
+    return materialize(_catalog(spark, folder)), prof.scoring_profiles(_t(spark, folder, "profiles"))
+
+
 # ---------------------------------------------------------------- catalog steps
 
 def filter_region(spark, folder):
@@ -248,12 +253,12 @@ def favorite_recall_in_pool(spark, folder):
 # ---------------------------------------------------------------- recommendations
 
 def recommend_all_users(spark, folder):
-    catalog, latest = _materialized(spark, folder)
+    catalog, latest = _scoring_inputs(spark, folder)
     return rec.recommend(latest, catalog, rec.Settings())
 
 
 def recommend_long_lists(spark, folder):
-    catalog, latest = _materialized(spark, folder)
+    catalog, latest = _scoring_inputs(spark, folder)
     return rec.recommend(latest, catalog, LONG_LIST_SETTINGS)
 
 

@@ -41,6 +41,16 @@ def profile_latest(profiles: DataFrame) -> DataFrame:
         *PROFILE_COLUMNS)
 
 
+def scoring_profiles(profiles: DataFrame) -> DataFrame:
+    """The current profiles without favourite people, which no recommendation depends on.
+
+    Favourite people only decide between versions that are alike in all other fields.
+    """
+    fields = [c for c in VERSION_ORDER if c != "favorite_actors"]
+    latest = profiles.groupBy("user_id").agg(F.max(F.struct(*fields)).alias("v"))
+    return latest.select("user_id", *[F.col(f"v.{c}").alias(c) for c in fields])
+
+
 def select_profiles(latest: DataFrame, user_ids) -> DataFrame:
     """Current profiles of the requested viewers, one row per distinct id found.
 

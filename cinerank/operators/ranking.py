@@ -254,9 +254,9 @@ def pack_lists(**arms: DataFrame) -> DataFrame:
 
 
 def with_lists(viewers: DataFrame, packed: DataFrame, groups: DataFrame,
-               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, how: str = "inner") -> DataFrame:
     """Each viewer with the lists of its group; groups of more than ``rows_per_bucket`` viewers are split."""
-    return hot_key_join(viewers, packed, GROUP_KEYS, "user_id", rows_per_bucket, group_sizes(groups))
+    return hot_key_join(viewers, packed, GROUP_KEYS, "user_id", rows_per_bucket, group_sizes(groups), how)
 
 
 def first_entries(arm: str, quota: int) -> Column:

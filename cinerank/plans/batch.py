@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.operators.catalog import build_catalog, require_films
-from cinerank.operators.profiles import profile_latest
-from cinerank.plans.recommend import BATCH_SETTINGS, Settings, recommend
+from cinerank.operators.profiles import scoring_profiles
+from cinerank.plans.recommend import BATCH_SETTINGS, Settings, list_rows, viewer_lists
 from cinerank.session import materialize
 from cinerank.sources.csv import read_csv_table, write_csv
 from cinerank.sources.tables import read_table
@@ -45,12 +45,14 @@ def run_batch(spark: SparkSession, input_folder: str, output_path: str,
     movies, akas, ratings = read("movies"), read("akas"), read("ratings")
     profiles = read("profiles").where(F.col("user_id").isNotNull())
     catalog = materialize(require_films(build_catalog(movies, akas, ratings)))
-    latest = materialize(profile_latest(profiles))
-    recs = recommend(latest, catalog, settings)
+    lists, films = viewer_lists(scoring_profiles(profiles), catalog, settings)
+    if csv_path:
+        lists = materialize(lists)
+    recs = list_rows(lists, films)
     recs.write.mode("overwrite").parquet(output_path)
     written = spark.read.parquet(output_path)
     if csv_path:
-        write_csv(written.orderBy("user_id", "position").select(*CSV_COLUMNS), csv_path)
+        write_csv(list_rows(lists, films, ordered=True).select(*CSV_COLUMNS), csv_path)
     if show:
         written.orderBy("user_id", "position").show(PREVIEW_ROWS, truncate=False)
     return written

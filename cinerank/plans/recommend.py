@@ -33,6 +33,8 @@ RESULT_COLUMNS = ["user_id", "position", "arm", "tconst", "primaryTitle", "genre
                   "runtimeMinutes", "averageRating", "total_score"]
 RESULT_SCHEMA = ("user_id string, position int, arm string, tconst string, primaryTitle string, "
                  "genres string, runtimeMinutes int, averageRating double, total_score double")
+LIST_TYPE = "array<struct<arm: string, tconst: string, rating: double, total_score: double>>"
+FILM_SCHEMA = "tconst string, primaryTitle string, genres string, runtimeMinutes int"
 # Most films whose titles are sent to every task; more of them are shuffled.
 MAX_BROADCAST_FILMS = 500_000
 
@@ -90,7 +92,7 @@ def viewers_with_lists(viewers: DataFrame, catalog: DataFrame, settings: Setting
 
     ``viewers`` should be materialised: it feeds the groups and the join. The lists are
     materialised here; they are bounded by the distinct (signature, watch time) pairs, not
-    by viewers. An arm without places has no list.
+    by viewers. An arm without places has no list, and a group without films has null lists.
     """
     check_k(settings.k)
     items = catalog_items(catalog)
@@ -106,7 +108,7 @@ def viewers_with_lists(viewers: DataFrame, catalog: DataFrame, settings: Setting
         packed.select(F.explode(F.array_distinct(f"{arm}.tconst")).alias("tconst")) for arm in arms]).distinct()
     details = materialize(catalog.select("tconst", "primaryTitle", "genres", "runtimeMinutes")
                           .join(listed, "tconst", "left_semi").dropDuplicates(["tconst"]))
-    return with_lists(viewers, packed, groups, settings.hot_group_rows), details
+    return with_lists(viewers, packed, groups, settings.hot_group_rows, "left"), details
 
 
 def blend(viewers: DataFrame, tailored_quota: int, diverse_quota: int, into: str = "list") -> DataFrame:
@@ -127,18 +129,39 @@ def blend(viewers: DataFrame, tailored_quota: int, diverse_quota: int, into: str
             .withColumn(into, F.concat(places(near, TAILORED), places(far, DIVERSE))).drop("near", "far", "reached"))
 
 
-def recommend(latest: DataFrame, catalog: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """Blended, ranked recommendations for every current profile."""
+def viewer_lists(latest: DataFrame, catalog: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]:
+    """Each current profile with its blended ``list`` in one row, and the details of the films in the lists.
+
+    The list of a viewer for whom no film is left is null or empty.
+    """
     t_quota, d_quota = quotas(settings.n, settings.ratio)
     if t_quota + d_quota == 0:
-        return empty_result(latest)
+        return (latest.select("user_id", F.lit(None).cast(LIST_TYPE).alias("list")),
+                latest.sparkSession.createDataFrame([], FILM_SCHEMA))
     viewers = materialize(viewers_of(latest, catalog))
     lists, films = viewers_with_lists(viewers, catalog, settings, t_quota, d_quota)
-    rows = blend(lists, t_quota, d_quota).select("user_id", F.posexplode("list").alias("at", "row")).select(
-        "user_id", (F.col("at") + 1).alias("position"), "row.arm", "row.tconst",
-        F.col("row.rating").alias("averageRating"), "row.total_score")
+    return blend(lists, t_quota, d_quota).select("user_id", "list"), films
+
+
+def list_rows(lists: DataFrame, films: DataFrame, ordered: bool = False, keys: tuple[str, ...] = ()) -> DataFrame:
+    """One row per film of each list, with the film's details, found by its id and ``keys``.
+
+    With ``ordered`` the rows come by viewer and position. The lists are put in order as one
+    row per viewer, before details are added, so that few bytes are shuffled.
+    """
     few = films.count() <= MAX_BROADCAST_FILMS
-    return rows.join(F.broadcast(films) if few else films, "tconst").select(*RESULT_COLUMNS)
+    if ordered and few:
+        lists = lists.orderBy("user_id")
+    rows = lists.select("user_id", *keys, F.posexplode("list").alias("at", "row")).select(
+        "user_id", *keys, (F.col("at") + 1).alias("position"), "row.arm", "row.tconst",
+        F.col("row.rating").alias("averageRating"), "row.total_score")
+    rows = rows.join(F.broadcast(films) if few else films, [*keys, "tconst"]).select(*RESULT_COLUMNS)
+    return rows.orderBy("user_id", "position") if ordered and not few else rows
+
+
+def recommend(latest: DataFrame, catalog: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """Blended, ranked recommendations for every current profile."""
+    return list_rows(*viewer_lists(latest, catalog, settings))
 
 
 def recommend_selected(latest: DataFrame, catalog: DataFrame, user_ids,
@@ -151,10 +174,6 @@ def recommend_selected(latest: DataFrame, catalog: DataFrame, user_ids,
     return recommend(select_profiles(latest, user_ids), catalog, settings)
 
 
-def empty_result(like: DataFrame) -> DataFrame:
-    return like.sparkSession.createDataFrame([], RESULT_SCHEMA)
-
-
 def tailored_candidates(latest: DataFrame, catalog: DataFrame, min_rating: float = 7.0,
                         k: int = DEFAULT_K,
                         hot_group_rows: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import csv
 import os
 
+from cinerank.plans.batch import run_batch
 from cinerank.sources.csv import read_csv_table, write_table_csv
 from cinerank.sources.tables import ddl, read_table
 
@@ -48,3 +50,14 @@ def test_columns_bind_by_header_name(spark, scratch, data_root):
     assert back.columns == ratings.columns
     assert back.exceptAll(ratings).count() == 0
     assert ratings.exceptAll(back).count() == 0
+
+
+def test_export_is_in_order_of_viewer_and_place(spark, scratch, data_root):
+    table, files = os.path.join(scratch, "table"), os.path.join(scratch, "files")
+    written = run_batch(spark, os.path.join(data_root, "sf0.001"), table, csv_path=files)
+    expected = [tuple(r) for r in written.orderBy("user_id", "position").select("user_id", "tconst").collect()]
+    found = []
+    for part in sorted(name for name in os.listdir(files) if name.endswith(".csv")):
+        with open(os.path.join(files, part), newline="", encoding="utf-8") as lines:
+            found += [(row["user_id"], row["tconst"]) for row in csv.DictReader(lines)]
+    assert found == expected and found

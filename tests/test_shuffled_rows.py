@@ -7,8 +7,9 @@ import datetime as dt
 import pytest
 
 from cinerank.operators.joins import deal
+from cinerank.operators.profiles import profile_latest, scoring_profiles
 from cinerank.plans.history import viewing_sessions, viewing_totals
-from cinerank.plans.recommend import Settings, recommend
+from cinerank.plans.recommend import Settings, list_rows, recommend, viewer_lists
 from cinerank.plans.reports import list_genre_coverage
 from cinerank.plans.viewing import recommendation_changes
 from cinerank.sources.tables import ddl
@@ -35,6 +36,25 @@ def test_lists_are_cut_within_the_viewers_row(lists):
     assert "Window" not in plan_of(lists[0]) and exchanges(lists[0]) <= 2
 
 
+def test_lists_are_put_in_order_as_one_row_per_viewer(spark):
+    catalog, latest = tables(spark)
+    rows = list_rows(*viewer_lists(latest, catalog, Settings(n=8, min_rating=8.0)), ordered=True)
+    found = [(r.user_id, r.position) for r in rows.collect()]
+    assert found and found == sorted(found)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate posexplode") < plan.index("Exchange rangepartitioning")
+
+
+def test_scoring_reads_the_current_version_without_people(spark):
+    old, new = DAY, DAY + dt.timedelta(1)
+    profiles = spark.createDataFrame([("u", "a", "p", 90, "War", old), ("u", "b", "p", 80, "Drama", new),
+                                      ("u", "b", "q", 80, "Drama", new), ("v", None, None, None, None, old)], ddl("profiles"))
+    current = scoring_profiles(profiles)
+    assert "favorite_actors" not in current.columns
+    expected = profile_latest(profiles).select(current.columns)
+    assert sorted(map(str, current.collect())) == sorted(map(str, expected.collect()))
+
+
 def test_a_film_of_both_arms_takes_its_tailored_place(spark):
     catalog, latest = tables(spark, favorite_ratings=1)
     found = recommend(latest, catalog, Settings(n=20, ratio=0.5, min_rating=8.0)).where("user_id = 'u2'").collect()
