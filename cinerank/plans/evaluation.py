@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinerank.operators.profiles import profile_latest
+from cinerank.operators.profiles import scoring_profiles
 from cinerank.plans.recommend import (
     BATCH_SETTINGS, DIVERSE, TAILORED, Settings, blend, quotas, recommend, viewers_of, viewers_with_lists,
 )
@@ -29,7 +29,7 @@ def split_at(profiles: DataFrame, views: DataFrame, cutoff: dt.datetime) -> tupl
     """Profiles as of the cutoff, of viewers with later views, and the films viewed later."""
     later = materialize(views.where((F.col("viewed_at") >= F.lit(cutoff)) & F.col("tconst").isNotNull())
                         .select("user_id", "tconst").distinct())
-    known = profile_latest(profiles.where(F.col("updated_at") < F.lit(cutoff)))
+    known = scoring_profiles(profiles.where(F.col("updated_at") < F.lit(cutoff)))
     return materialize(known.join(later, "user_id", "left_semi")), later
 
 
@@ -59,31 +59,29 @@ def compare_settings(profiles: DataFrame, views: DataFrame, catalog: DataFrame,
                      cutoff: dt.datetime = CUTOFF) -> DataFrame:
     """The hit rate of each minimum rating and share of diverse films.
 
-    Both arms are ranked once per minimum rating, as far as any share reads them. A film
-    that several shares offer a viewer is compared with the later views once.
+    Both arms are ranked once per minimum rating, as far as any share reads them. The films
+    viewed later travel in the viewer's row, so lists are compared with them where they are made.
     """
-    snapshot, later = split_at(profiles, views, cutoff)
-    viewers = materialize(viewers_of(snapshot, catalog))
+    later = (views.where((F.col("viewed_at") >= F.lit(cutoff)) & F.col("tconst").isNotNull())
+             .groupBy("user_id").agg(F.collect_set("tconst").alias("later")))
+    known = scoring_profiles(profiles.where(F.col("updated_at") < F.lit(cutoff)))
+    viewers = materialize(viewers_of(known, catalog).join(later, "user_id"))
     places = [quotas(n, ratio) for ratio in ratios]
     longest = [max(arm) for arm in zip(*places)]
-    offered = []
+    counted = []
     for min_rating in min_ratings:
         lists, _ = viewers_with_lists(viewers, catalog, Settings(n=n, min_rating=min_rating), *longest)
         for share, quota in enumerate(places):
             lists = blend(lists, *quota, into=f"list_{share}")
-        names = [f"films_{share}" for share in range(len(places))]
-        lists = lists.select("user_id", *[F.col(f"list_{share}.tconst").alias(name) for share, name in enumerate(names)])
-        offered.append(lists.select("user_id", *names, F.explode(F.array_distinct(F.concat(*names))).alias("tconst"))
-                       .select("user_id", "tconst", F.lit(float(min_rating)).alias("min_rating"), F.array_compact(F.array(*[
-                           F.when(F.array_contains(name, F.col("tconst")), F.lit(float(ratio)))
-                           for name, ratio in zip(names, ratios)])).alias("ratios")))
-    seen = reduce(DataFrame.unionByName, offered).join(later, ["user_id", "tconst"])
-    per_viewer = seen.withColumn("ratio", F.explode("ratios")).groupBy("min_rating", "ratio", "user_id").agg(
-        F.count(F.lit(1)).alias("hits"))
-    hits = per_viewer.groupBy("min_rating", "ratio").agg(F.count(F.lit(1)).alias("users_hit"), F.sum("hits").alias("hits"))
-    settings = later.sparkSession.createDataFrame(
+        counted.append(lists.select(F.lit(float(min_rating)).alias("min_rating"), F.inline(F.array(*[
+            F.struct(F.lit(float(ratio)).alias("ratio"),
+                     F.size(F.array_intersect(F.col(f"list_{share}.tconst"), "later")).alias("hits"))
+            for share, ratio in enumerate(ratios)]))))
+    hits = reduce(DataFrame.unionByName, counted).groupBy("min_rating", "ratio").agg(
+        F.count_if(F.col("hits") > 0).alias("users_hit"), F.sum(F.greatest("hits", F.lit(0))).alias("hits"))
+    settings = viewers.sparkSession.createDataFrame(
         [(float(m), float(r)) for m in min_ratings for r in ratios], "min_rating double, ratio double")
-    users = snapshot.agg(F.count(F.lit(1)).alias("users"))
+    users = viewers.agg(F.count(F.lit(1)).alias("users"))
     return (settings.crossJoin(users).join(hits, ["min_rating", "ratio"], "left").fillna(0, ["users_hit", "hits"])
             .select("min_rating", "ratio", "users", "users_hit", "hits",
                     F.try_divide("users_hit", "users").alias("hit_rate")))

@@ -88,7 +88,7 @@ def viewers_of(latest: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def viewers_with_lists(viewers: DataFrame, catalog: DataFrame, settings: Settings,
                        tailored_quota: int, diverse_quota: int) -> tuple[DataFrame, DataFrame]:
-    """Each viewer with the ranked lists of its group, and the details of the films in them.
+    """Each viewer with the ranked lists of its group, and the lists by group.
 
     ``viewers`` should be materialised: it feeds the groups and the join. The lists are
     materialised here; they are bounded by the distinct (signature, watch time) pairs, not
@@ -104,11 +104,16 @@ def viewers_with_lists(viewers: DataFrame, catalog: DataFrame, settings: Setting
     if diverse_quota > 0:
         arms[DIVERSE] = diverse_lists(groups, items, settings.min_rating, diverse_quota)
     packed = materialize(pack_lists(**arms))
+    return with_lists(viewers, packed, groups, settings.hot_group_rows, "left"), packed
+
+
+def film_details(packed: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Titles, genres and running times of the films in the groups' lists, stored."""
     listed = reduce(DataFrame.unionByName, [
-        packed.select(F.explode(F.array_distinct(f"{arm}.tconst")).alias("tconst")) for arm in arms]).distinct()
-    details = materialize(catalog.select("tconst", "primaryTitle", "genres", "runtimeMinutes")
-                          .join(listed, "tconst", "left_semi").dropDuplicates(["tconst"]))
-    return with_lists(viewers, packed, groups, settings.hot_group_rows, "left"), details
+        packed.select(F.explode(F.array_distinct(f"{arm}.tconst")).alias("tconst"))
+        for arm in (TAILORED, DIVERSE)]).distinct()
+    return materialize(catalog.select("tconst", "primaryTitle", "genres", "runtimeMinutes")
+                       .join(listed, "tconst", "left_semi").dropDuplicates(["tconst"]))
 
 
 def blend(viewers: DataFrame, tailored_quota: int, diverse_quota: int, into: str = "list") -> DataFrame:
@@ -139,8 +144,8 @@ def viewer_lists(latest: DataFrame, catalog: DataFrame, settings: Settings) -> t
         return (latest.select("user_id", F.lit(None).cast(LIST_TYPE).alias("list")),
                 latest.sparkSession.createDataFrame([], FILM_SCHEMA))
     viewers = materialize(viewers_of(latest, catalog))
-    lists, films = viewers_with_lists(viewers, catalog, settings, t_quota, d_quota)
-    return blend(lists, t_quota, d_quota).select("user_id", "list"), films
+    lists, packed = viewers_with_lists(viewers, catalog, settings, t_quota, d_quota)
+    return blend(lists, t_quota, d_quota).select("user_id", "list"), film_details(packed, catalog)
 
 
 def list_rows(lists: DataFrame, films: DataFrame, ordered: bool = False, keys: tuple[str, ...] = ()) -> DataFrame:

@@ -50,3 +50,8 @@ def test_comparison_agrees_with_the_hits_of_one_setting(spark, data_root):
         F.count("*"), F.count_if(hits > 0), F.sum(hits)).first()
     assert users > 0
     assert tuple(settings[8.0, 0.5])[2:] == (users, users_hit, total, users_hit / users)
+
+
+def test_later_films_are_compared_within_the_viewers_row(spark, data_root):
+    plan = jobs.compare_settings(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "array_intersect" in plan and "tconst" not in "".join(line for line in plan.splitlines() if "Join" in line)
