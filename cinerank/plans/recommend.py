@@ -31,8 +31,6 @@ from cinerank.session import materialize
 
 RESULT_COLUMNS = ["user_id", "position", "arm", "tconst", "primaryTitle", "genres",
                   "runtimeMinutes", "averageRating", "total_score"]
-RESULT_SCHEMA = ("user_id string, position int, arm string, tconst string, primaryTitle string, "
-                 "genres string, runtimeMinutes int, averageRating double, total_score double")
 LIST_TYPE = "array<struct<arm: string, tconst: string, rating: double, total_score: double>>"
 FILM_SCHEMA = "tconst string, primaryTitle string, genres string, runtimeMinutes int"
 # Most films whose titles are sent to every task; more of them are shuffled.

@@ -34,10 +34,14 @@ class BatchTable:
     def write(self, rows: DataFrame, batch_id: int) -> None:
         rows.write.mode("overwrite").parquet(f"{self.batches}/{BATCH}={batch_id}")
 
+    def rows(self, before: int | None = None) -> DataFrame:
+        """The rows of all batches, or of those before a batch, numbered in ``batch_id``."""
+        stored = self.spark.read.parquet(self.batches)
+        return stored if before is None else stored.where(F.col(BATCH) < before)
+
     def current(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that a batch found when it began."""
-        stored = self.spark.read.parquet(self.batches)
-        return self.fold(stored if before is None else stored.where(F.col(BATCH) < before)).drop(BATCH)
+        return self.fold(self.rows(before)).drop(BATCH)
 
     def publish(self) -> None:
         """Write the current rows as the table. Streams that keep running leave the time to their owner."""

@@ -15,9 +15,11 @@ from cinerank.streaming.profiles import (
     daily_facts, daily_profile_updates, daily_table, profile_table, upsert_profiles,
 )
 from cinerank.streaming.batches import BatchTable, newest_rows
+from cinerank.streaming.recommend import recommendation_table, refresh_recommendations
 from cinerank.streaming.responses import stream_views_after_update
 
 from frames import rows
+from test_favorites_places import tables
 from pyspark.sql import functions as F
 
 
@@ -29,6 +31,23 @@ def _split_profiles(spark, data_root, scratch, parts=4):
     return profiles, source
 
 
+def test_refreshed_lists_are_kept_as_one_row_per_viewer(spark, scratch):
+    """The second batch takes away a viewer's list and leaves the other viewer's as it was."""
+    catalog, latest = tables(spark)
+    first = latest.where("user_id IN ('u1', 'u2')")
+    everything = ",".join(r.tconst for r in catalog.select("tconst").distinct().collect())
+    second = first.where("user_id = 'u2'").withColumns({
+        "favorite_movies": F.lit(everything), "updated_at": F.col("updated_at") + F.expr("INTERVAL 1 DAY")})
+    source, root, checkpoint = (os.path.join(scratch, name) for name in ("source", "lists", "progress"))
+    for arrived in (first, second):
+        arrived.coalesce(1).write.mode("append").parquet(source)
+        refresh_recommendations(spark, catalog, source, os.path.join(scratch, "profiles"), root, checkpoint)
+    table = recommendation_table(spark, root)
+    assert sorted((r.batch_id, r.user_id) for r in table.rows().collect()) == [(0, "u1"), (0, "u2"), (1, "u2")]
+    assert _same(spark.read.parquet(table.path), recommend(first.where("user_id = 'u1'"), catalog, BATCH_SETTINGS))
+    assert not spark.read.parquet(table.path).isEmpty()
+
+
 def _same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
